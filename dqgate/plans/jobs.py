@@ -23,7 +23,7 @@ from dqgate.operators.dataset import check_dataset
 from dqgate.operators.profile import profile
 from dqgate.operators.reports import batch_summary, flag_pattern_breakdown, mostly_report, rule_report
 from dqgate.plans.gate import run_gate
-from dqgate.rules import Suite, make_suite
+from dqgate.rules import RULE_TYPES, Suite, make_suite
 from dqgate.sources.layers import audit_layer, read_layer, shared_folder, write_reports
 from dqgate.sources.messages import USER_PROFILE_SCHEMA, decode, decode_errors
 from dqgate.sources.schemas import classify_fields, json_schema_properties
@@ -305,3 +305,79 @@ def stored_reports(spark: SparkSession, base: str, out_dir: str | None = None, b
         n = stored.where(F.col("batch_id") == batch_id).count()
         counts.append((name, int(batch_id), n))
     return spark.createDataFrame(counts, "report string, batch_id bigint, row_count bigint")
+
+
+# --------------------------------------------------------------------------- SQL stating the same answers (DuckDB)
+
+RECORDS_MOSTLY_REPORT_SQL = """
+WITH c AS (
+  SELECT count(*) AS total,
+         [count(id), count(email), count_if(age BETWEEN 0 AND 120),
+          count_if(role IN ('User', 'Dev', 'Analyst', 'Manager', 'Admin'))] AS passes
+  FROM profile_records),
+r AS (SELECT * FROM (VALUES (0, 'expect_column_values_to_not_be_null', 'id', 0.99),
+                            (1, 'expect_column_values_to_not_be_null', 'email', 0.995),
+                            (2, 'expect_column_values_to_be_between', 'age', 0.95),
+                            (3, 'expect_column_values_to_be_in_set', 'role', 0.97)) AS t(rule_index, rule, column_name, mostly))
+SELECT CAST(rule_index AS INT) AS rule_index, rule, column_name, CAST(mostly AS DOUBLE) AS mostly, total,
+       CAST(passes[rule_index + 1] AS BIGINT) AS pass_count,
+       passes[rule_index + 1] / total AS pass_share,
+       CASE WHEN passes[rule_index + 1] / total >= mostly THEN 'PASSED' ELSE 'FAILED' END AS status
+FROM r, c
+"""
+
+_PROFILE_FIELDS = [
+    ("record_seq", "bigint", "integer"), ("landed_at", "timestamp", "date"), ("id", "string", "string"),
+    ("name", "string", "string"), ("age", "int", "integer"), ("role", "string", "string"),
+    ("salary", "double", "numeric"), ("email", "string", "string"), ("transaction_date", "string", "string"),
+    ("extra_metadata", "string", "string"), ("null_col_placeholder", "string", "string"),
+]
+
+
+def _profile_branch(name: str, spark_type: str, category: str) -> str:
+    numeric = category in ("integer", "numeric")
+    stats = (f"CAST(min({name}) AS DOUBLE), CAST(max({name}) AS DOUBLE), CAST(avg({name}) AS DOUBLE), "
+             f"CAST(stddev_samp({name}) AS DOUBLE), CAST(sum({name}) AS DOUBLE)") if numeric else \
+        "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE"
+    return (f"SELECT '{name}', '{spark_type}', '{category}', count(*), count(*) - count({name}), "
+            f"count(DISTINCT {name}), {stats} FROM profile_records")
+
+
+PROFILE_RECORDS_SQL = (
+    "SELECT * FROM (\n" + "\nUNION ALL\n".join(_profile_branch(*f) for f in _PROFILE_FIELDS)
+    + "\n) AS t(column_name, spark_type, category, row_count, null_count, distinct_count, min_value, max_value,"
+      " mean, stddev, sum_value)"
+)
+
+# The rule type names a suite may use, as a SQL list.
+_RULE_TYPE_LIST = ", ".join(f"'{t}'" for t in sorted(RULE_TYPES))
+
+LEGACY_SUITE_LISTING_SQL = f"""
+WITH r AS (
+  SELECT *, kwargs_json IS NULL
+            OR coalesce(CASE WHEN json_valid(kwargs_json) THEN json_type(kwargs_json) END = 'OBJECT', false) AS kw_ok
+  FROM suite_rules WHERE suite_name = 'profile_legacy')
+SELECT CAST(rule_pos AS INT) AS rule_pos, rule_type,
+       coalesce(column_name,
+                CASE WHEN kw_ok AND kwargs_json IS NOT NULL AND json_type(kwargs_json, '$.column') = 'VARCHAR'
+                     THEN json_extract_string(kwargs_json, '$.column') END) AS column_name,
+       CASE WHEN kw_ok AND rule_type IN ({_RULE_TYPE_LIST}) AND kwargs_json IS NOT NULL
+            THEN list_sort(list_filter(json_keys(kwargs_json), lambda k: k <> 'column'))
+            ELSE CAST([] AS VARCHAR[]) END AS arg_names,
+       kw_ok AND rule_type IN ({_RULE_TYPE_LIST}) AS accepted
+FROM r
+ORDER BY rule_pos
+"""
+
+SCHEMA_PROPERTIES_SQL = """
+WITH docs AS (
+  SELECT schema_id, CAST(schema_json AS JSON) AS j FROM json_schemas
+  WHERE json_valid(schema_json) AND json_type(schema_json, '$.properties') = 'OBJECT'),
+props AS (SELECT schema_id, j, unnest(json_keys(j, '$.properties')) AS property FROM docs)
+SELECT schema_id, property,
+       coalesce(j -> 'properties' -> property ->> 'type', 'string') AS json_type,
+       coalesce(j -> 'properties' -> property ->> 'format', '') AS format,
+       coalesce(j -> 'properties' -> property ->> 'description', '') AS description,
+       coalesce(list_contains(CAST(j -> 'required' AS VARCHAR[]), property), false) AS required
+FROM props
+"""

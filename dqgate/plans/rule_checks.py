@@ -319,3 +319,198 @@ def line_flags_allowed(spark: SparkSession, base: str) -> DataFrame:
 def id_name_email_distinct(spark, base):
     return _on_records(spark, base, {"type": "expect_select_column_values_to_be_unique_within_record",
                                      "kwargs": {"column_list": ["id", "name", "email"]}})
+
+
+# --------------------------------------------------------------------------- SQL stating the same answers (DuckDB)
+
+ROW_COUNT_AT_LEAST_ONE_SQL = """
+SELECT count(*) >= 1 AS success, CAST(count(*) AS DOUBLE) AS observed_num FROM profile_records
+"""
+
+ROW_COUNT_IS_ZERO_SQL = """
+SELECT count(*) = 0 AS success, CAST(count(*) AS DOUBLE) AS observed_num FROM profile_records
+"""
+
+COLUMN_COUNT_IS_NINE_SQL = """
+SELECT count(*) BETWEEN 9 AND 9 AS success, CAST(count(*) AS DOUBLE) AS observed_num
+FROM information_schema.columns WHERE table_name = 'profile_records'
+"""
+
+COLUMN_COUNT_EQUALS_NINE_SQL = """
+SELECT count(*) = 9 AS success, CAST(count(*) AS DOUBLE) AS observed_num
+FROM information_schema.columns WHERE table_name = 'profile_records'
+"""
+
+COLUMNS_IN_ORDER_SQL = """
+SELECT names = ['record_seq', 'landed_at', 'id', 'name', 'age', 'role', 'salary', 'email', 'transaction_date',
+                'extra_metadata', 'null_col_placeholder'] AS success,
+       names AS observed_values
+FROM (SELECT list(column_name ORDER BY ordinal_position) AS names
+      FROM information_schema.columns WHERE table_name = 'profile_records')
+"""
+
+COLUMNS_ARE_RECORD_FIELDS_SQL = """
+SELECT names = list_sort(['id', 'name', 'age', 'role', 'salary', 'email', 'transaction_date', 'extra_metadata',
+                          'null_col_placeholder']) AS success,
+       names AS observed_values
+FROM (SELECT list_sort(list(column_name)) AS names
+      FROM information_schema.columns WHERE table_name = 'profile_records')
+"""
+
+MIN_AGE_NOT_NEGATIVE_SQL = """
+SELECT coalesce(min(age) >= 0, false) AS success, CAST(min(age) AS DOUBLE) AS observed_num FROM profile_records
+"""
+
+MAX_AGE_AT_MOST_120_SQL = """
+SELECT coalesce(max(age) <= 120, false) AS success, CAST(max(age) AS DOUBLE) AS observed_num FROM profile_records
+"""
+
+MEAN_SALARY_IN_RANGE_SQL = """
+SELECT coalesce(avg(salary) BETWEEN 1000 AND 10000, false) AS success, avg(salary) AS observed_num
+FROM profile_records
+"""
+
+SALARY_SUM_NOT_NEGATIVE_SQL = """
+SELECT coalesce(sum(salary) >= 0, false) AS success, CAST(sum(salary) AS DOUBLE) AS observed_num
+FROM profile_records
+"""
+
+SALARY_STDEV_IN_RANGE_SQL = """
+SELECT coalesce(stddev_samp(salary) BETWEEN 1000 AND 4000, false) AS success,
+       stddev_samp(salary) AS observed_num
+FROM profile_records
+"""
+
+SALARY_MEDIAN_IN_RANGE_SQL = """
+SELECT coalesce(median(salary) BETWEEN 2000 AND 9000, false) AS success, CAST(median(salary) AS DOUBLE) AS observed_num
+FROM profile_records
+"""
+
+ROLE_VALUE_COUNT_SQL = """
+SELECT count(DISTINCT role) BETWEEN 3 AND 8 AS success, CAST(count(DISTINCT role) AS DOUBLE) AS observed_num
+FROM profile_records
+"""
+
+ID_UNIQUE_SHARE_SQL = """
+SELECT coalesce(share BETWEEN 0.9 AND 1, false) AS success, share AS observed_num
+FROM (SELECT CASE WHEN count(*) > 0 THEN count(DISTINCT id) / count(*) END AS share FROM profile_records)
+"""
+
+NAME_PRESENT_SHARE_SQL = """
+SELECT coalesce(share >= 0.99, false) AS success, share AS observed_num
+FROM (SELECT CASE WHEN count(*) > 0 THEN count(name) / count(*) END AS share FROM profile_records)
+"""
+
+_ROLE_OFFENDERS = """
+  SELECT role FROM (SELECT DISTINCT role FROM profile_records)
+  WHERE role IS NULL OR role NOT IN ('User', 'Dev', 'Analyst', 'Manager', 'Admin')
+"""
+
+ROLES_WITHIN_CLEAN_SET_SQL = f"""
+SELECT count(*) = 0 AS success, CAST(count(*) AS DOUBLE) AS observed_num,
+       coalesce(list(role ORDER BY role NULLS LAST)[1:5], []) AS observed_values
+FROM ({_ROLE_OFFENDERS})
+"""
+
+ROLES_EQUAL_CLEAN_SET_SQL = f"""
+WITH offenders AS ({_ROLE_OFFENDERS}),
+missing AS (
+  SELECT v FROM (VALUES ('User'), ('Dev'), ('Analyst'), ('Manager'), ('Admin')) AS t(v)
+  WHERE v NOT IN (SELECT role FROM profile_records WHERE role IS NOT NULL))
+SELECT (SELECT count(*) FROM offenders) = 0 AND (SELECT count(*) FROM missing) = 0 AS success,
+       CAST((SELECT count(*) FROM offenders) + (SELECT count(*) FROM missing) AS DOUBLE) AS observed_num,
+       coalesce((SELECT list(role ORDER BY role NULLS LAST)[1:5] FROM offenders), []) AS observed_values
+"""
+
+ROLES_CONTAIN_USER_AND_ADMIN_SQL = """
+SELECT count(*) = 0 AS success, CAST(count(*) AS DOUBLE) AS observed_num
+FROM (VALUES ('User'), ('Admin')) AS t(v)
+WHERE v NOT IN (SELECT role FROM profile_records WHERE role IS NOT NULL)
+"""
+
+MOST_COMMON_ROLE_SQL = """
+SELECT coalesce(role = 'User', false) AS success, CAST(cnt AS DOUBLE) AS observed_num, role AS observed_text
+FROM (SELECT role, count(*) AS cnt FROM profile_records GROUP BY role ORDER BY cnt DESC, role ASC NULLS LAST LIMIT 1)
+"""
+
+SALARY_QUARTILES_EXACT_SQL = """
+WITH v AS (SELECT salary, row_number() OVER (ORDER BY salary) AS r, count(*) OVER () AS n
+           FROM profile_records WHERE salary IS NOT NULL),
+q AS (SELECT * FROM (VALUES (0.25, 2000.0, 4000.0), (0.5, 4500.0, 6500.0), (0.75, 6500.0, 8500.0))
+      AS t(quantile, low, high))
+SELECT CAST(q.quantile AS DOUBLE) AS quantile, v.salary AS observed, CAST(q.low AS DOUBLE) AS low,
+       CAST(q.high AS DOUBLE) AS high, coalesce(v.salary BETWEEN q.low AND q.high, false) AS in_range
+FROM q LEFT JOIN v ON v.r = greatest(1, CAST(ceil(q.quantile * v.n) AS BIGINT))
+"""
+
+ID_EMAIL_UNIQUE_SQL = """
+SELECT d = n AS success, CAST(d AS DOUBLE) AS observed_num
+FROM (SELECT (SELECT count(*) FROM (SELECT DISTINCT id, email FROM profile_records)) AS d,
+             (SELECT count(*) FROM profile_records) AS n)
+"""
+
+LANDING_TIME_INCREASING_SQL = """
+SELECT count_if(landed_at < prev) = 0 AS success, CAST(count_if(landed_at < prev) AS DOUBLE) AS observed_num
+FROM (SELECT landed_at, lag(landed_at) OVER (ORDER BY record_seq, landed_at) AS prev
+      FROM profile_records WHERE landed_at IS NOT NULL)
+"""
+
+LANDING_TIME_DECREASING_SQL = """
+SELECT count_if(landed_at > prev) = 0 AS success, CAST(count_if(landed_at > prev) AS DOUBLE) AS observed_num
+FROM (SELECT landed_at, lag(landed_at) OVER (ORDER BY record_seq, landed_at DESC) AS prev
+      FROM profile_records WHERE landed_at IS NOT NULL)
+"""
+
+PARTITION_SPREAD_DIVERGENCE_SQL = """
+WITH c AS (SELECT kafka_partition AS v, count(*) AS cnt FROM profile_messages
+           WHERE kafka_partition IS NOT NULL GROUP BY kafka_partition),
+p AS (SELECT v, cnt / sum(cnt) OVER () AS p FROM c)
+SELECT kl < 0.05 AS success, kl AS observed_num
+FROM (SELECT CASE WHEN count_if(v NOT BETWEEN 0 AND 11) > 0 THEN CAST('Infinity' AS DOUBLE)
+                  ELSE sum(p * ln(p * 12)) END AS kl FROM p)
+"""
+
+IDS_UNIQUE_SQL = """
+SELECT coalesce(share >= 1.0, false) AS success, share AS observed_num
+FROM (SELECT sum(CASE WHEN cnt = 1 THEN 1 ELSE 0 END) / sum(cnt) AS share
+      FROM (SELECT id, count(*) AS cnt FROM profile_records WHERE id IS NOT NULL GROUP BY id))
+"""
+
+
+def _row_sql(passed: str, keys: str = "record_seq", source: str = "profile_records") -> str:
+    return f"SELECT {keys}, {passed} AS passed FROM {source}"
+
+
+NICKNAME_COLUMN_EXISTS_SQL = _row_sql(
+    "EXISTS (SELECT 1 FROM information_schema.columns WHERE table_name = 'profile_records'"
+    " AND column_name = 'nickname')")
+ID_PRESENT_SQL = _row_sql("id IS NOT NULL")
+PLACEHOLDER_IS_NULL_SQL = _row_sql("null_col_placeholder IS NULL")
+SALARY_TYPE_LISTED_SQL = _row_sql("salary IS NOT NULL")
+AGE_IN_RANGE_SQL = _row_sql("age BETWEEN 0 AND 120")
+ROLE_IN_CLEAN_SET_SQL = _row_sql("role IN ('User', 'Dev', 'Analyst', 'Manager', 'Admin')")
+ROLE_NOT_DENIED_SQL = _row_sql("role NOT IN ('Guest', 'Intern', 'Owner')")
+EMAIL_MATCHES_SHAPE_SQL = _row_sql(r"regexp_matches(email, '^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+$')")
+NAME_WITHOUT_DIGIT_OR_AT_SQL = _row_sql("NOT regexp_matches(name, '[0-9@]')")
+EMAIL_DOMAIN_LISTED_SQL = _row_sql(
+    r"regexp_matches(email, '@example\.(com|org|net)$') OR regexp_matches(email, '\.test$')")
+NAME_NOT_PADDED_SQL = _row_sql(
+    r"NOT (regexp_matches(name, '^[ \t\n\x0B\f\r]') OR regexp_matches(name, '[ \t\n\x0B\f\r]$'))")
+EMAIL_LIKE_ADDRESS_SQL = _row_sql("email LIKE '%@%.%'")
+EMAIL_NOT_LOCALHOST_SQL = _row_sql("email NOT LIKE '%@localhost'")
+DATE_IN_EARLY_2026_SQL = _row_sql("transaction_date LIKE '2026-01-%' OR transaction_date LIKE '2026-02-%'")
+EMAIL_NO_SPACE_NOT_LOCALHOST_SQL = _row_sql("NOT (email LIKE '% %' OR email LIKE '%@localhost')")
+NAME_LENGTH_IN_RANGE_SQL = _row_sql("length(name) BETWEEN 2 AND 80")
+DATE_TEXT_TEN_CHARS_SQL = _row_sql("length(transaction_date) = 10")
+DATE_MATCHES_ISO_FORMAT_SQL = _row_sql(
+    "coalesce(regexp_matches(transaction_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')"
+    " AND try_strptime(transaction_date, '%Y-%m-%d') IS NOT NULL, false)")
+SALARY_ABOVE_AGE_SQL = _row_sql("salary > age")
+NAME_EQUALS_EMAIL_SQL = _row_sql("name = email")
+LINE_FLAGS_ALLOWED_SQL = _row_sql(
+    "CASE WHEN l_returnflag IS NULL OR l_linestatus IS NULL THEN NULL"
+    " ELSE (l_returnflag, l_linestatus) IN (('A', 'F'), ('R', 'F'), ('N', 'O')) END",
+    keys="l_orderkey, l_linenumber", source="lineitem")
+ID_NAME_EMAIL_DISTINCT_SQL = _row_sql(
+    "(CAST(id IS NULL AS INT) + CAST(name IS NULL AS INT) + CAST(email IS NULL AS INT)) <= 1"
+    " AND coalesce(id <> name, true) AND coalesce(id <> email, true) AND coalesce(name <> email, true)")

@@ -94,3 +94,80 @@ def suggest_and_validate(spark: SparkSession, base: str, out_dir: str | None = N
             for i, rule in enumerate(rules)]
     return spark.createDataFrame(rows, "rule_order int, column_name string, rule string, total bigint, "
                                        "pass_count bigint, status string")
+
+
+# --------------------------------------------------------------------------- SQL stating the same answers (DuckDB)
+
+# Columns of the landed records and of the declared-schema table, with the
+# kind the heuristics see: numeric, string or other.
+_RECORD_KINDS = [("record_seq", "numeric"), ("landed_at", "other"), ("id", "string"), ("name", "string"),
+                 ("age", "numeric"), ("role", "string"), ("salary", "numeric"), ("email", "string"),
+                 ("transaction_date", "string"), ("extra_metadata", "string"), ("null_col_placeholder", "string")]
+_SCHEMA_KINDS = [("field_id", "numeric"), ("schema_name", "string"), ("field_pos", "numeric"),
+                 ("field_name", "string"), ("type_text", "string"), ("nullable", "other")]
+_EMAIL = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+_NUMERIC_LIST = "['IntegerType', 'LongType', 'DoubleType', 'FloatType', 'int', 'float', 'int64', 'float64']"
+_STRING_LIST = "['StringType', 'str', 'object']"
+
+
+def _stats_sql(source: str, kinds: list[tuple[str, str]]) -> str:
+    branches = []
+    for pos, (name, kind) in enumerate(kinds):
+        num = kind == "numeric"
+        branches.append(
+            f"SELECT {pos} AS pos, '{name}' AS column_name, '{kind}' AS kind, count(*) AS n, "
+            f"count(*) - count({name}) AS nulls, count(DISTINCT {name}) AS distinct_count, "
+            f"{f'CAST(avg({name}) AS DOUBLE)' if num else 'NULL::DOUBLE'} AS mean, "
+            f"{f'CAST(stddev_samp({name}) AS DOUBLE)' if num else 'NULL::DOUBLE'} AS std, "
+            f"{f'CAST(min({name}) AS DOUBLE)' if num else 'NULL::DOUBLE'} AS lo, "
+            f"{f'count_if(regexp_matches({name}, {chr(39)}{_EMAIL}{chr(39)}))' if kind == 'string' else 'NULL'}"
+            f" AS emails, "
+            f"list_sort(list(DISTINCT CAST({name} AS VARCHAR)) FILTER (WHERE {name} IS NOT NULL)) AS vals "
+            f"FROM {source}")
+    return "\nUNION ALL\n".join(branches)
+
+
+_OUT = ("AS rule, CAST({lo} AS DOUBLE) AS min_value, CAST({hi} AS DOUBLE) AS max_value, "
+        "CAST({mostly} AS DOUBLE) AS mostly, CAST({values} AS VARCHAR[]) AS value_list FROM s")
+
+
+def _branch(pos_h: int, rule: str, where: str, lo: str = "NULL", hi: str = "NULL", mostly: str = "NULL",
+            values: str = "NULL") -> str:
+    out = _OUT.format(lo=lo, hi=hi, mostly=mostly, values=values)
+    return f"SELECT pos, {pos_h} AS h, column_name, '{rule}' {out} WHERE {where}"
+
+
+_HEURISTIC_SQL = {
+    "not_null": _branch(0, "expect_column_values_to_not_be_null", "nulls = 0 OR nulls / n < 0.05",
+                        mostly="CASE WHEN nulls = 0 THEN 1.0 ELSE 0.95 END"),
+    "unique": _branch(1, "expect_column_values_to_be_unique", "distinct_count = n AND n > 1", mostly="1.0"),
+    "value_set": _branch(2, "expect_column_values_to_be_in_set",
+                         "n > 0 AND distinct_count / n < 0.05 AND distinct_count < 20 AND distinct_count > 0",
+                         values="vals"),
+    "range": _branch(3, "expect_column_values_to_be_between", "kind = 'numeric' AND std > 0",
+                     lo="CASE WHEN mean - 3 * std < 0 AND lo >= 0 THEN 0.0 ELSE mean - 3 * std END",
+                     hi="mean + 3 * std"),
+    "type": _branch(4, "expect_column_values_to_be_in_type_list", "kind IN ('numeric', 'string')",
+                    values=f"CASE WHEN kind = 'numeric' THEN {_NUMERIC_LIST} ELSE {_STRING_LIST} END"),
+    "email": _branch(5, "expect_column_values_to_match_regex",
+                     "kind = 'string' AND n - nulls > 0 AND emails / (n - nulls) >= 0.95", values=f"['{_EMAIL}']"),
+}
+
+
+def _heuristic_sql(source: str, kinds, heuristic: str) -> str:
+    return (f"WITH s AS ({_stats_sql(source, kinds)})\n"
+            f"SELECT column_name, rule, min_value, max_value, mostly, value_list FROM ({_HEURISTIC_SQL[heuristic]})")
+
+
+SUGGEST_NOT_NULL_SQL = _heuristic_sql("profile_records", _RECORD_KINDS, "not_null")
+SUGGEST_UNIQUE_SQL = _heuristic_sql("record_schemas", _SCHEMA_KINDS, "unique")
+SUGGEST_VALUE_SET_SQL = _heuristic_sql("profile_records", _RECORD_KINDS, "value_set")
+SUGGEST_RANGE_SQL = _heuristic_sql("profile_records", _RECORD_KINDS, "range")
+SUGGEST_TYPE_SQL = _heuristic_sql("profile_records", _RECORD_KINDS, "type")
+SUGGEST_EMAIL_SQL = _heuristic_sql("profile_records", _RECORD_KINDS, "email")
+SUGGEST_RECORDS_SUITE_SQL = (
+    f"WITH s AS ({_stats_sql('profile_records', _RECORD_KINDS)}),\n"
+    "h AS (" + "\nUNION ALL\n".join(_HEURISTIC_SQL[k] for k in _HEURISTIC_SQL) + ")\n"
+    "SELECT CAST(row_number() OVER (ORDER BY pos, h) - 1 AS INT) AS rule_order, column_name, rule, min_value,"
+    " max_value, mostly, value_list FROM h"
+)
