@@ -381,3 +381,175 @@ SELECT schema_id, property,
        coalesce(list_contains(CAST(j -> 'required' AS VARCHAR[]), property), false) AS required
 FROM props
 """
+
+# Decoding in DuckDB: the payload's leading JSON object (text after it is
+# ignored), then each member by its JSON type as the decoder reads it.
+_TEXT_MEMBER = ("CASE WHEN json_type(j, '$.{f}') = 'VARCHAR' THEN j ->> '$.{f}' "
+                "WHEN json_type(j, '$.{f}') = 'NULL' THEN NULL ELSE CAST(j -> '$.{f}' AS VARCHAR) END")
+_PAYLOADS = """
+m AS (SELECT kafka_partition, kafka_offset, value, decode(value) AS t FROM profile_messages),
+p AS (SELECT *, CASE WHEN json_valid(t) THEN t
+                     ELSE list_filter(list_transform(list_filter(range(1, length(t) + 1),
+                                                                 lambda i: substr(t, i, 1) = chr(125)),
+                                                     lambda i: left(t, i)),
+                                      lambda s: json_valid(s))[1] END AS body FROM m),
+o AS (SELECT *, CASE WHEN body IS NOT NULL AND json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END AS j FROM p)"""
+_AGE_OK = ("json_type(j, '$.age') IN ('BIGINT', 'UBIGINT') "
+           "AND TRY_CAST(j ->> '$.age' AS HUGEINT) BETWEEN -2147483648 AND 2147483647")
+_SALARY_OK = "json_type(j, '$.salary') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+DECODED_MESSAGES_CTE = f"""{_PAYLOADS},
+decoded AS (
+  SELECT kafka_partition, kafka_offset,
+         {_TEXT_MEMBER.format(f='id')} AS id,
+         {_TEXT_MEMBER.format(f='name')} AS name,
+         CASE WHEN {_AGE_OK} THEN CAST(j ->> '$.age' AS INT) END AS age,
+         {_TEXT_MEMBER.format(f='role')} AS role,
+         CASE WHEN {_SALARY_OK} THEN CAST(j ->> '$.salary' AS DOUBLE) END AS salary,
+         {_TEXT_MEMBER.format(f='email')} AS email,
+         {_TEXT_MEMBER.format(f='transaction_date')} AS transaction_date,
+         {_TEXT_MEMBER.format(f='extra_metadata')} AS extra_metadata,
+         {_TEXT_MEMBER.format(f='null_col_placeholder')} AS null_col_placeholder
+  FROM o)"""
+
+DECODE_MESSAGES_SQL = f"WITH {DECODED_MESSAGES_CTE}\nSELECT * FROM decoded"
+
+# Flags of the five shipped row rules over a relation of records.
+SHIPPED_FLAGS = r"""id IS NOT NULL AS rule_0,
+         age BETWEEN 0 AND 120 AS rule_1,
+         role IN ('Admin', 'User', 'Dev', 'Manager', 'Analyst') AS rule_2,
+         salary BETWEEN 0 AND 1000000 AS rule_3,
+         regexp_matches(email, '^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+$') AS rule_4"""
+SHIPPED_SCORE = """(CAST(rule_0 AS INT) + CAST(rule_1 AS INT) + CAST(rule_2 AS INT) + CAST(rule_3 AS INT)
+          + CAST(rule_4 AS INT)) / 5.0 AS score,
+         CASE WHEN coalesce(rule_0 AND rule_1 AND rule_2 AND rule_3 AND rule_4, false)
+              THEN 'VALID' ELSE 'INVALID' END AS status"""
+
+_FLAGGED_MESSAGES = f"""{DECODED_MESSAGES_CTE},
+flagged AS (SELECT *, {SHIPPED_FLAGS} FROM decoded),
+scored AS (SELECT *, {SHIPPED_SCORE} FROM flagged)"""
+
+_SHIPPED_RULES = """(VALUES (0, 'expect_column_values_to_not_be_null', 'id'),
+                 (1, 'expect_column_values_to_be_between', 'age'),
+                 (2, 'expect_column_values_to_be_in_set', 'role'),
+                 (3, 'expect_column_values_to_be_between', 'salary'),
+                 (4, 'expect_column_values_to_match_regex', 'email')) AS r(rule_index, rule, column_name)"""
+
+MESSAGE_RULE_REPORT_SQL = f"""
+WITH {_FLAGGED_MESSAGES},
+c AS (SELECT count(*) AS total,
+             [count_if(rule_0), count_if(rule_1), count_if(rule_2), count_if(rule_3), count_if(rule_4)] AS passes
+      FROM flagged)
+SELECT CAST(rule_index AS INT) AS rule_index, rule, column_name, total,
+       CAST(passes[rule_index + 1] AS BIGINT) AS pass_count,
+       CAST(total - passes[rule_index + 1] AS BIGINT) AS fail_count,
+       100.0 * (total - passes[rule_index + 1]) / total AS fail_rate,
+       CASE WHEN total = passes[rule_index + 1] THEN 'PASSED' ELSE 'FAILED' END AS status
+FROM {_SHIPPED_RULES}, c
+"""
+
+MESSAGE_BATCH_SUMMARY_SQL = f"""
+WITH {_FLAGGED_MESSAGES}
+SELECT count(*) AS total_rows, count_if(status = 'VALID') AS valid_rows, count_if(status = 'INVALID') AS invalid_rows
+FROM scored
+"""
+
+MESSAGE_DATASET_REPORT_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+s AS (SELECT avg(salary) AS mean_salary,
+             (CASE WHEN count_if(role = 'User') = 0 THEN 1 ELSE 0 END)
+             + (CASE WHEN count_if(role = 'Admin') = 0 THEN 1 ELSE 0 END) AS missing
+      FROM decoded)
+SELECT 0 AS rule_index, 'expect_table_column_count_to_equal' AS rule, NULL AS column_name, true AS success,
+       9.0 AS observed_num FROM s
+UNION ALL
+SELECT 1, 'expect_column_mean_to_be_between', 'salary', coalesce(mean_salary BETWEEN 1000 AND 10000, false),
+       mean_salary FROM s
+UNION ALL
+SELECT 2, 'expect_column_distinct_values_to_contain_set', 'role', missing = 0, CAST(missing AS DOUBLE) FROM s
+"""
+
+MESSAGE_FAILURE_BREAKDOWN_SQL = f"""
+WITH {_FLAGGED_MESSAGES},
+pat AS (
+  SELECT concat_ws('', {', '.join(f"CASE WHEN rule_{i} THEN 'T' WHEN NOT rule_{i} THEN 'F' ELSE 'N' END"
+                                    for i in range(5))}) AS flag_pattern
+  FROM scored WHERE status = 'INVALID')
+SELECT flag_pattern, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share
+FROM pat GROUP BY flag_pattern
+"""
+
+DECODE_TYPE_ERRORS_SQL = f"""
+WITH {_PAYLOADS},
+e AS (
+  SELECT kafka_partition, kafka_offset, value, j,
+         value IS NULL OR j IS NULL AS unreadable,
+         json_type(j, '$.age') IS NOT NULL AND json_type(j, '$.age') <> 'NULL' AND NOT ({_AGE_OK}) AS bad_age,
+         json_type(j, '$.salary') IS NOT NULL AND json_type(j, '$.salary') <> 'NULL' AND NOT ({_SALARY_OK})
+           AS bad_salary
+  FROM o)
+SELECT kafka_partition, kafka_offset,
+       CASE WHEN unreadable THEN 'unreadable' ELSE 'type_mismatch' END AS reason,
+       CASE WHEN unreadable THEN CAST([] AS VARCHAR[])
+            ELSE list_filter([CASE WHEN bad_age THEN 'age' END, CASE WHEN bad_salary THEN 'salary' END],
+                             lambda x: x IS NOT NULL) END AS bad_fields,
+       decode(value) AS raw_value
+FROM e
+WHERE unreadable OR coalesce(bad_age, false) OR coalesce(bad_salary, false)
+"""
+
+_CONTRACT_CHECKS = [
+    ("age", "json_type(j, '$.age') NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT')", False),
+    ("email", "json_type(j, '$.email') <> 'VARCHAR' OR NOT regexp_matches(j ->> '$.email', "
+              r"'^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$')", True),
+    ("extra_metadata", "json_type(j, '$.extra_metadata') <> 'OBJECT'", False),
+    ("id", "json_type(j, '$.id') <> 'VARCHAR'", True),
+    ("name", "json_type(j, '$.name') <> 'VARCHAR'", False),
+    ("role", "json_type(j, '$.role') <> 'VARCHAR'", False),
+    ("salary", "json_type(j, '$.salary') NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')", False),
+    ("transaction_date", "json_type(j, '$.transaction_date') <> 'VARCHAR' OR NOT coalesce("
+                         "regexp_matches(j ->> '$.transaction_date', '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND "
+                         "try_strptime(j ->> '$.transaction_date', '%Y-%m-%d') IS NOT NULL, false)", True),
+]
+
+
+def _contract_violation(name: str, bad_type: str, required: bool) -> str:
+    present = f"(json_type(j, '$.{name}') IS NOT NULL AND json_type(j, '$.{name}') <> 'NULL')"
+    cond = f"({present} AND ({bad_type}))"
+    if required:
+        cond = f"({cond} OR NOT {present})"
+    return f"CASE WHEN coalesce({cond}, false) THEN '{name}' END"
+
+
+MESSAGE_CONTRACT_SQL = f"""
+WITH {_PAYLOADS}
+SELECT kafka_partition, kafka_offset, violations, len(violations) = 0 AS valid
+FROM (SELECT kafka_partition, kafka_offset,
+             CASE WHEN j IS NULL THEN ['$root']
+                  ELSE list_filter([{', '.join(_contract_violation(*c) for c in _CONTRACT_CHECKS)}],
+                                   lambda x: x IS NOT NULL) END AS violations
+      FROM o)
+"""
+
+RECORDS_GATE_SQL = f"""
+WITH flagged AS (SELECT *, {SHIPPED_FLAGS} FROM profile_records)
+SELECT record_seq, id, name, age, role, salary, email, transaction_date, extra_metadata, null_col_placeholder,
+       rule_0, rule_1, rule_2, rule_3, rule_4, {SHIPPED_SCORE},
+       strftime(current_date, '%Y-%m-%d') AS process_date
+FROM flagged
+"""
+
+SILVER_AUDIT_SQL = f"""
+WITH {_FLAGGED_MESSAGES},
+n AS (SELECT count_if(status = 'VALID') AS row_count FROM scored)
+SELECT CAST(column_pos AS INT) AS column_pos, column_name, spark_type, row_count
+FROM (VALUES (0, 'id', 'string'), (1, 'name', 'string'), (2, 'age', 'int'), (3, 'role', 'string'),
+             (4, 'salary', 'double'), (5, 'email', 'string'), (6, 'transaction_date', 'string'),
+             (7, 'extra_metadata', 'string'), (8, 'null_col_placeholder', 'string'), (9, 'score', 'double'),
+             (10, 'status', 'string'), (11, 'process_date', 'date')) AS c(column_pos, column_name, spark_type), n
+"""
+
+STORED_REPORTS_SQL = """
+SELECT * FROM (VALUES ('rule_report', CAST(0 AS BIGINT), CAST(5 AS BIGINT)),
+                      ('batch_summary', CAST(0 AS BIGINT), CAST(1 AS BIGINT)),
+                      ('dataset_report', CAST(0 AS BIGINT), CAST(3 AS BIGINT))) AS t(report, batch_id, row_count)
+"""

@@ -514,3 +514,21 @@ LINE_FLAGS_ALLOWED_SQL = _row_sql(
 ID_NAME_EMAIL_DISTINCT_SQL = _row_sql(
     "(CAST(id IS NULL AS INT) + CAST(name IS NULL AS INT) + CAST(email IS NULL AS INT)) <= 1"
     " AND coalesce(id <> name, true) AND coalesce(id <> email, true) AND coalesce(name <> email, true)")
+
+RAW_AGE_IS_INTEGER_SQL = r"""
+WITH p AS (SELECT kafka_partition, kafka_offset, decode(value) AS t FROM profile_messages),
+b AS (SELECT *, CASE WHEN json_valid(t) THEN t
+                     ELSE list_filter(list_transform(list_filter(range(1, length(t) + 1),
+                                                                 lambda i: substr(t, i, 1) = chr(125)),
+                                                     lambda i: left(t, i)),
+                                      lambda s: json_valid(s))[1] END AS body FROM p),
+a AS (SELECT kafka_partition, kafka_offset,
+             CASE WHEN body IS NOT NULL AND json_type(body) = 'OBJECT' AND json_type(body, '$.age') <> 'NULL'
+                  THEN CASE WHEN json_type(body, '$.age') = 'VARCHAR' THEN body ->> '$.age'
+                            ELSE CAST(body -> '$.age' AS VARCHAR) END END AS age
+      FROM b)
+SELECT kafka_partition, kafka_offset,
+       coalesce(TRY_CAST(regexp_extract(age, '^[ \t\n\r\f\v]*([+-]?[0-9]+)[ \t\n\r\f\v]*$', 1) AS HUGEINT)
+                BETWEEN -2147483648 AND 2147483647, false) AS passed
+FROM a
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqgate.plans.jobs import MESSAGE_KEYS, RECORD_FIELDS, table
+from dqgate.plans.jobs import DECODED_MESSAGES_CTE, MESSAGE_KEYS, RECORD_FIELDS, SHIPPED_FLAGS, SHIPPED_SCORE, table
 from dqgate.sources.layers import read_layer, shared_folder
 from dqgate.sources.messages import read_messages
 from dqgate.sources.suites import shipped_suite
@@ -66,3 +66,13 @@ def stream_batch_reports(spark: SparkSession, base: str, out_dir: str | None = N
     return (summary.join(rules, keys, "left").join(dataset, keys, "left")
             .select(*keys, "total_rows", "valid_rows", "invalid_rows", "failed_row_rules", "passed_dataset_rules",
                     "dataset_rules"))
+
+
+# DuckDB: every message routed by the gate, as the silver and quarantine tables hold it.
+STREAM_QUALITY_GATE_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+flagged AS (SELECT *, {SHIPPED_FLAGS} FROM decoded)
+SELECT id, name, age, role, salary, email, transaction_date, extra_metadata, null_col_placeholder,
+       rule_0, rule_1, rule_2, rule_3, rule_4, {SHIPPED_SCORE}, strftime(current_date, '%Y-%m-%d') AS process_date
+FROM flagged
+"""

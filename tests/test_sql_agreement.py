@@ -7,10 +7,23 @@ import os
 import pytest
 
 from dqgate.plans import jobs, rule_checks as rc, suggestions as sg
+from dqgate.streaming import jobs as stream_jobs
 from tests.conftest import scale_dir
 from tests.oracle import assert_same
 
 CASES = [
+    (jobs.decode_messages, jobs.DECODE_MESSAGES_SQL),
+    (jobs.decode_type_errors, jobs.DECODE_TYPE_ERRORS_SQL),
+    (jobs.message_rule_report, jobs.MESSAGE_RULE_REPORT_SQL),
+    (jobs.message_batch_summary, jobs.MESSAGE_BATCH_SUMMARY_SQL),
+    (jobs.message_dataset_report, jobs.MESSAGE_DATASET_REPORT_SQL),
+    (jobs.message_failure_breakdown, jobs.MESSAGE_FAILURE_BREAKDOWN_SQL),
+    (jobs.message_contract, jobs.MESSAGE_CONTRACT_SQL),
+    (jobs.records_gate, jobs.RECORDS_GATE_SQL),
+    (jobs.silver_audit, jobs.SILVER_AUDIT_SQL),
+    (jobs.stored_reports, jobs.STORED_REPORTS_SQL),
+    (stream_jobs.stream_quality_gate, stream_jobs.STREAM_QUALITY_GATE_SQL),
+    (rc.raw_age_is_integer, rc.RAW_AGE_IS_INTEGER_SQL),
     (jobs.duplicate_record_ids, jobs.DUPLICATE_RECORD_IDS_SQL),
     (jobs.records_mostly_report, jobs.RECORDS_MOSTLY_REPORT_SQL),
     (jobs.profile_records, jobs.PROFILE_RECORDS_SQL),
