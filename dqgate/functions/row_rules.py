@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -351,6 +350,30 @@ def _single_column_flag(kind: str, kw, c: Column, dtype: T.DataType) -> Column:
     raise RuleError(f"no row evaluation for {kind}")
 
 
+def rule_patterns(rule: Rule) -> list[str]:
+    """Regular expressions a rule will hand to Spark."""
+    kw = rule.kwargs
+    pats = [kw["regex"]] if isinstance(kw.get("regex"), str) else []
+    if isinstance(kw.get("regex_list"), list):
+        pats += [p for p in kw["regex_list"] if isinstance(p, str)]
+    return pats
+
+
+def regex_problems(spark, rule: Rule) -> list[str]:
+    """Patterns of ``rule`` that Spark's regex engine rejects.
+
+    Each pattern is compiled by a constant query that Spark folds on the
+    driver, so no job runs.
+    """
+    problems = []
+    for p in rule_patterns(rule):
+        try:
+            spark.sql("SELECT regexp_like('', :p) AS ok", args={"p": p}).collect()
+        except Exception as exc:
+            problems.append(f"regex {p!r} does not compile: {str(exc).splitlines()[0][:200]}")
+    return problems
+
+
 def row_flags(rules: Sequence[Rule], schema: T.StructType) -> list[Column]:
     """Flags of ``rules`` in order, each aliased ``rule_<i>``."""
     return [row_flag(r, schema).alias(f"rule_{i}") for i, r in enumerate(rules)]

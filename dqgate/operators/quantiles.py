@@ -3,10 +3,11 @@
 Exact quantiles never gather a column into one task. The target ranks are
 narrowed in rounds: ``percentile_approx`` (a bounded sketch, merged across
 tasks) proposes a value range around each rank, one aggregate counts the rows
-below and inside it, and the range is kept only when the counts prove it holds
-the rank. Once a range holds at most ``max_candidates`` rows, its distinct
-values (pre-aggregated, so a hot value is one row) are ranked with a window in
-one small task per target. The answer is exact whatever the sketch does; the
+below and inside it (and estimates the distinct values inside), and the range
+is kept only when the counts prove it holds the rank. Once a range holds at
+most about ``max_candidates`` distinct values, those values (pre-aggregated
+with their counts, so a hot value is one row) are ranked with a window in one
+small task per target. The answer is exact whatever the sketch does; the
 sketch only decides how fast the ranges shrink.
 """
 
@@ -20,10 +21,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a target range may hold before its values are ranked directly.
+# Distinct values a target range may hold before they are ranked in one task.
 MAX_CANDIDATES = 1_000_000
 # Sketch accuracy used while narrowing (relative rank error 1 / accuracy).
 NARROWING_ACCURACY = 10_000
+# Largest accuracy Spark's sketch accepts.
+_MAX_ACCURACY = 2**31 - 1
 
 
 def accuracy_for(relative_error: float) -> int:
@@ -60,7 +63,10 @@ def values_at_ranks(
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
     x = F.col("v")
     if n is None:
-        n = vals.count()
+        first = vals.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(x).alias("d")).collect()[0]
+        n, distinct = first["n"], first["d"]
+    else:
+        distinct = n
     targets = sorted({int(r) for r in ranks if 1 <= r <= n})
     if not targets:
         return {}
@@ -68,9 +74,12 @@ def values_at_ranks(
     hi: dict[int, Any] = {k: None for k in targets}
     below = {k: 0 for k in targets}
     inside = {k: n for k in targets}
+    spread = {k: distinct for k in targets}
     acc = accuracy
-    for _ in range(64):
-        big = [k for k in targets if inside[k] > max_candidates]
+    # Narrow while a range may hold more distinct values than one task should rank;
+    # a hot value counts once, since the final pass ranks distinct values.
+    while acc <= _MAX_ACCURACY:
+        big = [k for k in targets if spread[k] > max_candidates // 2]
         if not big:
             break
         eps = 1.0 / acc
@@ -84,15 +93,16 @@ def values_at_ranks(
         checks = []
         for k in big:
             c_lo, c_hi = proposals[f"p{k}"]
-            checks += [F.count_if(x < F.lit(c_lo)).alias(f"b{k}"),
-                       F.count_if((x >= F.lit(c_lo)) & (x <= F.lit(c_hi))).alias(f"i{k}")]
+            inside_new = (x >= F.lit(c_lo)) & (x <= F.lit(c_hi))
+            checks += [F.count_if(x < F.lit(c_lo)).alias(f"b{k}"), F.count_if(inside_new).alias(f"i{k}"),
+                       F.approx_count_distinct(F.when(inside_new, x)).alias(f"d{k}")]
         counts = vals.agg(*checks).collect()[0]
         progressed = False
         for k in big:
-            b, i = counts[f"b{k}"], counts[f"i{k}"]
-            if b < k <= b + i and i < inside[k]:
+            b, i, d = counts[f"b{k}"], counts[f"i{k}"], counts[f"d{k}"]
+            if b < k <= b + i and i <= inside[k] and (i < inside[k] or d < spread[k]):
                 lo[k], hi[k] = proposals[f"p{k}"]
-                below[k], inside[k] = b, i
+                below[k], inside[k], spread[k] = b, i, d
                 progressed = True
         if not progressed:
             acc *= 4

@@ -23,10 +23,11 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 
+from dqgate.functions.row_rules import regex_problems
 from dqgate.operators.annotate import VALID, check_rows, flag_names, split_rows
 from dqgate.operators.dataset import check_dataset
 from dqgate.operators.reports import batch_summary, count_columns, reports_from_metrics, rule_report
-from dqgate.rules import Suite, require_usable
+from dqgate.rules import RuleError, Suite, require_usable
 from dqgate.sources.layers import write_layer
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,13 @@ class GateResult(ValidationResult):
     quarantine_path: str | None = None
 
 
+def require_patterns(spark, suite: Suite) -> None:
+    """Raise RuleError when a row rule's regular expression does not compile."""
+    issues = [f"rule {r.position}: {p}" for r in suite.row_rules for p in regex_problems(spark, r)]
+    if issues:
+        raise RuleError("unusable rules:\n" + "\n".join(issues))
+
+
 def today(spark) -> str:
     """The session's current date as ``YYYY-MM-DD``, fixed once for a whole run."""
     return spark.sql("SELECT date_format(current_date(), 'yyyy-MM-dd') AS d").collect()[0]["d"]
@@ -69,6 +77,7 @@ def validate(
     """
     if strict:
         require_usable(Suite(suite.name, suite.row_rules), df.columns)
+        require_patterns(df.sparkSession, suite)
     rows = check_rows(df, suite.row_rules, process_date if process_date is not None else today(df.sparkSession))
     report = rule_report(rows, suite.row_rules)
     summary = batch_summary(rows)
@@ -101,6 +110,7 @@ def run_gate(
     """
     spark = df.sparkSession
     require_usable(Suite(suite.name, suite.row_rules), df.columns)
+    require_patterns(spark, suite)
     if stamp:
         process_date = process_date if process_date is not None else today(spark)
     rows = check_rows(df, suite.row_rules, process_date, stamp=stamp)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqgate.functions.row_rules import regex_problems
 from dqgate.rules import RULE_TYPES, Rule, RuleError, Suite, check_rule, rule_from_json, suite_from_dict
 
 log = logging.getLogger(__name__)
@@ -141,6 +142,8 @@ def suite_from_table(rules: DataFrame, suite_name: str, strict: bool = False,
         try:
             rule = rule_from_json(r["rule_type"], r["column_name"], r["kwargs_json"], pos)
             problems = check_rule(rule, columns)
+            if not problems:
+                problems = regex_problems(rules.sparkSession, rule)
         except RuleError as exc:
             problems = [str(exc)]
         if problems:
