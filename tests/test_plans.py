@@ -23,7 +23,8 @@ def test_rule_report_is_one_scan_with_a_partial_aggregate(spark):
     flagged = check_rows(decoded_messages(spark, scale_dir("sf0.01")), shipped_suite().row_rules, stamp=False)
     plan = plan_of(rule_report(flagged, shipped_suite().row_rules))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert plan.count("Scan parquet") == 1 and plan.count("from_json(") == 1
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1 and tree.count("Exchange") == 1
     assert "partial_count" in plan and "ReadSchema: struct<value:binary>" in plan
 
 
