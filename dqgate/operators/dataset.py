@@ -137,11 +137,13 @@ class _Plan:
     def __init__(self) -> None:
         self.exprs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
         self._n = 0
+        self.distinct = False
 
-    def add(self, expr: Column) -> str:
+    def add(self, expr: Column, distinct: bool = False) -> str:
         name = f"__m{self._n}"
         self._n += 1
         self.exprs.append(expr.alias(name))
+        self.distinct = self.distinct or distinct
         return name
 
 
@@ -152,38 +154,68 @@ def _numeric_field(df: DataFrame, rule: Rule) -> T.StructField:
     return f
 
 
-def check_dataset(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One result per dataset rule of ``rules`` (row rules are skipped), in suite order."""
-    spark = df.sparkSession
-    ds_rules = [r for r in rules if r.kind == DATASET]
-    columns = df.columns
-    plan = _Plan()
-    finishers: list[Any] = []
-
-    for rule in ds_rules:
-        problems = check_rule(rule, columns)
-        if problems:
-            finishers.append(Result(False, error="; ".join(problems)))
-            continue
-        try:
-            finishers.append(_prepare(df, rule, plan))
-        except RuleError as exc:
-            finishers.append(Result(False, error=str(exc)))
+class DatasetPlan:
+    """The dataset rules of a suite planned over ``df``.
 
-    needs_scan = any(callable(f) for f in finishers)
-    stats = df.agg(*plan.exprs).collect()[0].asDict() if needs_scan else {}
-    rows = []
-    for i, (rule, fin) in enumerate(zip(ds_rules, finishers)):
-        if callable(fin):
+    ``exprs`` are the scalar aggregates every rule needs, to be computed in one
+    pass over ``df`` (or over any frame with the same columns, for instance as
+    the observed metrics of a write). :meth:`results` takes that one row of
+    metrics, runs the rules that need their own grouping, and returns the
+    result frame.
+    """
+
+    def __init__(self, df: DataFrame, rules: Sequence[Rule]):
+        self.df = df
+        self.rules = [r for r in rules if r.kind == DATASET]
+        self._plan = _Plan()
+        self._finishers: list[Any] = []
+        columns = df.columns
+        for rule in self.rules:
+            problems = check_rule(rule, columns)
+            if problems:
+                self._finishers.append(Result(False, error="; ".join(problems)))
+                continue
             try:
-                res = fin(stats)
-            except Exception as exc:  # a failing rule becomes a failed result; the others go on
-                res = Result(False, error=f"{type(exc).__name__}: {exc}")
-        else:
-            res = fin
-        rows.append((i, rule.rule_type, rule.column, bool(res.success), res.observed_num, res.observed_text,
-                     res.observed_values, res.error))
-    return spark.createDataFrame(rows, RESULT_SCHEMA)
+                self._finishers.append(_prepare(df, rule, self._plan))
+            except RuleError as exc:
+                self._finishers.append(Result(False, error=str(exc)))
+
+    @property
+    def exprs(self) -> list[Column]:
+        return list(self._plan.exprs)
+
+    @property
+    def needs_scan(self) -> bool:
+        return any(callable(f) for f in self._finishers)
+
+    @property
+    def observable(self) -> bool:
+        """Whether the metrics can ride on a write as observed metrics (no distinct aggregates)."""
+        return not self._plan.distinct
+
+    def metrics(self) -> dict[str, Any]:
+        """The scalar metrics, computed in one aggregate pass over the planned frame."""
+        return self.df.agg(*self._plan.exprs).collect()[0].asDict() if self.needs_scan else {}
+
+    def results(self, stats: dict[str, Any] | None = None) -> DataFrame:
+        stats = self.metrics() if stats is None else stats
+        rows = []
+        for i, (rule, fin) in enumerate(zip(self.rules, self._finishers)):
+            if callable(fin):
+                try:
+                    res = fin(stats)
+                except Exception as exc:  # a failing rule becomes a failed result; the others go on
+                    res = Result(False, error=f"{type(exc).__name__}: {exc}")
+            else:
+                res = fin
+            rows.append((i, rule.rule_type, rule.column, bool(res.success), res.observed_num, res.observed_text,
+                         res.observed_values, res.error))
+        return self.df.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
+
+
+def check_dataset(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One result per dataset rule of ``rules`` (row rules are skipped), in suite order."""
+    return DatasetPlan(df, rules).results()
 
 
 def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
@@ -213,10 +245,10 @@ def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
         return lambda s: Result(_within(s[name], lo, hi), _num(s[name]))
 
     if kind == "expect_column_unique_value_count_to_be_between":
-        name = plan.add(F.count_distinct(_distinct_key(df, rule.column)))
+        name = plan.add(F.count_distinct(_distinct_key(df, rule.column)), distinct=True)
         return lambda s: Result(_within(s[name], lo, hi), float(s[name]))
     if kind == "expect_column_proportion_of_unique_values_to_be_between":
-        name = plan.add(F.count_distinct(_distinct_key(df, rule.column)))
+        name = plan.add(F.count_distinct(_distinct_key(df, rule.column)), distinct=True)
 
         def unique_share(s):
             share = s[name] / s["__rows"] if s["__rows"] else None
@@ -233,7 +265,8 @@ def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
         return present_share
     if kind == "expect_compound_columns_to_be_unique":
         cols = kw["column_list"]
-        name = plan.add(F.count_distinct(F.struct(*[_distinct_key(df, c).alias(f"c{i}") for i, c in enumerate(cols)])))
+        key = F.struct(*[_distinct_key(df, c).alias(f"c{i}") for i, c in enumerate(cols)])
+        name = plan.add(F.count_distinct(key), distinct=True)
         return lambda s: Result(s[name] == s["__rows"], float(s[name]))
 
     if kind == "expect_column_distinct_values_to_contain_set":

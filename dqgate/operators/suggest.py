@@ -60,26 +60,36 @@ class Thresholds:
     email_regex: str = EMAIL_REGEX
 
 
-def column_stats(df: DataFrame, thresholds: Thresholds = Thresholds()) -> list[dict[str, Any]]:
-    """Per-column statistics the heuristics need, from one aggregate over the whole table."""
+def column_stats(df: DataFrame, thresholds: Thresholds = Thresholds(),
+                 heuristics: tuple[str, ...] = HEURISTICS) -> list[dict[str, Any]]:
+    """Per-column statistics the chosen heuristics need, from one aggregate over the whole table.
+
+    Exact distinct counts (which make Spark expand every row once per column)
+    are computed only for the unique and value-set heuristics; the type
+    heuristic reads the schema alone.
+    """
+    need = set(heuristics)
     aggs = [F.count(F.lit(1)).alias("n")]
     fields = df.schema.fields
     for i, f in enumerate(fields):
         c = col(f.name)
         key = F.to_json(c) if isinstance(f.dataType, T.MapType) else c
-        aggs += [F.count_if(c.isNull()).alias(f"z{i}"), F.count_distinct(key).alias(f"d{i}")]
-        if dt.is_numeric(f.dataType):
+        if need & {"not_null", "email"}:
+            aggs.append(F.count_if(c.isNull()).alias(f"z{i}"))
+        if need & {"unique", "value_set"}:
+            aggs.append(F.count_distinct(key).alias(f"d{i}"))
+        if "range" in need and dt.is_numeric(f.dataType):
             aggs += [F.avg(c).cast("double").alias(f"mu{i}"), F.stddev_samp(c).cast("double").alias(f"sd{i}"),
                      F.min(c).cast("double").alias(f"lo{i}")]
-        if dt.is_string(f.dataType):
+        if "email" in need and dt.is_string(f.dataType):
             aggs.append(F.count_if(c.rlike(thresholds.email_regex)).alias(f"em{i}"))
-    row = df.agg(*aggs).collect()[0].asDict()
+    row = df.agg(*aggs).collect()[0].asDict() if need - {"type"} else {"n": None}
     n = row["n"]
     out = []
     for i, f in enumerate(fields):
         out.append({
             "name": f.name, "dtype": f.dataType, "category": dt.category(f.dataType), "row_count": n,
-            "null_count": row[f"z{i}"], "distinct": row[f"d{i}"],
+            "null_count": row.get(f"z{i}"), "distinct": row.get(f"d{i}"),
             "mean": row.get(f"mu{i}"), "std": row.get(f"sd{i}"), "min": row.get(f"lo{i}"),
             "email_matches": row.get(f"em{i}"),
         })
@@ -135,7 +145,7 @@ def suggest(df: DataFrame, thresholds: Thresholds = Thresholds(),
     email run. With ``numbered``, a leading ``rule_order`` numbers the rows from 0.
     """
     t = thresholds
-    stats = column_stats(df, t)
+    stats = column_stats(df, t, heuristics)
     wanted = [s["name"] for s in stats
               if "value_set" in heuristics and s["row_count"] and s["distinct"] > 0
               and s["distinct"] / s["row_count"] < t.cardinality_threshold and s["distinct"] < t.max_category_values]

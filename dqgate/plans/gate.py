@@ -5,12 +5,13 @@ report, the valid/invalid counts and the dataset-rule results, without writing.
 :func:`run_gate` also writes VALID rows (without flags) to a silver table and
 INVALID rows (with flags) to a quarantine table.
 
-Cost at scale: the flagged rows are one projection fused with the scan. The
-row-rule report and counts are observed on the silver write itself
-(``DataFrame.observe``), so they cost no extra pass; the quarantine write is a
-second pass over the input, and the dataset rules share one more aggregate pass
-(plus one small job per grouped rule). Dataset rules only report: they never
-block or change what is written.
+Cost at scale: the flagged rows are one projection fused with the scan. In
+:func:`validate` the row-rule counts and all scalar dataset statistics are one
+aggregate pass. In :func:`run_gate` they are observed on the silver write itself
+(``DataFrame.observe``), so they cost no pass of their own; the quarantine
+write is a second pass over the input, and each dataset rule that needs its own
+grouping runs one small job. Dataset rules only report: they never block or
+change what is written.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from dqgate.functions.row_rules import regex_problems
-from dqgate.operators.annotate import VALID, check_rows, flag_names, split_rows
-from dqgate.operators.dataset import check_dataset
-from dqgate.operators.reports import batch_summary, count_columns, reports_from_metrics, rule_report
+from dqgate.functions.row_rules import all_of, regex_problems, row_flag
+from dqgate.operators.annotate import check_rows, flag_names, split_rows
+from dqgate.operators.dataset import DatasetPlan
+from dqgate.operators.reports import count_columns, reports_from_metrics
 from dqgate.rules import RuleError, Suite, require_usable
 from dqgate.sources.layers import write_layer
 
@@ -70,19 +72,31 @@ def validate(
 ) -> ValidationResult:
     """Flags, score and status for every row, the rule report, the counts and the dataset results.
 
-    With ``strict`` (the default) a suite with unusable row rules raises before
-    any work; dataset rules that cannot run always become failed results.
-    ``dataset_columns`` limits the columns the dataset rules see (default: all
-    input columns).
+    The row-rule counts and every scalar statistic of the dataset rules come
+    from one aggregate pass over ``df``; dataset rules that need their own
+    grouping add one small job each. ``rows`` stays lazy. With ``strict`` (the
+    default) a suite with unusable row rules raises before any work; dataset
+    rules that cannot run always become failed results. ``dataset_columns``
+    limits the columns the dataset rules see (default: all input columns).
     """
+    spark = df.sparkSession
     if strict:
         require_usable(Suite(suite.name, suite.row_rules), df.columns)
-        require_patterns(df.sparkSession, suite)
-    rows = check_rows(df, suite.row_rules, process_date if process_date is not None else today(df.sparkSession))
-    report = rule_report(rows, suite.row_rules)
-    summary = batch_summary(rows)
+        require_patterns(spark, suite)
+    row_rules = suite.row_rules
+    names = [f"__flag{i}" for i in range(len(row_rules))]
+    flagged = df.select("*", *[row_flag(r, df.schema).alias(n) for r, n in zip(row_rules, names)])
+    flags = [F.col(n) for n in names]
+    valid = F.count_if(F.coalesce(all_of(flags), F.lit(False))) if flags else F.count(F.lit(1))
+    counts = [F.count(F.lit(1)).alias("total"), valid.alias("valid")]
+    counts += [F.count_if(f).alias(f"pass_rule_{i}") for i, f in enumerate(flags)]
     basis = df.select(*dataset_columns) if dataset_columns is not None else df
-    dataset = check_dataset(basis, suite.dataset_rules)
+    plan = DatasetPlan(basis, suite.dataset_rules)
+    metrics = flagged.agg(*counts, *plan.exprs).collect()[0].asDict()
+    report, summary = reports_from_metrics(spark, row_rules, metrics)
+    dataset = plan.results(metrics)
+    stamp = process_date if process_date is not None else today(spark)
+    rows = check_rows(df, row_rules, stamp)
     return ValidationResult(rows, report, summary, dataset)
 
 
@@ -101,12 +115,15 @@ def run_gate(
 ) -> GateResult:
     """Validate ``df``, write silver and quarantine, and return the reports.
 
-    ``silver_drop`` names extra columns kept out of silver (such as the raw
-    payload, which quarantine keeps). With ``stamp=False`` the input already
-    carries ``process_date``. ``replace_partitions`` makes the writes replace
-    the partitions they touch instead of appending (replay-safe when
-    ``partition_by`` identifies the batch). ``persist`` caches the flagged rows
-    for the two writes, for inputs that are costly to read twice.
+    The row-rule counts, and the scalar statistics of the dataset rules when
+    none of them counts distinct values, are observed on the silver write, so
+    they cost no pass of their own. ``silver_drop`` names extra columns kept
+    out of silver (such as the raw payload, which quarantine keeps). With
+    ``stamp=False`` the input already carries ``process_date``.
+    ``replace_partitions`` makes the writes replace the partitions they touch
+    instead of appending (replay-safe when ``partition_by`` identifies the
+    batch). ``persist`` caches the flagged rows for the two writes, for inputs
+    that are costly to read twice.
     """
     spark = df.sparkSession
     require_usable(Suite(suite.name, suite.row_rules), df.columns)
@@ -114,11 +131,14 @@ def run_gate(
     if stamp:
         process_date = process_date if process_date is not None else today(spark)
     rows = check_rows(df, suite.row_rules, process_date, stamp=stamp)
+    basis = df.select(*dataset_columns) if dataset_columns is not None else df
+    plan = DatasetPlan(basis, suite.dataset_rules)
+    ride_along = plan.observable and plan.needs_scan
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         observation = Observation("dqgate_counts")
-        observed = rows.observe(observation, *count_columns(suite.row_rules))
+        observed = rows.observe(observation, *count_columns(suite.row_rules), *(plan.exprs if ride_along else []))
         valid, _ = split_rows(observed, len(suite.row_rules))
         _, invalid = split_rows(rows, len(suite.row_rules))
         write_layer(valid.drop(*silver_drop), silver_path, partition_by, replace_partitions)
@@ -126,8 +146,7 @@ def run_gate(
         report, summary = reports_from_metrics(spark, suite.row_rules, metrics)
         if metrics["total"] > metrics["valid"]:
             write_layer(invalid, quarantine_path, partition_by, replace_partitions)
-        basis = df.select(*dataset_columns) if dataset_columns is not None else df
-        dataset = check_dataset(basis, suite.dataset_rules)
+        dataset = plan.results(metrics if ride_along else None)
     finally:
         if persist:
             rows.unpersist()

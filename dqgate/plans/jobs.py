@@ -22,7 +22,7 @@ from dqgate.operators.annotate import check_rows
 from dqgate.operators.dataset import check_dataset
 from dqgate.operators.profile import profile
 from dqgate.operators.reports import batch_summary, flag_pattern_breakdown, mostly_report, rule_report
-from dqgate.plans.gate import run_gate
+from dqgate.plans.gate import run_gate, validate
 from dqgate.rules import RULE_TYPES, Suite, make_suite
 from dqgate.sources.layers import audit_layer, read_layer, shared_folder, write_reports
 from dqgate.sources.messages import USER_PROFILE_SCHEMA, decode, decode_errors
@@ -225,8 +225,6 @@ def validate_named_suites(spark: SparkSession, base: str, suite_names: list[str]
 
 
 def _suite_outcome(spark: SparkSession, name: str, suite: Suite, skipped, data: DataFrame) -> DataFrame:
-    from dqgate.plans.gate import validate
-
     result = validate(data, suite, strict=False)
     rows = []
     report = {r["rule_index"]: r for r in result.rule_report.collect()}
@@ -287,24 +285,24 @@ def silver_audit(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 
 def stored_reports(spark: SparkSession, base: str, out_dir: str | None = None, batch_id: int = 0) -> DataFrame:
-    """The three reports of the messages stored as lake tables with a batch id, written twice to show replay.
+    """The three reports of the decoded messages stored as lake tables tagged with a batch id.
 
-    One row per stored report: its name, the batch id and the rows stored for it.
+    One validation pass computes all three reports; each is written with
+    dynamic partition overwrite on its batch id, so writing the batch again
+    replaces its rows. One row per stored report: its name, the batch id and
+    the rows stored for it.
     """
     out = out_dir or shared_folder(spark, "reports")
+    result = validate(decoded_messages(spark, base).select(*RECORD_FIELDS), shipped_suite())
     reports = {
-        "rule_report": message_rule_report(spark, base),
-        "batch_summary": message_batch_summary(spark, base),
-        "dataset_report": message_dataset_report(spark, base),
+        "rule_report": result.rule_report,
+        "batch_summary": result.summary,
+        "dataset_report": result.dataset_report.select("rule_index", "rule", "column_name", "success",
+                                                       "observed_num"),
     }
-    write_reports(reports, out, batch_id)
-    write_reports(reports, out, batch_id)
-    counts = []
-    for name in reports:
-        stored = read_layer(spark, f"{out}/{name}")
-        n = stored.where(F.col("batch_id") == batch_id).count()
-        counts.append((name, int(batch_id), n))
-    return spark.createDataFrame(counts, "report string, batch_id bigint, row_count bigint")
+    written = write_reports(reports, out, batch_id)
+    return spark.createDataFrame([(name, int(batch_id), n) for name, n in written.items()],
+                                 "report string, batch_id bigint, row_count bigint")
 
 
 # --------------------------------------------------------------------------- SQL stating the same answers (DuckDB)
