@@ -20,11 +20,13 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +59,8 @@ QUANTILE_SCHEMA = T.StructType([
 LONG_LIST = 1000
 # Offending values reported per rule.
 REPORTED_VALUES = 5
+# Dataset rules whose own jobs may run at the same time.
+PARALLEL_RULE_JOBS = 4
 
 _STAT_FUNCS = {
     "expect_column_min_to_be_between": ("min", lambda c: F.min(c)),
@@ -198,18 +202,21 @@ class DatasetPlan:
         return self.df.agg(*self._plan.exprs).collect()[0].asDict() if self.needs_scan else {}
 
     def results(self, stats: dict[str, Any] | None = None) -> DataFrame:
+        """Result frame; rules that need their own job run concurrently (Spark schedules them side by side)."""
         stats = self.metrics() if stats is None else stats
-        rows = []
-        for i, (rule, fin) in enumerate(zip(self.rules, self._finishers)):
-            if callable(fin):
-                try:
-                    res = fin(stats)
-                except Exception as exc:  # a failing rule becomes a failed result; the others go on
-                    res = Result(False, error=f"{type(exc).__name__}: {exc}")
-            else:
-                res = fin
-            rows.append((i, rule.rule_type, rule.column, bool(res.success), res.observed_num, res.observed_text,
-                         res.observed_values, res.error))
+
+        def finish(fin) -> Result:
+            if not callable(fin):
+                return fin
+            try:
+                return fin(stats)
+            except Exception as exc:  # a failing rule becomes a failed result; the others go on
+                return Result(False, error=f"{type(exc).__name__}: {exc}")
+
+        with ThreadPoolExecutor(max_workers=PARALLEL_RULE_JOBS) as pool:
+            done = list(pool.map(finish, self._finishers))
+        rows = [(i, rule.rule_type, rule.column, bool(res.success), res.observed_num, res.observed_text,
+                 res.observed_values, res.error) for i, (rule, res) in enumerate(zip(self.rules, done))]
         return self.df.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
@@ -366,14 +373,13 @@ def quantile_table(
     return df.sparkSession.createDataFrame(rows, QUANTILE_SCHEMA)
 
 
-def _sorted_first(frame: DataFrame, n: int) -> list[str | None]:
-    """First ``n`` values of column ``v`` in code-point order, NULL last, as text."""
-    rows = frame.orderBy(F.col("v").asc_nulls_last()).limit(n).collect()
-    return [None if r["v"] is None else _text(r["v"]) for r in rows]
-
-
 def _distinct_set_result(df: DataFrame, rule: Rule, mode: str) -> Result:
-    """Subset, equality or containment of the column's distinct values and the listed set."""
+    """Subset, equality or containment of the column's distinct values and the listed set.
+
+    One job: the distinct values are computed once; their member / offender
+    counts are observed metrics of the query that takes the first offenders
+    (a distributed top-n).
+    """
     dtype = df.schema[rule.column].dataType
     values = rule.kwargs["value_set"]
     lits, has_null, unmatchable = _value_set(values, dtype)
@@ -381,22 +387,24 @@ def _distinct_set_result(df: DataFrame, rule: Rule, mode: str) -> Result:
     if len(lits) > LONG_LIST:
         listed = df.sparkSession.createDataFrame([(v,) for v in values if v is not None], T.StructType(
             [T.StructField("w", T.StringType())])).select(F.col("w").try_cast(dtype).alias("w")).distinct()
-        listed = F.broadcast(listed)
-        joined = distinct.join(listed, F.col("v") == F.col("w"), "left")
+        joined = distinct.join(F.broadcast(listed), F.col("v") == F.col("w"), "left")
         member = F.when(F.col("v").isNull(), F.lit(has_null)).otherwise(F.col("w").isNotNull())
         distinct = joined.select("v", member.alias("member"))
         n_listed = listed.count() + int(has_null)
+        unmatchable = 0
     else:
         distinct = distinct.select("v", _member(F.col("v"), lits, has_null).alias("member"))
         n_listed = len(lits) + int(has_null)
-    counts = distinct.agg(F.count_if(~F.col("member")).alias("off"), F.count_if(F.col("member")).alias("hit")).collect()[0]
-    offenders, present = int(counts["off"]), int(counts["hit"])
-    if len(lits) > LONG_LIST:
-        unmatchable = 0
+    counts = Observation(f"dqgate_distinct_set_{uuid.uuid4().hex}")
+    observed = distinct.observe(counts, F.count_if(~F.col("member")).alias("off"),
+                                F.count_if(F.col("member")).alias("hit"))
+    first = observed.where(~F.col("member")).orderBy(F.col("v").asc_nulls_last()).limit(REPORTED_VALUES).collect()
+    metrics = counts.get
+    offenders, present = int(metrics["off"]), int(metrics["hit"])
     missing = n_listed - present + unmatchable
     if mode == "contain":
         return Result(missing == 0, float(missing))
-    shown = _sorted_first(distinct.where(~F.col("member")), REPORTED_VALUES) if offenders else []
+    shown = [None if r["v"] is None else _text(r["v"]) for r in first]
     if mode == "in":
         return Result(offenders == 0, float(offenders), observed_values=shown)
     return Result(offenders == 0 and missing == 0, float(offenders + missing), observed_values=shown)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -137,7 +138,7 @@ def run_gate(
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        observation = Observation("dqgate_counts")
+        observation = Observation(f"dqgate_counts_{uuid.uuid4().hex}")
         observed = rows.observe(observation, *count_columns(suite.row_rules), *(plan.exprs if ride_along else []))
         valid, _ = split_rows(observed, len(suite.row_rules))
         _, invalid = split_rows(rows, len(suite.row_rules))
