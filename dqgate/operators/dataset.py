@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from dqgate.functions import types as dt
 from dqgate.functions.row_rules import _SKIP, col, literal_for
+from dqgate.functions.stats import mean_of, stddev_of
 from dqgate.operators.monotonic import count_order_violations
 from dqgate.operators.quantiles import accuracy_for, exact_median, exact_quantiles
 from dqgate.rules import DATASET, DEFAULT_ORDER_BY, DEFAULT_QUANTILE_ERROR, Rule, RuleError, check_rule
@@ -63,11 +64,11 @@ REPORTED_VALUES = 5
 PARALLEL_RULE_JOBS = 4
 
 _STAT_FUNCS = {
-    "expect_column_min_to_be_between": ("min", lambda c: F.min(c)),
-    "expect_column_max_to_be_between": ("max", lambda c: F.max(c)),
-    "expect_column_mean_to_be_between": ("mean", lambda c: F.avg(c)),
-    "expect_column_sum_to_be_between": ("sum", lambda c: F.try_sum(c)),
-    "expect_column_stdev_to_be_between": ("stdev", lambda c: F.stddev_samp(c)),
+    "expect_column_min_to_be_between": lambda df, name: F.min(col(name)),
+    "expect_column_max_to_be_between": lambda df, name: F.max(col(name)),
+    "expect_column_mean_to_be_between": mean_of,
+    "expect_column_sum_to_be_between": lambda df, name: F.try_sum(col(name)),
+    "expect_column_stdev_to_be_between": stddev_of,
 }
 
 
@@ -143,11 +144,12 @@ class _Plan:
         self._n = 0
         self.distinct = False
 
-    def add(self, expr: Column, distinct: bool = False) -> str:
+    def add(self, expr: Column, distinct: bool = False, observable: bool = True) -> str:
+        """Register a scalar aggregate; ``distinct`` and subquery-based ones cannot be observed on a write."""
         name = f"__m{self._n}"
         self._n += 1
         self.exprs.append(expr.alias(name))
-        self.distinct = self.distinct or distinct
+        self.distinct = self.distinct or distinct or not observable
         return name
 
 
@@ -248,7 +250,8 @@ def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
 
     if kind in _STAT_FUNCS:
         f = _numeric_field(df, rule)
-        name = plan.add(_STAT_FUNCS[kind][1](col(f.name)).cast("double"))
+        shifted = kind == "expect_column_stdev_to_be_between" and dt.is_integral(f.dataType)
+        name = plan.add(_STAT_FUNCS[kind](df, f.name).cast("double"), observable=not shifted)
         return lambda s: Result(_within(s[name], lo, hi), _num(s[name]))
 
     if kind == "expect_column_unique_value_count_to_be_between":

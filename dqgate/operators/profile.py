@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from dqgate.functions import types as dt
 from dqgate.functions.row_rules import col
+from dqgate.functions.stats import mean_of, stddev_of
 
 PROFILE_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
@@ -58,8 +59,8 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, approx: bool =
             aggs += [
                 F.min(c).cast("double").alias(f"lo{i}"),
                 F.max(c).cast("double").alias(f"hi{i}"),
-                F.avg(c).cast("double").alias(f"mu{i}"),
-                F.stddev_samp(c).cast("double").alias(f"sd{i}"),
+                mean_of(df, f.name).alias(f"mu{i}"),
+                stddev_of(df, f.name).alias(f"sd{i}"),
                 F.try_sum(c).cast("double").alias(f"su{i}"),
             ]
     stats = df.agg(*aggs)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from dqgate.functions import types as dt
 from dqgate.functions.row_rules import col
+from dqgate.functions.stats import mean_of, stddev_of
 from dqgate.rules import Rule, Suite, make_suite
 
 # Email shape the suggester looks for (and the regex of the rule it suggests).
@@ -79,7 +80,7 @@ def column_stats(df: DataFrame, thresholds: Thresholds = Thresholds(),
         if need & {"unique", "value_set"}:
             aggs.append(F.count_distinct(key).alias(f"d{i}"))
         if "range" in need and dt.is_numeric(f.dataType):
-            aggs += [F.avg(c).cast("double").alias(f"mu{i}"), F.stddev_samp(c).cast("double").alias(f"sd{i}"),
+            aggs += [mean_of(df, f.name).alias(f"mu{i}"), stddev_of(df, f.name).alias(f"sd{i}"),
                      F.min(c).cast("double").alias(f"lo{i}")]
         if "email" in need and dt.is_string(f.dataType):
             aggs.append(F.count_if(c.rlike(thresholds.email_regex)).alias(f"em{i}"))

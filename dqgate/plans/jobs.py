@@ -551,3 +551,43 @@ SELECT * FROM (VALUES ('rule_report', CAST(0 AS BIGINT), CAST(5 AS BIGINT)),
                       ('batch_summary', CAST(0 AS BIGINT), CAST(1 AS BIGINT)),
                       ('dataset_report', CAST(0 AS BIGINT), CAST(3 AS BIGINT))) AS t(report, batch_id, row_count)
 """
+
+# Canonical Spark type names for declared type text (DDL or class names), and their categories.
+CLASSIFY_RECORD_SCHEMAS_SQL = r"""
+WITH n AS (
+  SELECT *, lower(trim(type_text)) AS t0 FROM record_schemas),
+c AS (
+  SELECT *, CASE WHEN t0 LIKE '%()' THEN trim(left(t0, length(t0) - 2)) ELSE t0 END AS t1 FROM n),
+s AS (
+  SELECT *, CASE
+    WHEN t1 IN ('stringtype', 'string') THEN 'string'
+    WHEN t1 IN ('integertype', 'int', 'integer') THEN 'int'
+    WHEN t1 IN ('longtype', 'long', 'bigint') THEN 'bigint'
+    WHEN t1 IN ('shorttype', 'short', 'smallint') THEN 'smallint'
+    WHEN t1 IN ('bytetype', 'byte', 'tinyint') THEN 'tinyint'
+    WHEN t1 IN ('floattype', 'float', 'real') THEN 'float'
+    WHEN t1 IN ('doubletype', 'double') THEN 'double'
+    WHEN t1 IN ('booleantype', 'boolean') THEN 'boolean'
+    WHEN t1 IN ('datetype', 'date') THEN 'date'
+    WHEN t1 IN ('timestamptype', 'timestamp') THEN 'timestamp'
+    WHEN t1 IN ('timestampntztype', 'timestamp_ntz') THEN 'timestamp_ntz'
+    WHEN t1 IN ('binarytype', 'binary') THEN 'binary'
+    WHEN regexp_matches(t1, '^(decimal|varchar|char)\s*\(\s*[0-9]+\s*(,\s*[0-9]+\s*)?\)$')
+      THEN regexp_replace(t1, '\s+', '', 'g')
+    WHEN regexp_matches(t1, '^(array|map|struct)\s*<.*>$')
+      THEN regexp_replace(regexp_replace(t1, ',\s+', ',', 'g'), ':\s+', ':', 'g')
+    WHEN regexp_matches(t1, '^interval (year|month|day|hour|minute|second)( to (year|month|day|hour|minute|second))?$')
+      THEN t1
+    END AS spark_type FROM c)
+SELECT field_id, schema_name, field_pos, field_name, nullable, spark_type,
+       CASE WHEN spark_type IS NULL THEN NULL
+            WHEN spark_type = 'string' OR spark_type LIKE 'varchar(%' OR spark_type LIKE 'char(%' THEN 'string'
+            WHEN spark_type IN ('tinyint', 'smallint', 'int', 'bigint') THEN 'integer'
+            WHEN spark_type IN ('float', 'double') OR spark_type LIKE 'decimal(%' THEN 'numeric'
+            WHEN spark_type IN ('date', 'timestamp', 'timestamp_ntz') THEN 'date'
+            WHEN spark_type = 'boolean' THEN 'boolean'
+            WHEN spark_type LIKE 'array<%' THEN 'array'
+            WHEN spark_type LIKE 'struct<%' THEN 'struct'
+            ELSE 'generic' END AS category
+FROM s
+"""

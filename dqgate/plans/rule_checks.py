@@ -532,3 +532,26 @@ SELECT kafka_partition, kafka_offset,
                 BETWEEN -2147483648 AND 2147483647, false) AS passed
 FROM a
 """
+
+METADATA_IS_JSON_SQL = _row_sql(
+    "CASE WHEN extra_metadata IS NULL THEN NULL"
+    " ELSE json_valid(extra_metadata) OR json_valid(replace(extra_metadata, chr(39), chr(34))) END")
+
+# A timestamp as the text cast reads it: a year of 4 to 7 digits, then optional
+# month, day and a time (T or space) with seconds, fraction and zone; a real date and time.
+DATE_PARSEABLE_SQL = r"""
+WITH t AS (SELECT record_seq,
+                  regexp_extract(regexp_replace(transaction_date, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                    '^([0-9]{4,7})(-([0-9]{1,2})(-([0-9]{1,2})([T ]([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2})(\.[0-9]{1,9})?)?(Z|[+-][0-9]{1,2}(:?[0-9]{2})?)?)?)?)?$',
+                    ['y', 'm_part', 'm', 'd_part', 'd', 't_part', 'hh', 'mi', 's_part', 'ss', 'frac', 'zone', 'zm'])
+                    AS p
+           FROM profile_records)
+SELECT record_seq,
+       coalesce(p.y <> ''
+                AND try(make_date(CAST(p.y AS INT), coalesce(TRY_CAST(nullif(p.m, '') AS INT), 1),
+                                  coalesce(TRY_CAST(nullif(p.d, '') AS INT), 1))) IS NOT NULL
+                AND coalesce(TRY_CAST(nullif(p.hh, '') AS INT), 0) < 24
+                AND coalesce(TRY_CAST(nullif(p.mi, '') AS INT), 0) < 60
+                AND coalesce(TRY_CAST(nullif(p.ss, '') AS INT), 0) < 60, false) AS passed
+FROM t
+"""

@@ -171,3 +171,38 @@ SUGGEST_RECORDS_SUITE_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY pos, h) - 1 AS INT) AS rule_order, column_name, rule, min_value,"
     " max_value, mostly, value_list FROM h"
 )
+
+
+def _suggest_and_validate_sql() -> str:
+    from dqgate.plans.jobs import DECODED_MESSAGES_CTE
+
+    text_of = "CASE a.column_name " + " ".join(
+        f"WHEN '{c}' THEN CAST(d.{c} AS VARCHAR)" for c in
+        ("id", "name", "age", "role", "salary", "email", "transaction_date", "extra_metadata", "null_col_placeholder")
+    ) + " END"
+    number_of = "CASE a.column_name WHEN 'age' THEN CAST(d.age AS DOUBLE) WHEN 'salary' THEN d.salary END"
+    return f"""
+WITH {DECODED_MESSAGES_CTE},
+s AS ({_stats_sql('profile_records', _RECORD_KINDS)}),
+h AS ({chr(10).join(('UNION ALL ' if i else '') + _HEURISTIC_SQL[k] for i, k in enumerate(_HEURISTIC_SQL))}),
+suite AS (SELECT CAST(row_number() OVER (ORDER BY pos, h) - 1 AS INT) AS rule_order, * FROM h),
+a AS (SELECT * FROM suite
+      WHERE column_name IN ('id', 'name', 'age', 'role', 'salary', 'email', 'transaction_date', 'extra_metadata',
+                            'null_col_placeholder') AND rule <> 'expect_column_values_to_be_unique'),
+j AS (SELECT a.rule_order, a.column_name, a.rule, a.mostly,
+             CASE a.rule
+               WHEN 'expect_column_values_to_not_be_null' THEN {text_of} IS NOT NULL
+               WHEN 'expect_column_values_to_be_in_type_list' THEN {text_of} IS NOT NULL
+               WHEN 'expect_column_values_to_be_in_set' THEN list_contains(a.value_list, {text_of})
+               WHEN 'expect_column_values_to_be_between' THEN {number_of} BETWEEN a.min_value AND a.max_value
+               WHEN 'expect_column_values_to_match_regex' THEN regexp_matches({text_of}, a.value_list[1])
+             END AS ok
+      FROM a, decoded AS d)
+SELECT rule_order, column_name, rule, count(*) AS total, count_if(coalesce(ok, false)) AS pass_count,
+       CASE WHEN count_if(coalesce(ok, false)) / count(*) >= coalesce(mostly, 1.0) THEN 'PASSED' ELSE 'FAILED' END
+         AS status
+FROM j GROUP BY rule_order, column_name, rule, mostly
+"""
+
+
+SUGGEST_AND_VALIDATE_SQL = _suggest_and_validate_sql()

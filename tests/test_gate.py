@@ -100,3 +100,21 @@ def test_reports_replace_on_replay(spark, scratch):
     write_reports({"r": report}, scratch, batch_id=4)
     stored = read_layer(spark, f"{scratch}/r")
     assert stored.where(F.col("batch_id") == 3).count() == 1 and stored.count() == 2
+
+
+def test_gate_with_distinct_and_shifted_statistics(spark, scratch):
+    records = golden_records(spark)
+    suite = shipped_suite()
+    from dqgate.rules import Suite, rule_from_dict
+
+    extra = [rule_from_dict({"type": "expect_column_stdev_to_be_between", "column": "age",
+                             "kwargs": {"min_value": 0}}, 8),
+             rule_from_dict({"type": "expect_column_unique_value_count_to_be_between", "column": "role",
+                             "kwargs": {"min_value": 1}}, 9)]
+    result = run_gate(records, Suite("more", suite.rules + tuple(extra)), f"{scratch}/s", f"{scratch}/q",
+                      process_date="2024-06-01", dataset_columns=FIELDS)
+    rows = result.dataset_report.orderBy("rule_index").collect()
+    ages = [0, 120, 30, 30, 30, 110, 121, 30, 30, 30]
+    mean = sum(ages) / len(ages)
+    std = (sum((a - mean) ** 2 for a in ages) / (len(ages) - 1)) ** 0.5
+    assert math.isclose(rows[3]["observed_num"], std) and rows[4]["observed_num"] == 3

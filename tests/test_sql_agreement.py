@@ -24,6 +24,10 @@ CASES = [
     (jobs.stored_reports, jobs.STORED_REPORTS_SQL),
     (stream_jobs.stream_quality_gate, stream_jobs.STREAM_QUALITY_GATE_SQL),
     (rc.raw_age_is_integer, rc.RAW_AGE_IS_INTEGER_SQL),
+    (rc.metadata_is_json, rc.METADATA_IS_JSON_SQL),
+    (rc.date_parseable, rc.DATE_PARSEABLE_SQL),
+    (jobs.classify_record_schemas, jobs.CLASSIFY_RECORD_SCHEMAS_SQL),
+    (sg.suggest_and_validate, sg.SUGGEST_AND_VALIDATE_SQL),
     (jobs.duplicate_record_ids, jobs.DUPLICATE_RECORD_IDS_SQL),
     (jobs.records_mostly_report, jobs.RECORDS_MOSTLY_REPORT_SQL),
     (jobs.profile_records, jobs.PROFILE_RECORDS_SQL),
