@@ -171,31 +171,26 @@ def _range_test(c: Column, dtype: T.DataType, lo: Any, hi: Any, strict_lo: bool,
     return _when_present(value, cond)
 
 
-def _resolve_type_name(name: str) -> T.DataType:
-    """Spark type named by a class name (``IntegerType``), SQL name (``int``) or Python name (``float``)."""
-    ddl = dt.class_style_ddl(name)
-    if ddl is not None and ddl in _SIMPLE_TYPES:
-        return _SIMPLE_TYPES[ddl]
-    key = name.strip().lower()
-    for dtype in _SIMPLE_TYPES.values():
-        if key in dt.type_aliases(dtype):
+# Types a text value can be tested against by name, in lookup order (so ``int``
+# means a 32-bit integer and ``float`` a 32-bit float, as in Spark SQL).
+_TESTABLE_TYPES: tuple[T.DataType, ...] = (
+    T.StringType(), T.IntegerType(), T.LongType(), T.ShortType(), T.ByteType(), T.FloatType(), T.DoubleType(),
+    T.DecimalType(38, 18), T.BooleanType(), T.DateType(), T.TimestampType(), T.TimestampNTZType(), T.BinaryType(),
+)
+
+
+def resolve_type_name(name: str) -> T.DataType:
+    """Spark type named by a class name (``IntegerType``), SQL name (``int``) or Python name (``float64``)."""
+    if not isinstance(name, str) or not name.strip():
+        raise RuleError("a type name must be non-empty text")
+    for dtype in _TESTABLE_TYPES:
+        if dt.type_named(dtype, [name]):
             return dtype
     raise RuleError(f"unknown type name {name!r}")
 
 
-# Types a text column can be tested against, in the order a name is looked up.
-_SIMPLE_TYPES: dict[str, T.DataType] = {
-    t.simpleString(): t
-    for t in (
-        T.StringType(), T.IntegerType(), T.LongType(), T.ShortType(), T.ByteType(), T.FloatType(), T.DoubleType(),
-        T.DecimalType(38, 18), T.BooleanType(), T.DateType(), T.TimestampType(), T.TimestampNTZType(), T.BinaryType(),
-    )
-}
-_SIMPLE_TYPES["decimal(10,0)"] = T.DecimalType(38, 18)
-
-
 def _of_type(c: Column, dtype: T.DataType, target_name: str) -> Column:
-    target = _resolve_type_name(target_name)
+    target = resolve_type_name(target_name)
     if dt.is_string(dtype):
         if dt.is_string(target):
             test = c.isNotNull()

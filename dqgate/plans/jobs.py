@@ -24,7 +24,7 @@ from dqgate.operators.profile import profile
 from dqgate.operators.reports import batch_summary, flag_pattern_breakdown, mostly_report, rule_report
 from dqgate.plans.gate import run_gate, validate
 from dqgate.rules import RULE_TYPES, Suite, make_suite
-from dqgate.sources.layers import audit_layer, read_layer, shared_folder, write_reports
+from dqgate.sources.layers import audit_layer, shared_folder, write_reports
 from dqgate.sources.messages import USER_PROFILE_SCHEMA, decode, decode_errors
 from dqgate.sources.schemas import classify_fields, json_schema_properties
 from dqgate.sources.suites import lint_rule_table, shipped_suite, suite_from_table, suite_listing

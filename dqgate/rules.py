@@ -477,6 +477,13 @@ def check_rule(rule: Rule, columns: Sequence[str] | None = None) -> list[str]:
             to_spark_pattern(rule.kwargs["strftime_format"])
         except StrftimeError as exc:
             problems.append(str(exc))
+    if rule.rule_type == "expect_column_values_to_be_of_type" and not problems:
+        from dqgate.functions.row_rules import resolve_type_name
+
+        try:
+            resolve_type_name(rule.kwargs.get("type") or rule.kwargs.get("type_"))
+        except RuleError as exc:
+            problems.append(str(exc))
     if columns is not None and rule.rule_type != "expect_column_to_exist":
         present = set(columns)
         for col in rule.columns():
