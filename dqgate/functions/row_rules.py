@@ -171,22 +171,12 @@ def _range_test(c: Column, dtype: T.DataType, lo: Any, hi: Any, strict_lo: bool,
     return _when_present(value, cond)
 
 
-# Types a text value can be tested against by name, in lookup order (so ``int``
-# means a 32-bit integer and ``float`` a 32-bit float, as in Spark SQL).
-_TESTABLE_TYPES: tuple[T.DataType, ...] = (
-    T.StringType(), T.IntegerType(), T.LongType(), T.ShortType(), T.ByteType(), T.FloatType(), T.DoubleType(),
-    T.DecimalType(38, 18), T.BooleanType(), T.DateType(), T.TimestampType(), T.TimestampNTZType(), T.BinaryType(),
-)
-
-
 def resolve_type_name(name: str) -> T.DataType:
-    """Spark type named by a class name (``IntegerType``), SQL name (``int``) or Python name (``float64``)."""
-    if not isinstance(name, str) or not name.strip():
-        raise RuleError("a type name must be non-empty text")
-    for dtype in _TESTABLE_TYPES:
-        if dt.type_named(dtype, [name]):
-            return dtype
-    raise RuleError(f"unknown type name {name!r}")
+    """Spark type named by ``name``; raises RuleError for an unknown name."""
+    try:
+        return dt.resolve_type_name(name)
+    except ValueError as exc:
+        raise RuleError(str(exc)) from None
 
 
 def _of_type(c: Column, dtype: T.DataType, target_name: str) -> Column:

@@ -129,3 +129,24 @@ def class_style_ddl(text: str) -> str | None:
     if cls is None:
         return None
     return cls().simpleString()
+
+
+# Types a text value can be tested against by name, in lookup order (so ``int``
+# means a 32-bit integer and ``float`` a 32-bit float, as in Spark SQL).
+TESTABLE_TYPES: tuple[T.DataType, ...] = (
+    T.StringType(), T.IntegerType(), T.LongType(), T.ShortType(), T.ByteType(), T.FloatType(), T.DoubleType(),
+    T.DecimalType(38, 18), T.BooleanType(), T.DateType(), T.TimestampType(), T.TimestampNTZType(), T.BinaryType(),
+)
+
+
+def resolve_type_name(name: str) -> T.DataType:
+    """Spark type named by a class name (``IntegerType``), SQL name (``int``) or Python name (``float64``).
+
+    Raises ValueError for an unknown name.
+    """
+    if not isinstance(name, str) or not name.strip():
+        raise ValueError("a type name must be non-empty text")
+    for dtype in TESTABLE_TYPES:
+        if type_named(dtype, [name]):
+            return dtype
+    raise ValueError(f"unknown type name {name!r}")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqgate.functions.tasks import ship_by_value
+
 
 def _quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
@@ -86,6 +88,7 @@ def count_order_violations(
         T.StructField("pid", T.IntegerType()), T.StructField("n", T.LongType()),
         T.StructField("first_v", vtype), T.StructField("last_v", vtype), T.StructField("violations", T.LongType()),
     ])
+    ship_by_value()
     summaries = ranged.select(F.spark_partition_id().alias("pid"), "v").mapInPandas(
         _summarizer(decreasing, strictly), schema
     )

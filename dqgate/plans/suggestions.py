@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dqgate.operators.annotate import check_rows
 from dqgate.operators.reports import mostly_report
 from dqgate.operators.suggest import UNIQUE, suggest, suite_of
-from dqgate.plans.jobs import RECORD_FIELDS, decoded_messages, table
+from dqgate.plans.jobs import DECODED_MESSAGES_CTE, RECORD_FIELDS, decoded_messages, table
 from dqgate.rules import ROW, make_suite
 from dqgate.sources.layers import shared_folder
 from dqgate.sources.suites import load_suite, save_suite
@@ -174,8 +174,6 @@ SUGGEST_RECORDS_SUITE_SQL = (
 
 
 def _suggest_and_validate_sql() -> str:
-    from dqgate.plans.jobs import DECODED_MESSAGES_CTE
-
     text_of = "CASE a.column_name " + " ".join(
         f"WHEN '{c}' THEN CAST(d.{c} AS VARCHAR)" for c in
         ("id", "name", "age", "role", "salary", "email", "transaction_date", "extra_metadata", "null_col_placeholder")

@@ -22,6 +22,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+from dqgate.functions.strftime import StrftimeError, to_spark_pattern
+from dqgate.functions.types import resolve_type_name
+
 ROW = "row"
 DATASET = "dataset"
 
@@ -471,18 +474,14 @@ def check_rule(rule: Rule, columns: Sequence[str] | None = None) -> list[str]:
         if _is_number(lo) and _is_number(hi) and lo > hi:
             problems.append(f"{lo_name} is above {hi_name}")
     if rule.rule_type == "expect_column_values_to_match_strftime_format" and not problems:
-        from dqgate.functions.strftime import StrftimeError, to_spark_pattern
-
         try:
             to_spark_pattern(rule.kwargs["strftime_format"])
         except StrftimeError as exc:
             problems.append(str(exc))
     if rule.rule_type == "expect_column_values_to_be_of_type" and not problems:
-        from dqgate.functions.row_rules import resolve_type_name
-
         try:
             resolve_type_name(rule.kwargs.get("type") or rule.kwargs.get("type_"))
-        except RuleError as exc:
+        except ValueError as exc:
             problems.append(str(exc))
     if columns is not None and rule.rule_type != "expect_column_to_exist":
         present = set(columns)

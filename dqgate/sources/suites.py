@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqgate.functions.row_rules import regex_problems
+from dqgate.functions.tasks import ship_by_value
 from dqgate.rules import RULE_TYPES, Rule, RuleError, Suite, check_rule, rule_from_json, suite_from_dict
 
 log = logging.getLogger(__name__)
@@ -197,6 +198,7 @@ def lint_rule_table(rules: DataFrame, table_columns: Mapping[str, Sequence[str]]
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     cols = ["rule_id", "suite_name", "target_table", "rule_pos", "rule_type", "column_name", "kwargs_json"]
+    ship_by_value()
     return rules.select(*cols).mapInPandas(lint, schema)
 
 

@@ -118,3 +118,31 @@ def test_stream_gate_needs_a_checkpoint(spark):
     stream = spark.readStream.format("rate").load()
     with pytest.raises(ValueError):
         start_gate(stream, shipped_suite(), "/unused/silver", "/unused/quarantine", checkpoint="")
+
+
+def test_python_tasks_run_where_the_package_is_not_installed(scratch):
+    # The driver finds the package through sys.path only; Python workers start in another folder.
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+from dqgate.sources.suites import lint_rule_table
+from dqgate.operators.monotonic import count_order_violations
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+rules = spark.createDataFrame([(1, "s", "t", 0, "type", "expect_column_values_to_not_be_null", "a", None)],
+    "rule_id bigint, suite_name string, target_table string, rule_pos int, type_field string, rule_type string, "
+    "column_name string, kwargs_json string")
+assert lint_rule_table(rules, {{"t": ["a"]}}).first()["usable"]
+df = spark.createDataFrame([(1, 3), (2, 1), (3, 2)], "k int, v int")
+assert count_order_violations(df, "v", "k") == 1
+print("ok")
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
