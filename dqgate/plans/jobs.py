@@ -14,6 +14,7 @@ both and compare.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,18 +207,23 @@ def validate_named_suites(spark: SparkSession, base: str, suite_names: list[str]
 
     Row rules report their pass count and a verdict by ``mostly``; dataset rules
     their observed value; rules that cannot be used are reported as failed with
-    the reason, and the rest of the suite still runs.
+    the reason, and the rest of the suite still runs. Suites are validated
+    concurrently; each is one fused aggregate pass plus its grouped rules.
     """
     rules = table(spark, base, "suite_rules")
     suites = [(r["suite_name"], r["target_table"]) for r in
               rules.select("suite_name", "target_table").distinct().orderBy("suite_name").collect()]
     if suite_names is not None:
         suites = [s for s in suites if s[0] in suite_names]
-    out = []
-    for name, target in suites:
+
+    def run(named: tuple[str, str]) -> DataFrame:
+        name, target = named
         data = target_table(spark, base, target)
         suite, skipped = suite_from_table(rules, name, columns=data.columns)
-        out.append(_suite_outcome(spark, name, suite, skipped, data))
+        return _suite_outcome(spark, name, suite, skipped, data)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(run, suites))
     result = out[0]
     for frame in out[1:]:
         result = result.unionByName(frame)
