@@ -146,3 +146,19 @@ print("ok")
     out = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True,
                          timeout=300)
     assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
+
+
+def test_command_line(spark, scratch, capsys):
+    import os
+
+    from dqgate.__main__ import main
+    from tests.conftest import scale_dir
+
+    records = os.path.join(scale_dir("sf0.001"), "profile_records.parquet")
+    assert main(["lint", "--input", records]) == 0
+    assert main(["gate", "--input", records, "--silver", f"{scratch}/s", "--quarantine", f"{scratch}/q",
+                 "--process-date", "2024-06-01"]) == 0
+    assert os.path.isdir(f"{scratch}/s/process_date=2024-06-01")
+    assert main(["suggest", "--input", records, "--output", f"{scratch}/suggested.yaml"]) == 0
+    assert os.path.exists(f"{scratch}/suggested.yaml")
+    assert "row rules" in capsys.readouterr().out
