@@ -117,7 +117,10 @@ def read_messages(
 
     ``fmt="kafka"`` subscribes to a topic (pass ``kafka.bootstrap.servers`` and
     ``subscribe`` in ``options``); it starts from the latest offsets and
-    tolerates lost offsets unless the options say otherwise. Any file format
+    tolerates lost offsets unless the options say otherwise. A topic partition
+    that carries most of the traffic is split into several tasks: unless the
+    options say otherwise, each micro-batch's offset ranges are cut into at least
+    as many tasks as the cluster has cores (``minPartitions``). Any file format
     (``parquet``, ``json``) reads a folder or glob of message dumps instead, and
     then needs the dump's ``schema``.
     """
@@ -126,6 +129,7 @@ def read_messages(
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "latest")
         opts.setdefault("failOnDataLoss", "false")
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
     elif schema is not None:
         reader = reader.schema(schema)
     reader = reader.options(**opts)
