@@ -39,9 +39,6 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 _CORRUPT = "_unreadable_payload"
 
-# Columns of the Kafka source, which file dumps of a topic also carry.
-KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-
 
 def payload_text(value: Column) -> Column:
     """Payload bytes (or text) as a string column."""
