@@ -150,9 +150,15 @@ def profile_records(spark: SparkSession, base: str) -> DataFrame:
     return profile(table(spark, base, "profile_records")).select(*PROFILE_COLUMNS)
 
 
+# Relative standard error asked of the distinct-count sketches: answers must
+# stay within 10% of the exact counts on every column, so the sketch is sized
+# for a tenth of that (HyperLogLog++ with 2^14 registers, about 16 KB per column).
+APPROX_DISTINCT_RSD = 0.01
+
+
 def profile_records_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct counts (HyperLogLog++) with exact row and NULL counts per column."""
-    return profile(table(spark, base, "profile_records"), approx=True).select(
+    return profile(table(spark, base, "profile_records"), approx=True, rsd=APPROX_DISTINCT_RSD).select(
         "column_name", F.col("distinct_count").alias("approx_distinct"), "row_count", "null_count")
 
 
