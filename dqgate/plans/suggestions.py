@@ -17,7 +17,7 @@ from dqgate.operators.suggest import UNIQUE, suggest, suite_of
 from dqgate.plans.jobs import DECODED_MESSAGES_CTE, RECORD_FIELDS, decoded_messages, table
 from dqgate.rules import ROW, make_suite
 from dqgate.sources.layers import shared_folder
-from dqgate.sources.suites import load_suite, save_suite
+from dqgate.sources.suites import load_named_suite_file, save_suite
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +59,7 @@ def suggest_records_suite(spark: SparkSession, base: str, out_dir: str | None =
     suggestions = suggest(_records(spark, base), numbered=True)
     suite = suite_of(suggestions, "profile_records_suggested")
     path = _save_local(spark, suite, out_dir)
-    reloaded = load_suite(path, suite.name)
+    reloaded = load_named_suite_file(os.path.dirname(path), suite.name)
     if [r.to_dict() for r in reloaded.rules] != [r.to_dict() for r in suite.rules]:
         raise RuntimeError(f"suite saved to {path} does not read back unchanged")
     return suggestions
@@ -83,7 +83,8 @@ def suggest_and_validate(spark: SparkSession, base: str, out_dir: str | None = N
     """
     suggestions = suggest(_records(spark, base), numbered=True)
     suite = suite_of(suggestions, "profile_records_suggested")
-    reloaded = load_suite(_save_local(spark, suite, out_dir), suite.name)
+    path = _save_local(spark, suite, out_dir)
+    reloaded = load_named_suite_file(os.path.dirname(path), suite.name)
     applied = [r for r in reloaded.rules
                if r.kind == ROW and r.rule_type != UNIQUE and r.column in RECORD_FIELDS]
     rules = make_suite("applied", applied).rules
