@@ -100,3 +100,25 @@ def test_replayed_batch_leaves_one_copy(spark, scratch):
     handler(batch.where("false"), 1)
     assert read_layer(spark, f"{scratch}/silver").count() == 5
     assert read_layer(spark, f"{scratch}/quarantine").count() == 8
+
+
+def test_stream_of_the_message_dump_equals_the_batch_gate(spark, scratch):
+    from tests.conftest import scale_dir
+
+    dump = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "profile_messages.parquet"))
+    src = os.path.join(scratch, "dump")
+    for i in range(3):
+        dump.where(F.col("kafka_partition") % 3 == i).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    stream = read_messages(spark, "parquet", {"maxFilesPerTrigger": "1"}, path=f"{src}/part*/*.parquet",
+                           schema=dump.schema)
+    query = start_gate(stream, shipped_suite(), f"{scratch}/silver", f"{scratch}/quarantine", f"{scratch}/ckpt",
+                       reports_path=f"{scratch}/reports", keep=("kafka_partition", "kafka_offset"),
+                       trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None
+    batch = check_rows(decode(dump), shipped_suite().row_rules, stamp=False).select(*FIELDS, "status")
+    streamed = read_layer(spark, f"{scratch}/silver").select(*FIELDS, "status").union(
+        read_layer(spark, f"{scratch}/quarantine").select(*FIELDS, "status"))
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+    totals = read_layer(spark, f"{scratch}/reports/batch_summary").collect()
+    assert len(totals) == 3 and sum(r["total_rows"] for r in totals) == dump.count()
