@@ -213,8 +213,10 @@ def validate_named_suites(spark: SparkSession, base: str, suite_names: list[str]
 
     Row rules report their pass count and a verdict by ``mostly``; dataset rules
     their observed value; rules that cannot be used are reported as failed with
-    the reason, and the rest of the suite still runs. Suites are validated
-    concurrently; each is one fused aggregate pass plus its grouped rules.
+    the reason, and the rest of the suite still runs. Every row also carries the
+    suite's row count and how many rows passed all its row rules (VALID). Suites
+    are validated concurrently; each is one fused aggregate pass plus its
+    grouped rules.
     """
     rules = table(spark, base, "suite_rules")
     suites = [(r["suite_name"], r["target_table"]) for r in
@@ -238,6 +240,8 @@ def validate_named_suites(spark: SparkSession, base: str, suite_names: list[str]
 
 def _suite_outcome(spark: SparkSession, name: str, suite: Suite, skipped, data: DataFrame) -> DataFrame:
     result = validate(data, suite, strict=False)
+    summary = result.summary.collect()[0]
+    rows_total, rows_valid = summary["total_rows"], summary["valid_rows"]
     rows = []
     report = {r["rule_index"]: r for r in result.rule_report.collect()}
     dataset = {r["rule_index"]: r for r in result.dataset_report.collect()}
@@ -253,9 +257,11 @@ def _suite_outcome(spark: SparkSession, name: str, suite: Suite, skipped, data:
                      d["observed_num"], d["error"]))
     for pos, reason in skipped:
         rows.append((name, pos, None, None, "unusable", False, None, None, None, reason))
+    rows = [(*r, rows_total, rows_valid) for r in sorted(rows, key=lambda r: r[1])]
     schema = ("suite_name string, rule_pos int, rule_type string, column_name string, kind string, "
-              "success boolean, total bigint, pass_count bigint, observed_num double, error string")
-    return spark.createDataFrame(sorted(rows, key=lambda r: r[1]), schema)
+              "success boolean, total bigint, pass_count bigint, observed_num double, error string, "
+              "suite_rows bigint, suite_valid_rows bigint")
+    return spark.createDataFrame(rows, schema)
 
 
 # --------------------------------------------------------------------------- gates, sinks and audits

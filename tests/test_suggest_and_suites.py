@@ -128,3 +128,22 @@ def test_lint_flags_each_problem(spark):
     assert lint[0]["usable"] and lint[5]["usable"]
     assert not any(lint[p]["usable"] for p in (1, 2, 3, 4))
     assert any("Role" in p for p in lint[4]["problems"])
+
+
+def test_named_suites_match_direct_counts(spark):
+    from pyspark.sql import functions as F
+
+    from dqgate.plans.jobs import table, validate_named_suites
+    from tests.conftest import scale_dir
+
+    folder = scale_dir("sf0.01")
+    out = {(r["suite_name"], r["rule_pos"]): r for r in validate_named_suites(spark, folder, ["profile_core"]).collect()}
+    records = table(spark, folder, "profile_records")
+    ids = records.where(F.col("id").isNotNull()).count()
+    ages = records.where(F.col("age").between(16, 100)).count()
+    assert out[("profile_core", 0)]["pass_count"] == ids and out[("profile_core", 1)]["pass_count"] == ages
+    salaries = sorted(r[0] for r in records.where(F.col("salary").isNotNull()).select("salary").collect())
+    n = len(salaries)
+    median = (salaries[(n - 1) // 2] + salaries[n // 2]) / 2
+    assert out[("profile_core", 6)]["observed_num"] == pytest.approx(median)
+    assert out[("profile_core", 0)]["suite_rows"] == records.count()
