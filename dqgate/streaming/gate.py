@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dqgate.operators.annotate import process_date_expr
-from dqgate.operators.dataset import check_dataset
 from dqgate.plans.gate import run_gate
 from dqgate.rules import Suite
 from dqgate.sources.layers import write_reports
@@ -123,7 +122,3 @@ def start_gate(
         writer = writer.trigger(**trigger)
     return writer.start()
 
-
-def dataset_report_of(batch: DataFrame, suite: Suite, record_fields: Sequence[str]) -> DataFrame:
-    """Dataset-rule results of one micro-batch over its record fields only."""
-    return check_dataset(batch.select(*record_fields), suite.dataset_rules)
