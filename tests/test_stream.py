@@ -122,3 +122,22 @@ def test_stream_of_the_message_dump_equals_the_batch_gate(spark, scratch):
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
     totals = read_layer(spark, f"{scratch}/reports/batch_summary").collect()
     assert len(totals) == 3 and sum(r["total_rows"] for r in totals) == dump.count()
+
+
+def test_stream_of_text_files(spark, scratch):
+    # One JSON message per line, spread over three text files (made-up records from tests.golden).
+    from tests.golden import CASES, payload
+
+    src = os.path.join(scratch, "text")
+    os.makedirs(src)
+    lines = [payload(case[1]) for case in CASES]
+    for i in range(3):
+        with open(os.path.join(src, f"part{i}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines[i::3]) + "\n")
+    stream = read_messages(spark, "text", {"maxFilesPerTrigger": "1"}, path=src)
+    query = start_gate(stream, shipped_suite(), f"{scratch}/silver", f"{scratch}/quarantine", f"{scratch}/ckpt",
+                       trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None
+    assert read_layer(spark, f"{scratch}/silver").count() == 5
+    assert read_layer(spark, f"{scratch}/quarantine").count() == 8
