@@ -350,8 +350,11 @@ _PROFILE_FIELDS = [
 
 def _profile_branch(name: str, spark_type: str, category: str) -> str:
     numeric = category in ("integer", "numeric")
+    # Integral standard deviations are taken on values shifted by the column minimum, which keeps them exact.
+    std = (f"stddev_samp(CAST({name} AS HUGEINT) - (SELECT min({name}) FROM profile_records))" if category == "integer"
+           else f"stddev_samp({name})")
     stats = (f"CAST(min({name}) AS DOUBLE), CAST(max({name}) AS DOUBLE), CAST(avg({name}) AS DOUBLE), "
-             f"CAST(stddev_samp({name}) AS DOUBLE), CAST(sum({name}) AS DOUBLE)") if numeric else \
+             f"CAST({std} AS DOUBLE), CAST(sum({name}) AS DOUBLE)") if numeric else \
         "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE"
     return (f"SELECT '{name}', '{spark_type}', '{category}', count(*), count(*) - count({name}), "
             f"count(DISTINCT {name}), {stats} FROM profile_records")

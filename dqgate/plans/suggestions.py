@@ -111,6 +111,11 @@ _NUMERIC_LIST = "['IntegerType', 'LongType', 'DoubleType', 'FloatType', 'int', '
 _STRING_LIST = "['StringType', 'str', 'object']"
 
 
+def _std_sql(source: str, name: str) -> str:
+    """Sample standard deviation, on values shifted by the column minimum (exact for large integers)."""
+    return f"CAST(stddev_samp(CAST({name} AS HUGEINT) - (SELECT min({name}) FROM {source})) AS DOUBLE)"
+
+
 def _stats_sql(source: str, kinds: list[tuple[str, str]]) -> str:
     branches = []
     for pos, (name, kind) in enumerate(kinds):
@@ -119,7 +124,7 @@ def _stats_sql(source: str, kinds: list[tuple[str, str]]) -> str:
             f"SELECT {pos} AS pos, '{name}' AS column_name, '{kind}' AS kind, count(*) AS n, "
             f"count(*) - count({name}) AS nulls, count(DISTINCT {name}) AS distinct_count, "
             f"{f'CAST(avg({name}) AS DOUBLE)' if num else 'NULL::DOUBLE'} AS mean, "
-            f"{f'CAST(stddev_samp({name}) AS DOUBLE)' if num else 'NULL::DOUBLE'} AS std, "
+            f"{_std_sql(source, name) if num else 'NULL::DOUBLE'} AS std, "
             f"{f'CAST(min({name}) AS DOUBLE)' if num else 'NULL::DOUBLE'} AS lo, "
             f"{f'count_if(regexp_matches({name}, {chr(39)}{_EMAIL}{chr(39)}))' if kind == 'string' else 'NULL'}"
             f" AS emails, "
