@@ -1,7 +1,7 @@
 """Row rules as native Spark column expressions.
 
 :func:`row_flag` turns one row rule into a boolean ``Column``: true when the row
-passes, false when it fails and NULL when the rule cannot judge the value (most
+passes, false when it fails and NULL when the rule cannot decide on the value (most
 rules give NULL for a NULL input, and a NULL flag counts as a failure). Every
 rule is built from built-in functions, so a whole suite evaluates inside one
 whole-stage-codegen projection with no Python in the row path.

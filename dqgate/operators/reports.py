@@ -107,9 +107,9 @@ def batch_summary(annotated: DataFrame) -> DataFrame:
 
 
 def mostly_report(annotated: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per-rule report judged by each rule's ``mostly``: PASSED when the pass share reaches it.
+    """Per-rule report decided by each rule's ``mostly``: PASSED when the pass share reaches it.
 
-    ``mostly`` changes only the verdict; the counts are those of :func:`rule_report`.
+    ``mostly`` changes only the status; the counts are those of :func:`rule_report`.
     """
     row_rules = _row_rules(rules)
     counts = annotated.agg(*count_columns(rules))

@@ -96,7 +96,7 @@ def message_failure_breakdown(spark: SparkSession, base: str) -> DataFrame:
     return flag_pattern_breakdown(flagged, len(suite.row_rules))
 
 
-# Rules of the mostly-judged report: not-null id and email, age range and role set.
+# Rules of the report decided by mostly: not-null id and email, age range and role set.
 MOSTLY_SUITE = make_suite("profile_mostly", [
     {"type": "expect_column_values_to_not_be_null", "column": "id", "kwargs": {"mostly": 0.99}},
     {"type": "expect_column_values_to_not_be_null", "column": "email", "kwargs": {"mostly": 0.995}},
@@ -211,7 +211,7 @@ def lint_suites(spark: SparkSession, base: str) -> DataFrame:
 def validate_named_suites(spark: SparkSession, base: str, suite_names: list[str] | None = None) -> DataFrame:
     """Each named suite run against its target table: one result row per rule.
 
-    Row rules report their pass count and a verdict by ``mostly``; dataset rules
+    Row rules report their pass count and a status decided by ``mostly``; dataset rules
     their observed value; rules that cannot be used are reported as failed with
     the reason, and the rest of the suite still runs. Every row also carries the
     suite's row count and how many rows passed all its row rules (VALID). Suites

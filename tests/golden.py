@@ -1,4 +1,4 @@
-"""Hand-written user-profile messages with known verdicts under the shipped suite.
+"""Hand-written user-profile messages with known outcomes under the shipped suite.
 
 These records are made up for the tests: one clean record and variations of it,
 each with the flags, score and status the shipped row rules must give.

@@ -9,7 +9,7 @@ import pytest
 
 from dqgate.plans import jobs, rule_checks
 from tests.conftest import scale_dir
-from tests.oracle import duckdb_rows
+from tests.sql_compare import duckdb_rows
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(scale_dir(s))]
 

@@ -9,7 +9,7 @@ import pytest
 from dqgate.plans import jobs, rule_checks as rc, suggestions as sg
 from dqgate.streaming import jobs as stream_jobs
 from tests.conftest import scale_dir
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [
     (jobs.decode_messages, jobs.DECODE_MESSAGES_SQL),
