@@ -151,9 +151,11 @@ def profile_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Relative standard error asked of the distinct-count sketches: answers must
-# stay within 10% of the exact counts on every column, so the sketch is sized
-# for a tenth of that (HyperLogLog++ with 2^14 registers, about 16 KB per column).
-APPROX_DISTINCT_RSD = 0.01
+# stay within 10% of the exact counts on every column, so the band is five
+# standard errors wide (HyperLogLog++ with 2^12 registers per column). At 5% a
+# column misses the band now and then; at 1% the sketches get four times larger
+# and the aggregation several times slower.
+APPROX_DISTINCT_RSD = 0.02
 
 
 def profile_records_approx(spark: SparkSession, base: str) -> DataFrame:
