@@ -155,6 +155,19 @@ def reports_from_metrics(
     return report, summary
 
 
+def mostly_report_from_metrics(spark: SparkSession, rules: Sequence[Rule], metrics: Mapping[str, int]) -> DataFrame:
+    """The report decided by each rule's ``mostly``, from already-collected counts (see :func:`mostly_report`)."""
+    row_rules = _row_rules(rules)
+    total = int(metrics["total"])
+    rows = []
+    for i, (rule, name) in enumerate(zip(row_rules, flag_names(row_rules))):
+        passed = int(metrics[f"pass_{name}"])
+        share = passed / total if total else None
+        ok = share is not None and share >= rule.mostly
+        rows.append((i, rule.rule_type, _label(rule), rule.mostly, total, passed, share, "PASSED" if ok else "FAILED"))
+    return spark.createDataFrame(rows, MOSTLY_REPORT_SCHEMA)
+
+
 def flag_pattern_breakdown(annotated: DataFrame, n_rules: int) -> DataFrame:
     """How often each combination of flags catches the INVALID rows.
 

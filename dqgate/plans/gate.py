@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from dqgate.functions.row_rules import all_of, regex_problems, row_flag
 from dqgate.operators.annotate import check_rows, flag_names, split_rows
 from dqgate.operators.dataset import DatasetPlan
-from dqgate.operators.reports import count_columns, reports_from_metrics
+from dqgate.operators.reports import count_columns, mostly_report_from_metrics, reports_from_metrics
 from dqgate.rules import RuleError, Suite, require_usable
 from dqgate.sources.layers import write_layer
 
@@ -38,12 +38,17 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class ValidationResult:
-    """Outputs of one validation; every field is a DataFrame."""
+    """Outputs of one validation; every field is a DataFrame.
+
+    ``mostly_report`` is the rule report decided by each rule's ``mostly``
+    instead of by zero failures; it comes from the same counts.
+    """
 
     rows: DataFrame
     rule_report: DataFrame
     summary: DataFrame
     dataset_report: DataFrame
+    mostly_report: DataFrame | None = None
 
 
 @dataclass
@@ -98,7 +103,7 @@ def validate(
     dataset = plan.results(metrics)
     stamp = process_date if process_date is not None else today(spark)
     rows = check_rows(df, row_rules, stamp)
-    return ValidationResult(rows, report, summary, dataset)
+    return ValidationResult(rows, report, summary, dataset, mostly_report_from_metrics(spark, row_rules, metrics))
 
 
 def run_gate(
@@ -153,7 +158,8 @@ def run_gate(
             rows.unpersist()
     log.info("gate %s: %d rows, %d valid, %d invalid", suite.name, metrics["total"], metrics["valid"],
              metrics["total"] - metrics["valid"])
-    return GateResult(rows, report, summary, dataset, silver_path, quarantine_path)
+    return GateResult(rows, report, summary, dataset, mostly_report_from_metrics(spark, suite.row_rules, metrics),
+                      silver_path, quarantine_path)
 
 
 def flag_columns(suite: Suite) -> list[str]:

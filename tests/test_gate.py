@@ -118,3 +118,15 @@ def test_gate_with_distinct_and_shifted_statistics(spark, scratch):
     mean = sum(ages) / len(ages)
     std = (sum((a - mean) ** 2 for a in ages) / (len(ages) - 1)) ** 0.5
     assert math.isclose(rows[3]["observed_num"], std) and rows[4]["observed_num"] == 3
+
+
+def test_mostly_report_rides_on_the_same_counts(spark):
+    from dqgate.rules import make_suite
+
+    suite = make_suite("m", [{"type": "expect_column_values_to_not_be_null", "column": "id",
+                              "kwargs": {"mostly": 0.8}},
+                             {"type": "expect_column_values_to_be_between", "column": "age",
+                              "kwargs": {"min_value": 0, "max_value": 120, "mostly": 0.9}}])
+    result = validate(golden_records(spark).drop("kafka_offset"), suite, process_date="2024-06-01")
+    rows = result.mostly_report.orderBy("rule_index").collect()
+    assert [(r["pass_count"], r["status"]) for r in rows] == [(11, "PASSED"), (9, "FAILED")]
