@@ -244,7 +244,7 @@ _BOUNDS = {"min_value": _bound, "max_value": _bound}
 _ROW_COMMON = {"mostly": _share, "ignore_nulls": _flag}
 
 SPECS: dict[str, RuleSpec] = {
-    "expect_column_to_exist": RuleSpec(ONE, {"column_index": _count}),
+    "expect_column_to_exist": RuleSpec(ONE, {**_ROW_COMMON, "column_index": _count}),
     "expect_column_values_to_not_be_null": RuleSpec(ONE, {**_ROW_COMMON}),
     "expect_column_values_to_be_null": RuleSpec(ONE, {**_ROW_COMMON}),
     "expect_column_values_to_be_of_type": RuleSpec(
