@@ -6,6 +6,7 @@
                               --silver ... --quarantine ... --checkpoint ... [--reports ...]
     python -m dqgate lint     --suite rules.yaml --input data/
     python -m dqgate suggest  --input data/ --output suggested.yaml
+    python -m dqgate profile  --input data/ [--approx]
 
 The same module runs under ``spark-submit`` on a cluster; the session comes
 from the environment (master, credentials and ``spark.checkpoint.dir``).
@@ -19,6 +20,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dqgate.operators.profile import profile
 from dqgate.operators.suggest import suggest, suite_of
 from dqgate.plans.gate import run_gate, validate
 from dqgate.rules import check_rule
@@ -43,12 +45,14 @@ def _show(title: str, df: DataFrame) -> None:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="dqgate", description="Data-quality gates on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("validate", "gate", "lint", "suggest"):
+    for name in ("validate", "gate", "lint", "suggest", "profile"):
         p = sub.add_parser(name)
         p.add_argument("--input", required=True, help="table path")
         p.add_argument("--format", default="parquet")
-        if name != "suggest":
+        if name not in ("suggest", "profile"):
             p.add_argument("--suite", help="YAML suite (default: the built-in user-profile suite)")
+    sub.choices["profile"].add_argument("--approx", action="store_true",
+                                        help="approximate distinct counts (HyperLogLog++)")
     gate = sub.choices["gate"]
     gate.add_argument("--silver", required=True)
     gate.add_argument("--quarantine", required=True)
@@ -88,6 +92,8 @@ def main(argv: list[str] | None = None) -> int:
             bad += bool(problems)
             print(f"{rule.position:>3} {rule.describe():<70} {'; '.join(problems) or 'ok'}")
         return 1 if bad else 0
+    elif args.command == "profile":
+        _show("profile", profile(_read(spark, args.input, args.format), approx=args.approx))
     elif args.command == "suggest":
         suggestions = suggest(_read(spark, args.input, args.format), numbered=True)
         _show("suggested rules", suggestions)

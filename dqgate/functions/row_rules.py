@@ -344,18 +344,27 @@ def rule_patterns(rule: Rule) -> list[str]:
     return pats
 
 
+# Outcome of compiling each pattern seen so far (None: compiles; else the reason).
+_COMPILED: dict[str, str | None] = {}
+
+
 def regex_problems(spark, rule: Rule) -> list[str]:
     """Patterns of ``rule`` that Spark's regex engine rejects.
 
-    Each pattern is compiled by a constant query that Spark folds on the
-    driver, so no job runs.
+    Each pattern is compiled once by a constant query that Spark folds on the
+    driver (no job runs); the outcome is remembered, so a stream re-checking
+    its suite on every micro-batch costs nothing after the first.
     """
     problems = []
     for p in rule_patterns(rule):
-        try:
-            spark.sql("SELECT regexp_like('', :p) AS ok", args={"p": p}).collect()
-        except Exception as exc:
-            problems.append(f"regex {p!r} does not compile: {str(exc).splitlines()[0][:200]}")
+        if p not in _COMPILED:
+            try:
+                spark.sql("SELECT regexp_like('', :p) AS ok", args={"p": p}).collect()
+                _COMPILED[p] = None
+            except Exception as exc:
+                _COMPILED[p] = str(exc).splitlines()[0][:200]
+        if _COMPILED[p] is not None:
+            problems.append(f"regex {p!r} does not compile: {_COMPILED[p]}")
     return problems
 
 
