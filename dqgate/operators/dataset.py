@@ -34,7 +34,7 @@ from dqgate.functions import types as dt
 from dqgate.functions.row_rules import _SKIP, col, literal_for
 from dqgate.functions.stats import mean_of, stddev_of
 from dqgate.operators.monotonic import count_order_violations
-from dqgate.operators.quantiles import accuracy_for, exact_median, exact_quantiles
+from dqgate.operators.quantiles import accuracy_for, exact_median, exact_quantiles, first_guess
 from dqgate.rules import DATASET, DEFAULT_ORDER_BY, DEFAULT_QUANTILE_ERROR, Rule, RuleError, check_rule
 
 RESULT_SCHEMA = T.StructType([
@@ -305,7 +305,12 @@ def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
         qr = kw["quantile_ranges"]
         qs, ranges = [float(q) for q in qr["quantiles"]], [list(r) for r in qr["value_ranges"]]
         if err == 0:
-            return lambda s: _quantile_result(exact_quantiles(df, f.name, qs), qs, ranges)
+            count_name = plan.add(F.count(col(f.name)))
+            spread_name = plan.add(F.approx_count_distinct(col(f.name)))
+            guess_name = plan.add(first_guess(col(f.name), qs))
+            return lambda s: _quantile_result(
+                exact_quantiles(df, f.name, qs, n=s[count_name], distinct=s[spread_name], probed=s[guess_name]),
+                qs, ranges)
         name = plan.add(F.percentile_approx(col(f.name), qs, accuracy_for(err)))
         return lambda s: _quantile_result(s[name], qs, ranges)
     if kind == "expect_column_median_to_be_between":
@@ -315,9 +320,11 @@ def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
             name = plan.add(F.percentile_approx(col(f.name), 0.5, accuracy_for(float(err))).cast("double"))
             return lambda s: Result(_within(s[name], lo, hi), _num(s[name]))
         count_name = plan.add(F.count(col(f.name)))
+        spread_name = plan.add(F.approx_count_distinct(col(f.name)))
+        guess_name = plan.add(first_guess(col(f.name), [0.5]))
 
         def median(s):
-            m = exact_median(df, f.name, n=s[count_name])
+            m = exact_median(df, f.name, n=s[count_name], distinct=s[spread_name], probed=s[guess_name])
             return Result(_within(m, lo, hi), m)
 
         return median

@@ -205,3 +205,36 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     assert math.isclose(got[0][0], (xs[249] + xs[250]) / 2)
     assert got[1][0] == brute_violations([(k, x) for k, _, x in rows])
     assert got[3][0] == 2
+
+
+@settings(max_examples=10, deadline=None)
+@given(values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=300),
+       guess=st.tuples(st.integers(-60, 60), st.integers(0, 40)))
+def test_exact_ranks_with_right_or_wrong_starting_ranges(spark, values, guess):
+    df = spark.createDataFrame([(v,) for v in values], "x int").repartition(3)
+    ordered = sorted(values)
+    ranks = sorted({1, len(values), (len(values) + 1) // 2})
+    lo, width = guess
+    guesses = {r: (lo, lo + width) for r in ranks}
+    found = values_at_ranks(df, "x", ranks, n=len(values), distinct=len(set(values)), guesses=guesses,
+                            max_candidates=8, accuracy=8)
+    assert found == {r: ordered[r - 1] for r in ranks}
+
+
+def test_gate_with_an_exact_median_on_observed_metrics(spark, scratch):
+    from dqgate.plans.gate import run_gate
+    from dqgate.rules import make_suite
+
+    rows = [(i, float(i % 97)) for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "k int, x double").repartition(4)
+    suite = make_suite("m", [{"type": "expect_column_values_to_not_be_null", "column": "x"},
+                             {"type": "expect_column_median_to_be_between", "column": "x"},
+                             {"type": "expect_column_quantile_values_to_be_between", "column": "x",
+                              "kwargs": {"quantile_ranges": {"quantiles": [0.1, 0.9], "value_ranges": [[0, 100],
+                                                                                                     [0, 100]]},
+                                         "relative_error": 0}}])
+    result = run_gate(df, suite, f"{scratch}/s", f"{scratch}/q", process_date="2024-06-01")
+    got = result.dataset_report.orderBy("rule_index").collect()
+    xs = sorted(x for _, x in rows)
+    assert got[0]["observed_num"] == (xs[999] + xs[1000]) / 2
+    assert got[1]["observed_values"] == [repr(xs[199]), repr(xs[1799])]
