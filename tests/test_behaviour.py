@@ -160,5 +160,6 @@ def test_command_line(spark, scratch, capsys):
                  "--process-date", "2024-06-01"]) == 0
     assert os.path.isdir(f"{scratch}/s/process_date=2024-06-01")
     assert main(["suggest", "--input", records, "--output", f"{scratch}/suggested.yaml"]) == 0
+    assert main(["profile", "--input", records, "--approx"]) == 0
     assert os.path.exists(f"{scratch}/suggested.yaml")
     assert "row rules" in capsys.readouterr().out
