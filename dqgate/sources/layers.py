@@ -26,7 +26,10 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     except Exception:
         value = None
     if not value:
-        value = spark.sparkContext.getConf().get(key, None)
+        try:
+            value = spark.sparkContext.getConf().get(key, None)
+        except Exception:
+            value = None
     return value or None
 
 

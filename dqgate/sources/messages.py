@@ -103,6 +103,17 @@ def decode_errors(
     return flagged.where(F.col("reason").isNotNull())
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """Cores of the cluster, or the shuffle partition count where the session has no SparkContext."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        try:
+            return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        except Exception:
+            return 200
+
+
 def read_messages(
     spark: SparkSession,
     fmt: str = "kafka",
@@ -126,7 +137,7 @@ def read_messages(
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "latest")
         opts.setdefault("failOnDataLoss", "false")
-        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
+        opts.setdefault("minPartitions", str(_parallelism(spark)))
     elif schema is not None:
         reader = reader.schema(schema)
     reader = reader.options(**opts)
