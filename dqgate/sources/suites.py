@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dqgate.functions.row_rules import regex_problems
+from dqgate.functions.row_rules import regex_problems, rule_patterns
 from dqgate.functions.tasks import ship_by_value
 from dqgate.rules import RULE_TYPES, Rule, RuleError, Suite, check_rule, rule_from_json, suite_from_dict
 
@@ -158,16 +158,43 @@ def suite_from_table(rules: DataFrame, suite_name: str, strict: bool = False,
     return Suite(suite_name, tuple(kept)), skipped
 
 
+# Distinct regular expressions a rule table may hold for linting on the driver.
+MAX_LINT_PATTERNS = 100_000
+
+_PATTERN_ARGS = T.StructType([T.StructField("regex", T.StringType()),
+                              T.StructField("regex_list", T.ArrayType(T.StringType()))])
+
+
+def _pattern_verdicts(rules: DataFrame) -> dict[str, str | None]:
+    """Every distinct pattern of the rule table, compiled once by Spark's own regex engine."""
+    args = F.from_json(F.col("kwargs_json"), _PATTERN_ARGS)
+    patterns = rules.select(F.explode(F.array_union(
+        F.coalesce(F.array(args.getField("regex")), F.array().cast("array<string>")),
+        F.coalesce(args.getField("regex_list"), F.array().cast("array<string>")))).alias("p"))
+    found = patterns.where(F.col("p").isNotNull()).distinct().limit(MAX_LINT_PATTERNS + 1).collect()
+    if len(found) > MAX_LINT_PATTERNS:
+        raise ValueError(f"more than {MAX_LINT_PATTERNS} distinct patterns; lint the rule table in parts")
+    spark = rules.sparkSession
+    verdicts: dict[str, str | None] = {}
+    for row in found:
+        probe = Rule("expect_column_values_to_match_regex", "c", {"regex": row["p"]})
+        problems = regex_problems(spark, probe)
+        verdicts[row["p"]] = problems[0] if problems else None
+    return verdicts
+
+
 def lint_rule_table(rules: DataFrame, table_columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """Every rule of a rule table checked before a run.
 
     ``table_columns`` maps each target table name to its columns. One row per
     rule: rule_id, suite_name, target_table, rule_pos, rule_type, column_name,
     usable and the list of problems (unknown type, unusable arguments, absent
-    columns by exact name, unknown target table). The check runs inside Spark
-    tasks, one batch of rules at a time.
+    columns by exact name, unknown target table, regular expressions that do
+    not compile). The rules are checked inside Spark tasks; the distinct
+    patterns are compiled beforehand by Spark's own regex engine.
     """
     targets = {k: list(v) for k, v in table_columns.items()}
+    verdicts = _pattern_verdicts(rules)
     schema = T.StructType([
         T.StructField("rule_id", T.LongType()), T.StructField("suite_name", T.StringType()),
         T.StructField("target_table", T.StringType()), T.StructField("rule_pos", T.IntegerType()),
@@ -190,7 +217,7 @@ def lint_rule_table(rules: DataFrame, table_columns: Mapping[str, Sequence[str]]
                     if cols is None:
                         problems.append(f"unknown target table {r.target_table!r}")
                     problems += check_rule(rule, cols)
-                    problems += _regex_problems(rule)
+                    problems += [verdicts[p] for p in rule_patterns(rule) if verdicts.get(p)]
                 except RuleError as exc:
                     problems.append(str(exc))
                 out.append((r.rule_id, r.suite_name, r.target_table, int(r.rule_pos), r.rule_type, column,
@@ -200,21 +227,3 @@ def lint_rule_table(rules: DataFrame, table_columns: Mapping[str, Sequence[str]]
     cols = ["rule_id", "suite_name", "target_table", "rule_pos", "rule_type", "column_name", "kwargs_json"]
     ship_by_value()
     return rules.select(*cols).mapInPandas(lint, schema)
-
-
-def _regex_problems(rule: Rule) -> list[str]:
-    """Patterns of a rule that do not compile (checked with the ``regex`` module, close to Java syntax)."""
-    import regex
-
-    pats = []
-    if isinstance(rule.kwargs.get("regex"), str):
-        pats.append(rule.kwargs["regex"])
-    if isinstance(rule.kwargs.get("regex_list"), list):
-        pats += [p for p in rule.kwargs["regex_list"] if isinstance(p, str)]
-    problems = []
-    for p in pats:
-        try:
-            regex.compile(p)
-        except regex.error as exc:
-            problems.append(f"regex {p!r} does not compile: {exc}")
-    return problems
