@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from dqgate.llm.tables import read_table, stored
 from dqgate.sources.layers import shared_folder
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Session settings while the stream starts: state on disk, without room reserved for each of many small stores.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: Hash slices by which rows that may have copies are told from the rest; a broadcast holds at most these.
 SLICES = 1 << 18
@@ -62,18 +66,20 @@ def registered(fingerprints: DataFrame, files_per_batch: int | None = None) -> D
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
     stream = first_of_each(source.parquet(fingerprints.inputFiles()[0].rsplit("/", 1)[0]))
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         query = stream.writeStream.outputMode("update").option("checkpointLocation", folder).trigger(
             availableNow=True).foreachBatch(  # a batch that runs again replaces its own folder
             lambda df, n: df.write.mode("overwrite").parquet(f"{updates}/batch={n}")).start()
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(_STORE)
-        else:
-            spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if not query.lastProgress and not fingerprints.take(1):
         return first_of_each(fingerprints)
     rows = spark.read.schema(stream.schema).parquet(f"{updates}/batch=*")
