@@ -109,7 +109,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 96) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 192) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; a query's own id is no candidate. Nearness is the inner product in double

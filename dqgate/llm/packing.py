@@ -29,11 +29,16 @@ PACKED = "doc_id bigint, piece int, start bigint, length bigint, sequence_id big
 #: A token never runs over a space that a character other than white space follows.
 _CUT = re.compile(r" (?=\S)")
 
+#: In texts of Latin letters, a run of letters with one space before it is encoded on its own, except where the text
+#: holds a contraction, a special token, other letters or numerals, or several blanks that end in another than a space.
+_LETTERS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)")
+_OTHER = re.compile("['\u00aa\u00b2\u00b3\u00b5\u00b9\u00ba\u00bc-\u00be]|[^\x00-\u024f\u2010-\u2027]|<\\||\\s[^\\S ]")
+
 
 class _Tokens(dict):
     """Token ids of text chunks as little-endian 32-bit integers, encoded on first use."""
 
-    def __init__(self, tokenizer, before: str, most: int = 400_000):
+    def __init__(self, tokenizer, before: str, most: int = 800_000):
         super().__init__()
         self.tokenizer, self.before, self.most = tokenizer, before, most
 
@@ -45,6 +50,19 @@ class _Tokens(dict):
         return value
 
 
+def encoder(tokenizer):
+    """Function from a text to its token ids as bytes, the same as encoding the text at once."""
+    bare, spaced = _Tokens(tokenizer, ""), _Tokens(tokenizer, " ")
+
+    def encode(text: str) -> bytes:
+        if not _OTHER.search(text):
+            return b"".join(map(bare.__getitem__, _LETTERS.split(text)))
+        chunks = _CUT.split(text)
+        return b"".join((bare[chunks[0]], *map(spaced.__getitem__, chunks[1:])))
+
+    return encode
+
+
 class OpenSequences:
     """Bounded-space best fit over sequences of one length."""
 
@@ -94,8 +112,7 @@ def pack(
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        bare, spaced = _Tokens(tokenizer, ""), _Tokens(tokenizer, " ")
+        encode = encoder(Tokenizer.from_file(tokenizer_file))
         end = array("I", [end_id]).tobytes()
         context = TaskContext.get()
         bins = OpenSequences(length, open_sequences, (context.partitionId() if context else 0) << 36)
@@ -105,8 +122,7 @@ def pack(
                 rows: list[tuple] = []
                 part = batch.slice(at, 512)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    chunks = _CUT.split(text or "")
-                    ids = b"".join((bare[chunks[0]], *map(spaced.__getitem__, chunks[1:]), end))
+                    ids = encode(text or "") + end
                     first = len(ids) % full or full
                     for piece, stop in enumerate(range(first, len(ids) + 1, full)):
                         start = max(0, stop - full)
