@@ -189,7 +189,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     alone = sets.select("key", F.col("doc_id").alias("own")).join(named, "key", "left").select(
         "key", F.coalesce("component_id", "own").alias("component_id"))
     return reduced.select("doc_id", F.col("n").alias("n_shingles"), F.when(
-        F.col("shingles").isNotNull(), F.col("key")).alias("key")).join(alone, "key", "left").select(
+        F.col("n") > 0, F.col("key")).otherwise(F.xxhash64("doc_id")).alias("key")).join(alone, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
