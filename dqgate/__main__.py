@@ -39,7 +39,7 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 def _show(title: str, df: DataFrame) -> None:
     print(f"\n== {title}")
-    df.show(1000, truncate=False)
+    df.show(max(1, df.count()), truncate=False)
 
 
 def main(argv: list[str] | None = None) -> int:

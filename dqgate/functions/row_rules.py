@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqgate.functions import types as dt
-from dqgate.functions.strftime import to_spark_pattern
+from dqgate.functions.strftime import to_shape, to_spark_pattern
 from dqgate.rules import Rule, RuleError
 
 # Past this many literals a pair list is matched as a set of structs, which
 # Spark turns into a hash lookup, instead of a tree of comparisons.
+#: Year, month and day with at most a time of hours and minutes and a zone behind them.
+_DATE_SHAPE = (r"^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]+)?)?"
+               r"\s*([A-Za-z+-][A-Za-z0-9:/_+-]*)?)?)?)?\s*$")
 _PAIR_TREE_LIMIT = 16
 
 
@@ -327,11 +330,12 @@ def _single_column_flag(kind: str, kw, c: Column, dtype: T.DataType) -> Column:
         pattern = to_spark_pattern(kw["strftime_format"])
         if isinstance(dtype, dt.DATETIME_TYPES):
             text = F.date_format(c, pattern)
-        return F.coalesce(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), F.lit(False))
+        read = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+        return F.coalesce(text.rlike(to_shape(kw["strftime_format"])) & read, F.lit(False))
     if kind == "expect_column_values_to_be_dateutil_parseable":
         if isinstance(dtype, dt.DATETIME_TYPES):
             return c.isNotNull()
-        return F.coalesce(text.try_cast("timestamp").isNotNull(), F.lit(False))
+        return F.coalesce(text.rlike(_DATE_SHAPE) & text.try_cast("timestamp").isNotNull(), F.lit(False))
     raise RuleError(f"no row evaluation for {kind}")
 
 
@@ -362,7 +366,7 @@ def regex_problems(spark, rule: Rule) -> list[str]:
                 spark.sql("SELECT regexp_like('', :p) AS ok", args={"p": p}).collect()
                 _COMPILED[p] = None
             except Exception as exc:
-                _COMPILED[p] = str(exc).splitlines()[0][:200]
+                _COMPILED[p] = str(exc).splitlines()[0]
         if _COMPILED[p] is not None:
             problems.append(f"regex {p!r} does not compile: {_COMPILED[p]}")
     return problems

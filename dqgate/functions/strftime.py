@@ -8,6 +8,8 @@ directive with no Spark parsing equivalent (such as the weekday names ``%a`` and
 
 from __future__ import annotations
 
+import re
+
 # strftime directive -> Spark datetime pattern letters.
 DIRECTIVES = {
     "Y": "yyyy",
@@ -27,6 +29,18 @@ DIRECTIVES = {
 }
 
 
+#: Digits that a directive stands for; the others stand for any text.
+_DIGITS = {"Y": 4, "y": 2, "m": 2, "d": 2, "H": 2, "I": 2, "M": 2, "S": 2, "f": 6, "j": 3}
+
+
+def to_shape(fmt: str) -> str:
+    """Regular expression of texts with as many ASCII digits as each directive of ``fmt`` stands for."""
+    parts = re.split(r"%(.)", fmt, flags=re.DOTALL)
+    shape = [re.escape(p) if i % 2 == 0 else "%" if p == "%" else f"[0-9]{{{_DIGITS[p]}}}" if p in _DIGITS else ".+"
+             for i, p in enumerate(parts)]
+    return rf"\A{''.join(shape)}\z"
+
+
 class StrftimeError(ValueError):
     """The format holds a directive that has no Spark equivalent."""
 

@@ -77,8 +77,10 @@ def count_order_violations(
     Rows are ordered by ``order_by`` (NULL keys first), ties by the value in the
     tested direction. Equal neighbours are allowed unless ``strictly``.
     """
-    vtype = df.schema[column].dataType
-    data = df.select(_quoted(order_by).alias("k"), _quoted(column).alias("v"),
+    vtype, value = df.schema[column].dataType, _quoted(column)
+    if isinstance(vtype, T.TimestampType):  # instants, not local times, reach the tasks
+        vtype, value = T.LongType(), F.unix_micros(value)
+    data = df.select(_quoted(order_by).alias("k"), value.alias("v"),
                      F.monotonically_increasing_id().alias("s")).where(F.col("v").isNotNull())
     v_order = F.col("v").desc() if decreasing else F.col("v").asc()
     keys = [F.col("k").asc_nulls_first(), v_order, F.col("s").asc()]

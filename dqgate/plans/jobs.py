@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dqgate.operators.annotate import check_rows
 from dqgate.operators.contract import check_contract, properties_of
@@ -29,7 +30,7 @@ from dqgate.rules import RULE_TYPES, Suite, make_suite
 from dqgate.sources.layers import audit_layer, shared_folder, write_reports
 from dqgate.sources.messages import USER_PROFILE_SCHEMA, decode, decode_errors
 from dqgate.sources.schemas import classify_fields, json_schema_properties
-from dqgate.sources.suites import lint_rule_table, shipped_suite, suite_from_table, suite_listing
+from dqgate.sources.suites import shipped_suite, suite_from_table, suite_listing
 from dqgate.streaming.gate import decode_stream
 
 log = logging.getLogger(__name__)
@@ -206,8 +207,38 @@ def target_table(spark: SparkSession, base: str, target: str) -> DataFrame:
 
 
 def lint_suites(spark: SparkSession, base: str) -> DataFrame:
-    """Every rule of the rule table checked before a run: unknown types, bad arguments, absent columns."""
-    return lint_rule_table(table(spark, base, "suite_rules"), target_columns(spark, base))
+    """The first problem of every rule of the rule table, NULL for none, found before a run and without Python tasks.
+
+    In this order: ``unknown_type``, ``bad_kwargs`` (not a JSON object), ``missing_column`` and ``bad_argument`` (a
+    bound or share that is no number, a set or list that is no array, a regex that does not compile).
+    """
+    targets = target_columns(spark, base)
+    args = F.try_parse_json("kwargs_json")
+    kinds = F.from_json(F.to_json(F.try_variant_get(args, "$", "map<string,variant>")), "map<string,string>")
+
+    def kind(name: str):
+        return F.schema_of_variant(F.try_variant_get(args, f"$.{name}", "variant"))
+
+    listed = F.try_variant_get(args, "$.column_list", "array<string>")
+    named = F.array_compact(F.concat(
+        F.array(F.coalesce("column_name", F.try_variant_get(args, "$.column", "string")),
+                F.try_variant_get(args, "$.column_B", "string")), F.coalesce(listed, F.array().cast("array<string>"))))
+    present = F.coalesce(*(F.when(F.col("target_table") == t, F.array(*map(F.lit, c))) for t, c in targets.items()))
+    missing = F.size(F.array_except(named, present)) > 0
+    numbers = [~kind(n).rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$") for n in
+               ("min_value", "max_value", "value", "mostly", "threshold")]
+    members = F.filter(F.map_keys(kinds), lambda k: k.rlike("_(set|list)$"))
+    lists = F.exists(members, lambda k: ~F.coalesce(kinds[k].startswith("["), F.lit(False)))
+    regex = F.try_variant_get(args, "$.regex", "string")
+    pattern = kind("regex").isNotNull() & ((kind("regex") != "STRING") | F.try_reflect(
+        F.lit("java.util.regex.Pattern"), F.lit("compile"), regex).isNull())
+    wrong = F.greatest(*(F.coalesce(c, F.lit(False)) for c in (*numbers, lists, pattern)))
+    problem = (F.when(~F.coalesce(F.col("rule_type").isin(*sorted(RULE_TYPES)), F.lit(False)), "unknown_type")
+               .when(F.col("kwargs_json").isNotNull() & ~F.coalesce(F.schema_of_variant(args).startswith("OBJECT"), F.lit(False)),
+                     "bad_kwargs")
+               .when((F.col("rule_type") != "expect_column_to_exist") & missing, "missing_column")
+               .when(wrong, "bad_argument"))
+    return table(spark, base, "suite_rules").select("rule_id", problem.alias("problem"))
 
 
 def validate_named_suites(spark: SparkSession, base: str, suite_names: list[str] | None = None) -> DataFrame:
@@ -293,11 +324,18 @@ def message_gate(spark: SparkSession, base: str, out_dir: str) -> tuple:
                     silver_drop=["raw_value", *MESSAGE_KEYS], dataset_columns=RECORD_FIELDS)
 
 
+def layer_schema(flags: tuple[str, ...] | list[str] = ()) -> T.StructType:
+    """Columns of a written layer of user-profile records, for layers that got no rows."""
+    return T.StructType([*USER_PROFILE_SCHEMA.fields, *(T.StructField(f, T.BooleanType()) for f in flags),
+                         T.StructField("score", T.DoubleType()), T.StructField("status", T.StringType()),
+                         T.StructField("process_date", T.DateType())])
+
+
 def silver_audit(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Columns, types and row count of the silver layer read back after a gate run over all messages."""
     out = out_dir or shared_folder(spark, "layer-audit")
     result = message_gate(spark, base, out)
-    columns, first = audit_layer(spark, result.silver_path, order_by="id", n=10)
+    columns, first = audit_layer(spark, result.silver_path, order_by="id", n=10, schema=layer_schema())
     first.show(10, truncate=False)
     return columns
 

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,8 +71,14 @@ def write_layer(
     writer.parquet(path)
 
 
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A written layer. With ``schema``, a layer that got no rows, and so has no files, reads as an empty table."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_reports(
@@ -107,14 +114,15 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def audit_layer(spark: SparkSession, path: str, order_by: str = "id", n: int = 10) -> tuple[DataFrame, DataFrame]:
+def audit_layer(spark: SparkSession, path: str, order_by: str = "id", n: int = 10,
+                schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """(columns, first rows) of a written layer.
 
     ``columns`` has one row per column as read back (column_pos, column_name,
     spark_type, row_count); ``first rows`` are the first ``n`` rows by
-    ``order_by``, a top-n that Spark computes per task and merges.
+    ``order_by``, a top-n that Spark computes per task and merges. ``schema`` describes a layer without rows.
     """
-    layer = read_layer(spark, path)
+    layer = read_layer(spark, path, schema)
     count = layer.agg(F.count(F.lit(1)).alias("n"))
     cols = [F.struct(F.lit(i).alias("column_pos"), F.lit(f.name).alias("column_name"),
                      F.lit(f.dataType.simpleString()).alias("spark_type"))

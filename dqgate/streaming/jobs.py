@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqgate.plans.jobs import DECODED_MESSAGES_CTE, MESSAGE_KEYS, RECORD_FIELDS, SHIPPED_FLAGS, SHIPPED_SCORE, table
+from dqgate.plans.jobs import (
+    DECODED_MESSAGES_CTE, MESSAGE_KEYS, RECORD_FIELDS, SHIPPED_FLAGS, SHIPPED_SCORE, layer_schema, table,
+)
 from dqgate.sources.layers import read_layer, shared_folder
 from dqgate.sources.messages import read_messages
 from dqgate.sources.suites import shipped_suite
@@ -21,11 +23,15 @@ N_RULES = 5
 
 
 def run_message_stream(spark: SparkSession, base: str, out_dir: str, source_glob: str | None = None,
-                       files_per_batch: int = 1) -> dict[str, str]:
-    """Run the gate over the message dump until every file is processed; returns the output paths."""
+                       files_per_batch: int | None = None) -> dict[str, str]:
+    """Run the gate over the message dump until every file is processed; returns the output paths.
+
+    ``files_per_batch`` bounds a micro-batch; without it Spark's own bound for file streams holds.
+    """
     schema = table(spark, base, "profile_messages").schema
     path = source_glob or f"{base.rstrip('/')}/profile_messages*.parquet"
-    stream = read_messages(spark, "parquet", {"maxFilesPerTrigger": str(files_per_batch)}, path=path, schema=schema)
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    stream = read_messages(spark, "parquet", options, path=path, schema=schema)
     paths = {"silver": f"{out_dir}/silver", "quarantine": f"{out_dir}/quarantine",
              "reports": f"{out_dir}/reports", "checkpoint": f"{out_dir}/checkpoint"}
     query = start_gate(stream, shipped_suite(), paths["silver"], paths["quarantine"], paths["checkpoint"],
@@ -40,8 +46,8 @@ def gate_rows(spark: SparkSession, silver_path: str, quarantine_path: str) -> Da
     """Silver and quarantine read back as one frame of flagged rows (silver rows passed every rule)."""
     flags = [f"rule_{i}" for i in range(N_RULES)]
     tail = [F.col("score"), F.col("status"), F.date_format("process_date", "yyyy-MM-dd").alias("process_date")]
-    silver = read_layer(spark, silver_path).select(*RECORD_FIELDS, *[F.lit(True).alias(f) for f in flags], *tail)
-    quarantine = read_layer(spark, quarantine_path).select(*RECORD_FIELDS, *flags, *tail)
+    silver = read_layer(spark, silver_path, layer_schema()).select(*RECORD_FIELDS, *[F.lit(True).alias(f) for f in flags], *tail)
+    quarantine = read_layer(spark, quarantine_path, layer_schema(flags)).select(*RECORD_FIELDS, *flags, *tail)
     return silver.unionByName(quarantine)
 
 
