@@ -12,7 +12,6 @@ kept apart from those the dictionaries saw, turns them into a probability.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,25 +37,26 @@ def windows_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def marked_words(toxic: list[list[str]], ordinary: list[list[str]], evidence: float = 12.0) -> tuple[list[str], list[str]]:
+def marked_words(toxic: list[np.ndarray], ordinary: list[np.ndarray], names: list[str],
+                 evidence: float = 12.0) -> tuple[list[str], list[str]]:
     """Words that mark toxic text, least evidence first, and common ordinary words, rarest first.
 
-    A word counts once for each word it follows. ``evidence`` is the least log-likelihood ratio (G).
+    Texts are arrays of places in ``names``. A word counts once for each word it follows. ``evidence`` is the least
+    log-likelihood ratio (G).
     """
-    seen = [Counter(w for _, w in {p for t in texts for p in zip(["", *t], t)}) for texts in (toxic, ordinary)]
-    a, b = seen
-    n_a, n_b = sum(a.values()) or 1, sum(b.values()) or 1
-    found = []
-    for word, x in a.items():
-        y = b[word]
-        if x / n_a > 4 * y / n_b:
-            mean = (x + y) / (n_a + n_b)
-            g = 2 * (x * np.log(x / (mean * n_a)) + (y * np.log(y / (mean * n_b)) if y else 0.0))
-            if g > evidence:
-                found.append((g, word))
-    marked = {w for _, w in found}
-    common = [w for w, _ in sorted(b.items(), key=lambda kv: (-kv[1], kv[0]))[:4000] if w not in marked]
-    return [w for _, w in sorted(found)[-2000:]], common[::-1]
+    def seen(texts: list[np.ndarray]) -> np.ndarray:
+        pairs = [np.concatenate([[len(names)], t[:-1]]) * len(names) + t for t in texts if len(t)]
+        return np.bincount(np.unique(np.concatenate(pairs)) % len(names), minlength=len(names)) if pairs else np.zeros(
+            len(names), dtype=np.int64)
+
+    a, b = seen(toxic), seen(ordinary)
+    n_a, n_b = max(1, a.sum()), max(1, b.sum())
+    mean = np.maximum(a + b, 1) / (n_a + n_b)
+    g = 2 * (a * np.log(np.maximum(a, 1) / (mean * n_a)) + b * np.log(np.maximum(b, 1) / (mean * n_b)))
+    marks = (a / n_a > 4 * b / n_b) & (g > evidence)
+    marked = sorted((g[i], names[i]) for i in np.flatnonzero(marks))
+    common = sorted((-b[i], names[i]) for i in np.flatnonzero((b > 0) & ~marks))[:4000]
+    return [w for _, w in marked[-2000:]], [w for _, w in common[::-1]]
 
 
 @dataclass
@@ -120,15 +120,19 @@ def train(labelled: DataFrame, most: int = 3000, text_column: str = "text", labe
     known = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("toxic")).dropna()
     rows = bounded_sample(known, "toxic", "text", most).withColumn(
         "fits", F.pmod(F.xxhash64(F.lit(3), "text"), F.lit(4)) == 0).toLocalIterator()
-    words = [(windows_of(r["text"]), int(r["toxic"]), r["fits"]) for r in rows]
-    groups = [[w for w, toxic, fits in words if toxic == label and not fits] for label in (1, 0)]
+    places: dict[str, int] = {}
+    texts = [(np.array([places.setdefault(w, len(places)) for w in windows_of(r["text"])], dtype=np.int64),
+              int(r["toxic"]), r["fits"]) for r in rows]
+    groups = [[t for t, toxic, fits in texts if toxic == label and not fits] for label in (1, 0)]
     if not all(groups):
         return None
-    marked, common = marked_words(*groups)
+    names = list(places)
+    marked, common = marked_words(*groups, names)
     ordinary, toxic = " ".join(["", *common, ""]).encode(), " ".join(["", *marked, ""]).encode()
     model = Model(ordinary + _LEAD, ordinary + toxic + _LEAD, np.zeros(0))
     count = model.savings()
-    kept = [(count(" ".join(w)), y) for w, y, fits in words if fits] or [(count(" ".join(w)), y) for w, y, _ in words]
+    kept = [t for t in texts if t[2]] or texts
+    kept = [(count(" ".join(names[i] for i in t)), y) for t, y, _ in kept]
     model.weights = _logistic(np.array([x for x, _ in kept]), np.array([y for _, y in kept], dtype=float))
     return model
 
