@@ -164,6 +164,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     pointed = shared.withColumn("to", F.when(F.col("pivot") != F.col("key"), F.col("pivot")).otherwise(least))
     edges = pointed.select(F.col("key").bitwiseXOR(seed).alias("a"), F.col("to").bitwiseXOR(seed).alias("b"))
     groups = components(edges)
+    bits.destroy()  # what follows reads written tables only
     names = F.explode(F.array(*(F.struct(F.lit(i).alias("turn"), F.col("key").bitwiseXOR(F.lit(s >> 1)).alias("node"))
                                 for i, s in enumerate(ORDERS))))
     meeting = sets.select("key", "n", names.alias("at")).select("key", "n", "at.turn", "at.node").join(groups, "node")
