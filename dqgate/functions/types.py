@@ -117,7 +117,8 @@ _SIMPLE_CLASSES = {
     for cls in (
         T.StringType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
         T.DoubleType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType,
-        T.BinaryType, T.NullType, T.DecimalType,
+        T.BinaryType, T.NullType, T.DecimalType, T.DayTimeIntervalType, T.YearMonthIntervalType,
+        T.CalendarIntervalType,
     )
 }
 

@@ -20,13 +20,12 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +55,7 @@ QUANTILE_SCHEMA = T.StructType([
     T.StructField("in_range", T.BooleanType()),
 ])
 
-# Value lists longer than this are matched with a join instead of literals.
+# Longer value lists are looked up among the distinct values instead of by one aggregate for each.
 LONG_LIST = 1000
 # Offending values reported per rule.
 REPORTED_VALUES = 5
@@ -386,34 +385,21 @@ def quantile_table(
 def _distinct_set_result(df: DataFrame, rule: Rule, mode: str) -> Result:
     """Subset, equality or containment of the column's distinct values and the listed set.
 
-    One job: the distinct values are computed once; their member / offender
-    counts are observed metrics of the query that takes the first offenders
-    (a distributed top-n).
+    Members and offenders are counted among the distinct values; only a column
+    with offenders needs a second query, which takes the first of them.
     """
     dtype = df.schema[rule.column].dataType
     values = rule.kwargs["value_set"]
     lits, has_null, unmatchable = _value_set(values, dtype)
     distinct = df.select(col(rule.column).alias("v")).distinct()
-    if len(lits) > LONG_LIST:
-        listed = df.sparkSession.createDataFrame([(v,) for v in values if v is not None], T.StructType(
-            [T.StructField("w", T.StringType())])).select(F.col("w").try_cast(dtype).alias("w")).distinct()
-        joined = distinct.join(F.broadcast(listed), F.col("v") == F.col("w"), "left")
-        member = F.when(F.col("v").isNull(), F.lit(has_null)).otherwise(F.col("w").isNotNull())
-        distinct = joined.select("v", member.alias("member"))
-        n_listed = listed.count() + int(has_null)
-        unmatchable = 0
-    else:
-        distinct = distinct.select("v", _member(F.col("v"), lits, has_null).alias("member"))
-        n_listed = len(lits) + int(has_null)
-    counts = Observation(f"dqgate_distinct_set_{uuid.uuid4().hex}")
-    observed = distinct.observe(counts, F.count_if(~F.col("member")).alias("off"),
-                                F.count_if(F.col("member")).alias("hit"))
-    first = observed.where(~F.col("member")).orderBy(F.col("v").asc_nulls_last()).limit(REPORTED_VALUES).collect()
-    metrics = counts.get
-    offenders, present = int(metrics["off"]), int(metrics["hit"])
+    distinct = distinct.select("v", _member(F.col("v"), lits, has_null).alias("member"))
+    n_listed = len(lits) + int(has_null)
+    offenders, present = distinct.agg(F.count_if(~F.col("member")), F.count_if("member")).first()
     missing = n_listed - present + unmatchable
     if mode == "contain":
         return Result(missing == 0, float(missing))
+    first = distinct.where(~F.col("member")).orderBy(
+        F.col("v").asc_nulls_last()).limit(REPORTED_VALUES).collect() if offenders else []
     shown = [None if r["v"] is None else _text(r["v"]) for r in first]
     if mode == "in":
         return Result(offenders == 0, float(offenders), observed_values=shown)

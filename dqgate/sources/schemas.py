@@ -3,8 +3,8 @@
 :func:`classify_fields` reads a table of declared fields (one row per field with
 its type written as DDL or as a Spark class name) and gives each field its
 canonical Spark type and category. :func:`json_schema_properties` lists the
-top-level properties of JSON Schema documents; it parses the documents with
-``from_json`` inside Spark, so any number of documents is handled in parallel.
+top-level properties of JSON Schema documents; it reads the documents as
+VARIANT inside Spark, so any number of documents is handled in parallel.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqgate.functions import types as dt
-from dqgate.sources.messages import JSON_OPTIONS
 
 # Distinct type texts that may be resolved on the driver in one go. Type texts
 # of a schema registry are few; a larger set is refused rather than collected.
@@ -27,9 +26,12 @@ def parse_type_text(text: str | None) -> T.DataType | None:
         return None
     ddl = dt.class_style_ddl(text)
     try:
-        return T.DataType.fromDDL(ddl if ddl is not None else text.strip())
+        parsed = T.DataType.fromDDL(ddl if ddl is not None else text.strip())
     except Exception:
         return None
+    # The parser also reads a list of columns ("big int" as a column named big), which is not one type.
+    listed = isinstance(parsed, T.StructType) and ddl is None and not text.strip().lower().startswith("struct<")
+    return None if listed else parsed
 
 
 def type_table(spark, texts: list[str]) -> DataFrame:
@@ -37,7 +39,7 @@ def type_table(spark, texts: list[str]) -> DataFrame:
     rows = []
     for text in texts:
         parsed = parse_type_text(text)
-        rows.append((text, parsed.simpleString() if parsed else None, dt.category(parsed) if parsed else None))
+        rows.append((text, parsed.simpleString().lower() if parsed is not None else None, dt.category(parsed) if parsed is not None else None))
     schema = T.StructType([T.StructField("type_text", T.StringType()), T.StructField("spark_type", T.StringType()),
                            T.StructField("category", T.StringType())])
     return spark.createDataFrame(rows, schema)
@@ -57,36 +59,32 @@ def classify_fields(fields: DataFrame, type_col: str = "type_text") -> DataFrame
     return fields.join(F.broadcast(table), fields[type_col] == table["type_text"], "left").drop(table["type_text"])
 
 
-_DOC_SCHEMA = T.StructType([
-    T.StructField("properties", T.MapType(T.StringType(), T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("description", T.StringType()),
-    ]))),
-    T.StructField("required", T.ArrayType(T.StringType())),
-])
-
-
 def json_schema_properties(docs: DataFrame, id_col: str = "schema_id", json_col: str = "schema_json") -> DataFrame:
     """One row per top-level property: id, property, json_type, format, description, required.
 
     ``json_type`` defaults to ``string`` and ``format`` and ``description`` to
     the empty string. Documents that are not valid JSON or have no
     ``properties`` object give no rows; required names without a property give
-    no row.
+    no row. A property that is no object (``true``) has only the defaults.
     """
-    doc = F.from_json(F.col(json_col), _DOC_SCHEMA, JSON_OPTIONS)
-    staged = docs.select(F.col(id_col), doc.alias("doc"))
+    text = F.col(json_col)
+    # parse_json overlooks text after the document; as the only item of an array it can't.
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    staged = docs.select(F.col(id_col), F.when(whole, F.try_parse_json(text)).alias("doc"))
     exploded = staged.select(
         id_col,
-        F.explode(F.col("doc.properties")).alias("property", "attrs"),
-        F.coalesce(F.col("doc.required"), F.array().cast("array<string>")).alias("req"),
+        F.explode(F.try_variant_get("doc", "$.properties", "map<string,variant>")).alias("property", "attrs"),
+        F.coalesce(F.try_variant_get("doc", "$.required", "array<string>"), F.array().cast("array<string>")).alias("req"),
     )
+
+    def attribute(name: str, default: str):
+        return F.coalesce(F.try_variant_get("attrs", f"$.{name}", "string"), F.lit(default)).alias(name)
+
     return exploded.select(
         id_col,
         "property",
-        F.coalesce(F.col("attrs.type"), F.lit("string")).alias("json_type"),
-        F.coalesce(F.col("attrs.format"), F.lit("")).alias("format"),
-        F.coalesce(F.col("attrs.description"), F.lit("")).alias("description"),
+        attribute("type", "string").alias("json_type"),
+        attribute("format", ""),
+        attribute("description", ""),
         F.array_contains(F.col("req"), F.col("property")).alias("required"),
     )

@@ -114,6 +114,23 @@ def test_json_schema_properties_and_contract(spark):
     assert got == {0: [], 1: ["age", "id", "when"], 2: ["id", "tags"], 3: ["$root"], 4: ["$root"], 5: []}
 
 
+def test_schema_properties_that_are_no_objects(spark):
+    # Contract documents made up for the test.
+    docs = [(1, '{"properties": {"a": {"type": "integer"}, "b": true, "c": null}, "required": ["b"]}'),
+            (2, '{"properties": {"a": {}}} trailing'), (3, '{"properties": [1]}'), (4, None), (5, "")]
+    rows = json_schema_properties(spark.createDataFrame(docs, "schema_id bigint, schema_json string")).collect()
+    assert sorted((r["schema_id"], r["property"], r["json_type"], r["required"]) for r in rows) == [
+        (1, "a", "integer", False), (1, "b", "string", True), (1, "c", "string", False)]
+
+
+def test_type_texts_name_one_type(spark):
+    texts = ["big int", "STRUCT<City: STRING>", "DayTimeIntervalType()", "YearMonthIntervalType()", "a int, b int", "bigint"]
+    rows = classify_fields(spark.createDataFrame([(t,) for t in texts], "type_text string")).collect()
+    assert {r["type_text"]: r["spark_type"] for r in rows} == {
+        "big int": None, "STRUCT<City: STRING>": "struct<city:string>", "DayTimeIntervalType()": "interval day to second",
+        "YearMonthIntervalType()": "interval year to month", "a int, b int": None, "bigint": "bigint"}
+
+
 def test_stream_gate_needs_a_checkpoint(spark):
     stream = spark.readStream.format("rate").load()
     with pytest.raises(ValueError):

@@ -238,3 +238,21 @@ def test_gate_with_an_exact_median_on_observed_metrics(spark, scratch):
     xs = sorted(x for _, x in rows)
     assert got[0]["observed_num"] == (xs[999] + xs[1000]) / 2
     assert got[1]["observed_values"] == [repr(xs[199]), repr(xs[1799])]
+
+
+@pytest.mark.parametrize("extra", [0, 1500])
+def test_distinct_sets_of_any_length(spark, extra):
+    """Short and long lists count alike; two listed values can't equal any integer."""
+    values = list(range(5)) + ["x", 1.5] + list(range(100, 100 + extra))
+    for kind, success, observed in (("be_in_set", True, 0), ("equal_set", False, 2 + extra), ("contain_set", False, 2 + extra)):
+        name = f"expect_column_distinct_values_to_{kind}"
+        rule = rule_from_dict({"type": name, "column": "id", "kwargs": {"value_set": values}})
+        r = check_dataset(spark.range(5), [rule]).first()
+        assert (r["success"], r["observed_num"]) == (success, observed), kind
+
+
+def test_distinct_set_with_every_value_listed(spark):
+    for kind in ("be_in_set", "equal_set", "contain_set"):
+        r = check_dataset(spark.range(5), [rule_from_dict({
+            "type": f"expect_column_distinct_values_to_{kind}", "column": "id", "kwargs": {"value_set": [0, 1, 2, 3, 4]}})]).first()
+        assert r["success"], kind
