@@ -45,8 +45,11 @@ def _distinct_input(f: T.StructField) -> Column:
 
 
 def profile(df: DataFrame, columns: Sequence[str] | None = None, approx: bool = False,
-            rsd: float = APPROX_RSD) -> DataFrame:
-    """One row per column (all columns, or ``columns`` in table order) with the fields of PROFILE_SCHEMA."""
+            rsd: float = APPROX_RSD, moments: bool = True) -> DataFrame:
+    """One row per column (all columns, or ``columns`` in table order) with the fields of PROFILE_SCHEMA.
+
+    Without ``moments`` only the counts are computed; minimum, maximum, mean, deviation and sum are NULL.
+    """
     wanted = set(columns) if columns is not None else None
     fields = [f for f in df.schema.fields if wanted is None or f.name in wanted]
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
@@ -55,7 +58,7 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, approx: bool =
         aggs.append(F.count_if(c.isNull()).alias(f"z{i}"))
         distinct = F.approx_count_distinct(_distinct_input(f), rsd) if approx else F.count_distinct(_distinct_input(f))
         aggs.append(distinct.alias(f"d{i}"))
-        if dt.is_numeric(f.dataType):
+        if moments and dt.is_numeric(f.dataType):
             aggs += [
                 F.min(c).cast("double").alias(f"lo{i}"),
                 F.max(c).cast("double").alias(f"hi{i}"),
@@ -67,7 +70,7 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, approx: bool =
     none = F.lit(None).cast("double")
     entries = []
     for i, f in enumerate(fields):
-        numeric = dt.is_numeric(f.dataType)
+        numeric = moments and dt.is_numeric(f.dataType)
         entries.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("spark_type"),

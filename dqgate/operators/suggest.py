@@ -1,9 +1,10 @@
 """Suggest rules from the data: a starting suite for a table nobody has described yet.
 
 The heuristics read column statistics computed by Spark over the whole table
-(no sampling): one aggregate for counts, distinct counts, moments and email
-matches, and a second, bounded one that gathers the full value sets of the
-few low-cardinality columns (fewer than ``max_category_values`` values each).
+(no sampling): one aggregate for counts, distinct estimates, moments and email
+matches, an exact distinct count of the columns near a threshold, and a bounded
+aggregate that gathers the full value sets of the few low-cardinality columns
+(fewer than ``max_category_values`` values each).
 Per column the suggestions come in a fixed order: not-null, unique, value set,
 range, type list, email format.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,12 +62,22 @@ class Thresholds:
     email_regex: str = EMAIL_REGEX
 
 
+# Relative standard error of the sketches that tell which columns need an exact distinct count.
+_SCREEN_RSD = 0.03
+
+
+def _comparable(f: T.StructField) -> Column:
+    return F.to_json(col(f.name)) if isinstance(f.dataType, T.MapType) else col(f.name)
+
+
 def column_stats(df: DataFrame, thresholds: Thresholds = Thresholds(),
                  heuristics: tuple[str, ...] = HEURISTICS) -> list[dict[str, Any]]:
     """Per-column statistics the chosen heuristics need, from one aggregate over the whole table.
 
-    Exact distinct counts (which make Spark expand every row once per column)
-    are computed only for the unique and value-set heuristics; the type
+    Exact distinct counts make Spark expand every row once per column, so for
+    the unique and value-set heuristics a sketch first tells the columns that
+    are within ten standard errors of meeting them; only those are counted
+    exactly, and ``distinct`` of the others is the sketch's estimate. The type
     heuristic reads the schema alone.
     """
     need = set(heuristics)
@@ -74,11 +85,10 @@ def column_stats(df: DataFrame, thresholds: Thresholds = Thresholds(),
     fields = df.schema.fields
     for i, f in enumerate(fields):
         c = col(f.name)
-        key = F.to_json(c) if isinstance(f.dataType, T.MapType) else c
-        if need & {"not_null", "email"}:
+        if need & {"not_null", "email", "unique"}:
             aggs.append(F.count_if(c.isNull()).alias(f"z{i}"))
         if need & {"unique", "value_set"}:
-            aggs.append(F.count_distinct(key).alias(f"d{i}"))
+            aggs.append(F.approx_count_distinct(_comparable(f), _SCREEN_RSD).alias(f"d{i}"))
         if "range" in need and dt.is_numeric(f.dataType):
             aggs += [mean_of(df, f.name).alias(f"mu{i}"), stddev_of(df, f.name).alias(f"sd{i}"),
                      F.min(c).cast("double").alias(f"lo{i}")]
@@ -86,6 +96,14 @@ def column_stats(df: DataFrame, thresholds: Thresholds = Thresholds(),
             aggs.append(F.count_if(c.rlike(thresholds.email_regex)).alias(f"em{i}"))
     row = df.agg(*aggs).collect()[0].asDict() if need - {"type"} else {"n": None}
     n = row["n"]
+    if need & {"unique", "value_set"}:
+        low, high = 1 - 10 * _SCREEN_RSD, 1 + 10 * _SCREEN_RSD
+        near = [i for i in range(len(fields))
+                if ("unique" in need and not row[f"z{i}"] and row[f"d{i}"] >= low * n)
+                or ("value_set" in need and row[f"d{i}"] < high * min(thresholds.max_category_values,
+                                                                      thresholds.cardinality_threshold * n))]
+        if near:
+            row |= df.agg(*(F.count_distinct(_comparable(fields[i])).alias(f"d{i}") for i in near)).first().asDict()
     out = []
     for i, f in enumerate(fields):
         out.append({

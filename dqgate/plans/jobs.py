@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqgate.functions.row_rules import all_of, row_flag
 from dqgate.operators.annotate import check_rows
 from dqgate.operators.contract import check_contract, properties_of
-from dqgate.operators.dataset import check_dataset
+from dqgate.operators.dataset import DatasetPlan, check_dataset
 from dqgate.operators.profile import profile
 from dqgate.operators.reports import batch_summary, flag_pattern_breakdown, mostly_report, rule_report
 from dqgate.plans.gate import run_gate, validate
-from dqgate.rules import RULE_TYPES, Suite, make_suite
+from dqgate.rules import RULE_TYPES, RuleError, Suite, make_suite
 from dqgate.sources.layers import audit_layer, shared_folder, write_reports
 from dqgate.sources.messages import USER_PROFILE_SCHEMA, decode, decode_errors
 from dqgate.sources.schemas import classify_fields, json_schema_properties
@@ -161,8 +162,8 @@ APPROX_DISTINCT_RSD = 0.02
 
 def profile_records_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct counts (HyperLogLog++) with exact row and NULL counts per column."""
-    return profile(table(spark, base, "profile_records"), approx=True, rsd=APPROX_DISTINCT_RSD).select(
-        "column_name", F.col("distinct_count").alias("approx_distinct"), "row_count", "null_count")
+    counts = profile(table(spark, base, "profile_records"), approx=True, rsd=APPROX_DISTINCT_RSD, moments=False)
+    return counts.select("column_name", F.col("distinct_count").alias("approx_distinct"), "row_count", "null_count")
 
 
 def classify_record_schemas(spark: SparkSession, base: str) -> DataFrame:
@@ -247,54 +248,59 @@ def validate_named_suites(spark: SparkSession, base: str, suite_names: list[str]
     Row rules report their pass count and a status decided by ``mostly``; dataset rules
     their observed value; rules that cannot be used are reported as failed with
     the reason, and the rest of the suite still runs. Every row also carries the
-    suite's row count and how many rows passed all its row rules (VALID). Suites
-    are validated concurrently; each is one fused aggregate pass plus its
-    grouped rules.
+    suite's row count and how many rows passed all its row rules (VALID). All
+    suites of a target table share one aggregate pass; grouped dataset rules add
+    small jobs of their own.
     """
     rules = table(spark, base, "suite_rules")
-    suites = [(r["suite_name"], r["target_table"]) for r in
-              rules.select("suite_name", "target_table").distinct().orderBy("suite_name").collect()]
-    if suite_names is not None:
-        suites = [s for s in suites if s[0] in suite_names]
+    suites: dict[str, list[str]] = {}
+    for r in rules.select("suite_name", "target_table").distinct().orderBy("suite_name").collect():
+        if suite_names is None or r["suite_name"] in suite_names:
+            suites.setdefault(r["target_table"], []).append(r["suite_name"])
 
-    def run(named: tuple[str, str]) -> DataFrame:
-        name, target = named
+    def run(target: str) -> list[tuple]:
         data = target_table(spark, base, target)
-        suite, skipped = suite_from_table(rules, name, columns=data.columns)
-        return _suite_outcome(spark, name, suite, skipped, data)
+        return _suite_outcomes(data, {n: suite_from_table(rules, n, columns=data.columns) for n in suites[target]})
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        out = list(pool.map(run, suites))
-    result = out[0]
-    for frame in out[1:]:
-        result = result.unionByName(frame)
-    return result
-
-
-def _suite_outcome(spark: SparkSession, name: str, suite: Suite, skipped, data: DataFrame) -> DataFrame:
-    result = validate(data, suite, strict=False)
-    summary = result.summary.collect()[0]
-    rows_total, rows_valid = summary["total_rows"], summary["valid_rows"]
-    rows = []
-    report = {r["rule_index"]: r for r in result.rule_report.collect()}
-    dataset = {r["rule_index"]: r for r in result.dataset_report.collect()}
-    for i, rule in enumerate(suite.row_rules):
-        r = report[i]
-        share = r["pass_count"] / r["total"] if r["total"] else None
-        ok = share is not None and share >= rule.mostly
-        rows.append((name, rule.position, rule.rule_type, rule.column, "row", ok, r["total"], r["pass_count"],
-                     share, None))
-    for i, rule in enumerate(suite.dataset_rules):
-        d = dataset[i]
-        rows.append((name, rule.position, rule.rule_type, rule.column, "dataset", d["success"], None, None,
-                     d["observed_num"], d["error"]))
-    for pos, reason in skipped:
-        rows.append((name, pos, None, None, "unusable", False, None, None, None, reason))
-    rows = [(*r, rows_total, rows_valid) for r in sorted(rows, key=lambda r: r[1])]
-    schema = ("suite_name string, rule_pos int, rule_type string, column_name string, kind string, "
-              "success boolean, total bigint, pass_count bigint, observed_num double, error string, "
-              "suite_rows bigint, suite_valid_rows bigint")
-    return spark.createDataFrame(rows, schema)
+        rows = [row for found in pool.map(run, suites) for row in found]
+    return spark.createDataFrame(
+        sorted(rows, key=lambda r: r[:2]),
+        "suite_name string, rule_pos int, rule_type string, column_name string, kind string, success boolean, "
+        "total bigint, pass_count bigint, observed_num double, error string, suite_rows bigint, suite_valid_rows bigint")
+
+
+def _suite_outcomes(data: DataFrame, suites: dict[str, tuple[Suite, list[tuple[int, str]]]]) -> list[tuple]:
+    """Result rows of several suites, given with their unusable rules, over one table."""
+    flags, unusable = [], [(name, pos, reason) for name, (_, skipped) in suites.items() for pos, reason in skipped]
+    for name, (suite, _) in suites.items():
+        for rule in suite.row_rules:
+            try:
+                flags.append((name, rule, row_flag(rule, data.schema)))
+            except RuleError as exc:
+                unusable.append((name, rule.position, str(exc)))
+    dataset_rules = [(name, rule) for name, (suite, _) in suites.items() for rule in suite.dataset_rules]
+    plan = DatasetPlan(data, [rule for _, rule in dataset_rules])
+    flagged = data.select("*", *(flag.alias(f"__flag{i}") for i, (_, _, flag) in enumerate(flags)))
+    valid = []
+    for k, name in enumerate(suites):
+        own = [F.col(f"__flag{i}") for i, (owner, _, _) in enumerate(flags) if owner == name]
+        passed = F.count_if(F.coalesce(all_of(own), F.lit(False))) if own else F.count(F.lit(1))
+        valid.append(passed.alias(f"valid_{k}"))
+    metrics = flagged.agg(F.count(F.lit(1)).alias("total"), *valid, *(
+        F.count_if(f"__flag{i}").alias(f"pass_{i}") for i in range(len(flags))), *plan.exprs).first().asDict()
+    total, rows = metrics["total"], []
+    for i, (name, rule, _) in enumerate(flags):
+        share = metrics[f"pass_{i}"] / total if total else None
+        rows.append((name, rule.position, rule.rule_type, rule.column, "row", share is not None and share >= rule.mostly,
+                     total, metrics[f"pass_{i}"], share, None))
+    for r in plan.results(metrics).collect():
+        name, rule = dataset_rules[r["rule_index"]]
+        rows.append((name, rule.position, rule.rule_type, rule.column, "dataset", r["success"], None, None,
+                     r["observed_num"], r["error"]))
+    rows += [(name, pos, None, None, "unusable", False, None, None, None, reason) for name, pos, reason in unusable]
+    place = {name: k for k, name in enumerate(suites)}
+    return [(*r, total, metrics[f"valid_{place[r[0]]}"]) for r in rows]
 
 
 # --------------------------------------------------------------------------- gates, sinks and audits

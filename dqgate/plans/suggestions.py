@@ -15,9 +15,9 @@ from dqgate.operators.annotate import check_rows
 from dqgate.operators.reports import mostly_report
 from dqgate.operators.suggest import UNIQUE, suggest, suite_of
 from dqgate.plans.jobs import DECODED_MESSAGES_CTE, RECORD_FIELDS, decoded_messages, table
-from dqgate.rules import ROW, make_suite
+from dqgate.rules import ROW, Suite, make_suite
 from dqgate.sources.layers import shared_folder
-from dqgate.sources.suites import load_named_suite_file, save_suite
+from dqgate.sources.suites import is_uri, load_named_suite_file, save_suite
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -58,20 +58,19 @@ def suggest_records_suite(spark: SparkSession, base: str, out_dir: str | None =
     """A whole suggested suite for the landed records, numbered; it is also saved as YAML and checked on reload."""
     suggestions = suggest(_records(spark, base), numbered=True)
     suite = suite_of(suggestions, "profile_records_suggested")
-    path = _save_local(spark, suite, out_dir)
-    reloaded = load_named_suite_file(os.path.dirname(path), suite.name)
+    reloaded = _saved(spark, suite, out_dir)
     if [r.to_dict() for r in reloaded.rules] != [r.to_dict() for r in suite.rules]:
-        raise RuntimeError(f"suite saved to {path} does not read back unchanged")
+        raise RuntimeError(f"suite {suite.name} does not read back unchanged")
     return suggestions
 
 
-def _save_local(spark: SparkSession, suite, out_dir: str | None) -> str:
+def _saved(spark: SparkSession, suite: Suite, out_dir: str | None) -> Suite:
+    """The suite as it reads back after it was saved in ``out_dir`` or the session's shared folder."""
     folder = out_dir or shared_folder(spark, "suggested-suite")
-    if "://" in folder and not folder.startswith("file:"):
-        raise ValueError("suites are saved to a local or mounted folder")
-    folder = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(folder, exist_ok=True)
-    return save_suite(suite, os.path.join(folder, f"{suite.name}.yaml"))
+    if not is_uri(folder):
+        os.makedirs(folder, exist_ok=True)
+    save_suite(suite, os.path.join(folder, f"{suite.name}.yaml"))
+    return load_named_suite_file(folder, suite.name)
 
 
 def suggest_and_validate(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -83,8 +82,7 @@ def suggest_and_validate(spark: SparkSession, base: str, out_dir: str | None = N
     """
     suggestions = suggest(_records(spark, base), numbered=True)
     suite = suite_of(suggestions, "profile_records_suggested")
-    path = _save_local(spark, suite, out_dir)
-    reloaded = load_named_suite_file(os.path.dirname(path), suite.name)
+    reloaded = _saved(spark, suite, out_dir)
     applied = [r for r in reloaded.rules
                if r.kind == ROW and r.rule_type != UNIQUE and r.column in RECORD_FIELDS]
     rules = make_suite("applied", applied).rules

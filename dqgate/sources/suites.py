@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from collections.abc import Mapping, Sequence
 from importlib import resources
 
 import yaml
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dqgate.functions.row_rules import regex_problems, rule_patterns
+from dqgate.functions.row_rules import regex_problems
 from dqgate.functions.tasks import ship_by_value
 from dqgate.rules import RULE_TYPES, Rule, RuleError, Suite, check_rule, rule_from_json, suite_from_dict
 
@@ -28,15 +30,36 @@ log = logging.getLogger(__name__)
 SUITE_SUFFIXES = (".yaml", ".yml")
 
 
+def _read_text(path: str) -> str | None:
+    """Text of a local file, or of anything at a URI that Spark can read; None if there is nothing."""
+    if not is_uri(path):
+        if not os.path.exists(path):
+            return None
+        with open(path, encoding="utf-8") as fh:
+            return fh.read()
+    try:
+        rows = SparkSession.active().read.text(path, wholetext=True).collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in (exc.getCondition() or ""):
+            return None
+        raise
+    return "".join(r[0] for r in rows)
+
+
+def is_uri(path: str) -> bool:
+    """True for paths with a scheme (``s3a://``, ``hdfs://``, ``file:``), which the session's file systems open."""
+    return re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", path) is not None
+
+
 def load_suite(path: str, name: str | None = None) -> Suite:
-    """Suite from a YAML file; raises RuleError when the file is missing or malformed."""
-    if not os.path.exists(path):
+    """Suite from a YAML file, local or at a URI; raises RuleError when the file is missing or malformed."""
+    text = _read_text(path)
+    if text is None:
         raise RuleError(f"suite file not found: {path}")
-    with open(path, encoding="utf-8") as fh:
-        try:
-            data = yaml.safe_load(fh)
-        except yaml.YAMLError as exc:
-            raise RuleError(f"suite file {path} is not valid YAML: {exc}") from None
+    try:
+        data = yaml.safe_load(text)
+    except yaml.YAMLError as exc:
+        raise RuleError(f"suite file {path} is not valid YAML: {exc}") from None
     if data is None:
         data = {}
     return suite_from_dict(data, name or os.path.splitext(os.path.basename(path))[0])
@@ -46,7 +69,7 @@ def load_named_suite_file(rules_dir: str, table_name: str) -> Suite:
     """The suite kept as ``<rules_dir>/<table_name>.yaml``."""
     for suffix in SUITE_SUFFIXES:
         path = os.path.join(rules_dir, table_name + suffix)
-        if os.path.exists(path):
+        if _read_text(path) is not None:
             return load_suite(path, table_name)
     raise RuleError(f"no suite for table {table_name!r} in {rules_dir}")
 
@@ -66,7 +89,14 @@ def suite_to_yaml(suite: Suite) -> str:
 
 
 def save_suite(suite: Suite, path: str) -> str:
-    """Write ``suite`` as YAML to ``path`` and return the path."""
+    """Write ``suite`` as YAML to ``path`` and return the path.
+
+    At a URI, Spark writes the text as a folder of that name, which :func:`load_suite` reads like a file; a suite that
+    is already there is an error.
+    """
+    if is_uri(path):
+        SparkSession.active().createDataFrame([(suite_to_yaml(suite),)], "value string").coalesce(1).write.text(path)
+        return path
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(suite_to_yaml(suite))
     return path
@@ -158,29 +188,18 @@ def suite_from_table(rules: DataFrame, suite_name: str, strict: bool = False,
     return Suite(suite_name, tuple(kept)), skipped
 
 
-# Distinct regular expressions a rule table may hold for linting on the driver.
-MAX_LINT_PATTERNS = 100_000
-
 _PATTERN_ARGS = T.StructType([T.StructField("regex", T.StringType()),
                               T.StructField("regex_list", T.ArrayType(T.StringType()))])
 
 
-def _pattern_verdicts(rules: DataFrame) -> dict[str, str | None]:
-    """Every distinct pattern of the rule table, compiled once by Spark's own regex engine."""
+def _bad_patterns() -> Column:
+    """The regular expressions among a rule's arguments that Java, and so Spark, can't compile."""
     args = F.from_json(F.col("kwargs_json"), _PATTERN_ARGS)
-    patterns = rules.select(F.explode(F.array_union(
-        F.coalesce(F.array(args.getField("regex")), F.array().cast("array<string>")),
-        F.coalesce(args.getField("regex_list"), F.array().cast("array<string>")))).alias("p"))
-    found = patterns.where(F.col("p").isNotNull()).distinct().limit(MAX_LINT_PATTERNS + 1).collect()
-    if len(found) > MAX_LINT_PATTERNS:
-        raise ValueError(f"more than {MAX_LINT_PATTERNS} distinct patterns; lint the rule table in parts")
-    spark = rules.sparkSession
-    verdicts: dict[str, str | None] = {}
-    for row in found:
-        probe = Rule("expect_column_values_to_match_regex", "c", {"regex": row["p"]})
-        problems = regex_problems(spark, probe)
-        verdicts[row["p"]] = problems[0] if problems else None
-    return verdicts
+    none = F.array().cast("array<string>")
+    patterns = F.array_compact(F.concat(F.array(args.getField("regex")), F.coalesce(args.getField("regex_list"), none)))
+    compiled = F.transform(patterns, lambda p: F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), p))
+    return F.coalesce(F.transform(F.filter(F.arrays_zip(patterns.alias("p"), compiled.alias("c")), lambda x: x["c"].isNull()),
+                                  lambda x: x["p"]), none)
 
 
 def lint_rule_table(rules: DataFrame, table_columns: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -190,11 +209,10 @@ def lint_rule_table(rules: DataFrame, table_columns: Mapping[str, Sequence[str]]
     rule: rule_id, suite_name, target_table, rule_pos, rule_type, column_name,
     usable and the list of problems (unknown type, unusable arguments, absent
     columns by exact name, unknown target table, regular expressions that do
-    not compile). The rules are checked inside Spark tasks; the distinct
-    patterns are compiled beforehand by Spark's own regex engine.
+    not compile). The rules are checked inside Spark tasks, the patterns by
+    Java's regex engine, which Spark uses.
     """
     targets = {k: list(v) for k, v in table_columns.items()}
-    verdicts = _pattern_verdicts(rules)
     schema = T.StructType([
         T.StructField("rule_id", T.LongType()), T.StructField("suite_name", T.StringType()),
         T.StructField("target_table", T.StringType()), T.StructField("rule_pos", T.IntegerType()),
@@ -217,7 +235,7 @@ def lint_rule_table(rules: DataFrame, table_columns: Mapping[str, Sequence[str]]
                     if cols is None:
                         problems.append(f"unknown target table {r.target_table!r}")
                     problems += check_rule(rule, cols)
-                    problems += [verdicts[p] for p in rule_patterns(rule) if verdicts.get(p)]
+                    problems += [f"regex {p!r} does not compile" for p in r.bad_patterns]
                 except RuleError as exc:
                     problems.append(str(exc))
                 out.append((r.rule_id, r.suite_name, r.target_table, int(r.rule_pos), r.rule_type, column,
@@ -226,4 +244,4 @@ def lint_rule_table(rules: DataFrame, table_columns: Mapping[str, Sequence[str]]
 
     cols = ["rule_id", "suite_name", "target_table", "rule_pos", "rule_type", "column_name", "kwargs_json"]
     ship_by_value()
-    return rules.select(*cols).mapInPandas(lint, schema)
+    return rules.select(*cols, _bad_patterns().alias("bad_patterns")).mapInPandas(lint, schema)
