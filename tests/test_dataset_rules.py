@@ -26,6 +26,27 @@ def test_stdev_of_one_value_fails(spark):
     assert r["observed_num"] is None and r["success"] is False
 
 
+@pytest.mark.parametrize("rule_type, kwargs, column, passes, observed", [
+    ("expect_table_column_count_to_be_between", {"min_value": 2, "max_value": 2}, None, True, 2),
+    ("expect_table_column_count_to_be_between", {"min_value": 3}, None, False, 2),
+    ("expect_table_column_count_to_equal", {"value": 2}, None, True, 2),
+    ("expect_table_column_count_to_equal", {"value": 1}, None, False, 2),
+    ("expect_table_columns_to_match_ordered_list", {"column_list": ["x", "y"]}, None, True, None),
+    ("expect_table_columns_to_match_ordered_list", {"column_list": ["y", "x"]}, None, False, None),
+    ("expect_table_columns_to_match_set", {"column_set": ["y", "x"]}, None, True, None),
+    ("expect_table_columns_to_match_set", {"column_set": ["y", "x", "z"]}, None, False, None),
+    ("expect_column_min_to_be_between", {"min_value": -1, "max_value": -1}, "x", True, -1),
+    ("expect_column_min_to_be_between", {"min_value": 0}, "x", False, -1),
+    ("expect_column_proportion_of_non_null_values_to_be_between", {"min_value": 0.75}, "x", True, 0.75),
+    ("expect_column_proportion_of_non_null_values_to_be_between", {"min_value": 0.76}, "x", False, 0.75),
+    ("expect_column_values_to_be_decreasing", {"order_by": "y"}, "x", False, 1),
+])
+def test_names_counts_and_bounds_by_hand(spark, rule_type, kwargs, column, passes, observed):
+    r = one(spark, [(5, 1), (None, 2), (-1, 3), (2, 4)], "x int, y int", {"type": rule_type, "column": column, "kwargs": kwargs})
+    assert r["success"] is passes and r["error"] is None
+    assert observed is None or r["observed_num"] == observed
+
+
 def test_median_of_even_count(spark):
     r = one(spark, [(1,), (2,), (3,), (4,)], "x int", {"type": "expect_column_median_to_be_between", "column": "x",
                                                          "kwargs": {"min_value": 2, "max_value": 3}})
