@@ -9,19 +9,28 @@ from dqgate.llm.tables import stored
 
 
 def _to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Links the neighbours of every node to the least node next to it (or itself).
+    """Links the neighbours of every node to the least node next to it (or itself); links may repeat.
 
     ``larger_only`` moves neighbours larger than the node, otherwise smaller ones and the node itself.
     """
-    turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    both = edges.unionByName(turned) if larger_only else edges.select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
-    moved = both.where("b > a") if larger_only else both
+    if larger_only:
+        edges = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    else:
+        edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
+    moved = edges.where("b > a") if larger_only else edges
     moved = moved.join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b"))
     if not larger_only:
         moved = moved.unionByName(least.select("a", F.col("to").alias("b")))
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b")
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node with a link to a smaller one has just that link."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                         F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 or up + down > 1").isEmpty()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -32,12 +41,9 @@ def components(edges: DataFrame) -> DataFrame:
     with the logarithm of the graph. Steps are written tables, so a lost executor costs no earlier step.
     """
     edges = stored(edges.where("a <> b").select("a", "b").distinct(), "edges")
-    before = None
     while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before or not state[0]:
+        edges = stored(_to_least(_to_least(edges, True), False).distinct(), "edges")
+        if _only_stars(edges):
             break
-        before = state
-        edges = stored(_to_least(_to_least(edges, True), False), "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())

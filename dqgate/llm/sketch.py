@@ -8,6 +8,7 @@ items through. Its size is fixed, so it can be broadcast at any scale of data.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -85,14 +86,14 @@ def repeated_items(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.
                 counter[at] = np.minimum(counter[at] + 1, 2)
                 counter[_positions(again)] = 2
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counters), pa.int32()), pa.array([np.packbits(c > 1).tobytes() for c in counters.values()],
-                                                            pa.binary())], ["slice", "bits"])
+            [pa.array(list(counters), pa.int32()), pa.array(
+                [zlib.compress(np.packbits(c > 1), 1) for c in counters.values()], pa.binary())], ["slice", "bits"])
 
     found = np.zeros(1 << (BITS - 3), dtype=np.uint8)
     size = 1 << (_SLICE - 3)
     counted = df.mapInArrow(count, "slice int, once binary, again binary").repartition("slice")
     for i, bits in counted.mapInArrow(merge, "slice int, bits binary").toLocalIterator():
-        found[i * size : (i + 1) * size] = np.frombuffer(bits, dtype=np.uint8)
+        found[i * size : (i + 1) * size] = np.frombuffer(zlib.decompress(bits), dtype=np.uint8)
     return found
 
 
