@@ -107,12 +107,16 @@ def pack(
     ``ids`` holds little-endian unsigned 32-bit token ids. A null or empty text is the end token alone; a null id
     stays null; repeated rows are packed each. Sequences have no gaps before their last piece.
     """
+    # A Python worker keeps a broadcast value between tasks, and so the chunks that its encoder already knows.
+    kept = documents.sparkSession.sparkContext.broadcast({})
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = encoder(Tokenizer.from_file(tokenizer_file))
+        if not kept.value:
+            kept.value["encode"] = encoder(Tokenizer.from_file(tokenizer_file))
+        encode = kept.value["encode"]
         end = array("I", [end_id]).tobytes()
         context = TaskContext.get()
         bins = OpenSequences(length, open_sequences, (context.partitionId() if context else 0) << 36)
