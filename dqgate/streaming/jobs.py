@@ -29,7 +29,7 @@ def run_message_stream(spark: SparkSession, base: str, out_dir: str, source_glob
     ``files_per_batch`` bounds a micro-batch; without it Spark's own bound for file streams holds.
     """
     schema = table(spark, base, "profile_messages").schema
-    path = source_glob or f"{base.rstrip('/')}/profile_messages*.parquet"
+    path = source_glob or f"{base.rstrip('/')}/profile_messages[.]parquet"  # a stream reads folders and patterns
     options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
     stream = read_messages(spark, "parquet", options, path=path, schema=schema)
     paths = {"silver": f"{out_dir}/silver", "quarantine": f"{out_dir}/quarantine",

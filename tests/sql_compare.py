@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("profile_records", "profile_messages", "suite_rules", "json_schemas", "record_schemas", "lineitem",
+TABLES = ("profile_records", "profile_messages", "profile_messages_next", "suite_rules", "json_schemas", "record_schemas", "lineitem",
           "customer")
 
 
