@@ -13,7 +13,9 @@ both and compare.
 
 from __future__ import annotations
 
+import json
 import logging
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,9 @@ from dqgate.rules import RULE_TYPES, RuleError, Suite, make_suite
 from dqgate.sources.layers import audit_layer, shared_folder, write_reports
 from dqgate.sources.messages import USER_PROFILE_SCHEMA, decode, decode_errors
 from dqgate.sources.schemas import classify_fields, json_schema_properties
-from dqgate.sources.suites import shipped_suite, suite_from_table, suite_listing
+from dqgate.sources.suites import (
+    is_uri, load_named_suite_file, publish_rule_table, shipped_suite, suite_from_table, suite_listing,
+)
 from dqgate.streaming.gate import decode_stream
 
 log = logging.getLogger(__name__)
@@ -270,6 +274,22 @@ def validate_named_suites(spark: SparkSession, base: str, suite_names: list[str]
         "total bigint, pass_count bigint, observed_num double, error string, suite_rows bigint, suite_valid_rows bigint")
 
 
+def publish_suites(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every suite of the rule table saved as a rule file and loaded back by name: one row per loaded rule.
+
+    ``kwargs_json`` holds the arguments with their names sorted at every level. Publishing again replaces the files.
+    """
+    folder = out_dir or shared_folder(spark, "suites")
+    if not is_uri(folder):
+        os.makedirs(folder, exist_ok=True)
+    rows = [(name, rule.position, rule.rule_type, rule.column,
+             json.dumps(rule.kwargs, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+            for name in publish_rule_table(table(spark, base, "suite_rules"), folder)
+            for rule in load_named_suite_file(folder, name).rules]
+    return spark.createDataFrame(
+        rows, "suite_name string, rule_pos int, rule_type string, column_name string, kwargs_json string")
+
+
 def _suite_outcomes(data: DataFrame, suites: dict[str, tuple[Suite, list[tuple[int, str]]]]) -> list[tuple]:
     """Result rows of several suites, given with their unusable rules, over one table."""
     flags, unusable = [], [(name, pos, reason) for name, (_, skipped) in suites.items() for pos, reason in skipped]

@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Mapping, Sequence
 from importlib import resources
+from itertools import groupby
 
 import yaml
 from pyspark.errors import AnalysisException
@@ -89,16 +90,19 @@ def suite_to_yaml(suite: Suite) -> str:
 
 
 def save_suite(suite: Suite, path: str) -> str:
-    """Write ``suite`` as YAML to ``path`` and return the path.
-
-    At a URI, Spark writes the text as a folder of that name, which :func:`load_suite` reads like a file; a suite that
-    is already there is an error.
-    """
-    if is_uri(path):
-        SparkSession.active().createDataFrame([(suite_to_yaml(suite),)], "value string").coalesce(1).write.text(path)
+    """Write ``suite`` as YAML to ``path``, a local file or a URI, replacing what it held, and return the path."""
+    text = suite_to_yaml(suite)
+    if not is_uri(path):
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
         return path
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(suite_to_yaml(suite))
+    spark = SparkSession.active()
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = file.getFileSystem(spark._jsc.hadoopConfiguration()).create(file, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
     return path
 
 
@@ -153,6 +157,25 @@ def suite_listing(rules: DataFrame, suite_name: str, warn: bool = True) -> DataF
     return listing
 
 
+def publish_rule_table(rules: DataFrame, folder: str) -> list[str]:
+    """Save every suite of a rule table as ``<folder>/<suite_name>.yaml`` and return the suites' names.
+
+    Rules of unknown type or without usable arguments are left out with a warning. One suite at a time is on the driver.
+    """
+    names = []
+    rows = normalise_rule_table(rules).orderBy("suite_name", "rule_pos").toLocalIterator()
+    for name, entries in groupby(rows, key=lambda r: r["suite_name"]):
+        kept = []
+        for r in entries:
+            if r["accepted"]:
+                kept.append(rule_from_json(r["rule_type"], r["column_resolved"], r["kwargs_json"], len(kept)))
+            else:
+                log.warning("suite %s: rule %s (%s) is left out", name, r["rule_pos"], r["rule_type"])
+        save_suite(Suite(name, tuple(kept)), os.path.join(folder, f"{name}.yaml"))
+        names.append(name)
+    return names
+
+
 def suite_from_table(rules: DataFrame, suite_name: str, strict: bool = False,
                      columns: Sequence[str] | None = None) -> tuple[Suite, list[tuple[int, str]]]:
     """(suite, skipped) for ``suite_name`` from a rule table.

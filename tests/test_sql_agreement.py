@@ -6,12 +6,13 @@ import os
 
 import pytest
 
-from dqgate.plans import jobs, rule_checks as rc, suggestions as sg
+from dqgate.plans import jobs, monitoring, rule_checks as rc, suggestions as sg
 from dqgate.streaming import jobs as stream_jobs
 from tests.conftest import scale_dir
 from tests.sql_compare import assert_same
 
 CASES = [
+    (monitoring.message_loss_audit, monitoring.MESSAGE_LOSS_AUDIT_SQL),
     (jobs.decode_messages, jobs.DECODE_MESSAGES_SQL),
     (jobs.decode_type_errors, jobs.DECODE_TYPE_ERRORS_SQL),
     (jobs.message_rule_report, jobs.MESSAGE_RULE_REPORT_SQL),
