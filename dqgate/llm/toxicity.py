@@ -151,10 +151,14 @@ def toxicity(model: Model | None, text: Column) -> Column:
     return F.udf(score, "double")(text)
 
 
-def trained_on(spark: SparkSession, folder: str, documents: DataFrame) -> Model | None:
-    """A model from the labelled documents that are not held out."""
+def trained_on(spark: SparkSession, folder: str, documents: DataFrame, most: int = 3000) -> Model | None:
+    """A model from about ``most`` documents of each label that are not held out.
+
+    The sample is drawn from the labels, so that their few ids go to the texts and no text is shuffled.
+    """
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return train(documents.select("doc_id", "text").join(labels.dropna().dropDuplicates(["doc_id"]), "doc_id"))
+    sample = bounded_sample(labels.dropna().dropDuplicates(["doc_id"]), "toxic", "doc_id", most)
+    return train(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), most)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
