@@ -2,10 +2,11 @@
 
 The text itself is scanned first. Then a worklist unwraps what it holds: percent
 escapes and ``\\uXXXX`` escapes are decoded in place, base64 runs become layers of
-their own, and gzip or zlib data inside them is decompressed. Each new layer is
-scanned and searched for further layers until nothing new appears; a layer seen
-before is not visited again. Every character of a layer knows which characters of
-the original text it came from, so each finding is reported as a span there.
+their own, also when they are broken into lines, and gzip or zlib data inside them
+is decompressed for as long as it is compressed. Each new layer is scanned and
+searched for further layers until nothing new appears; a layer seen before is not
+visited again. Every character of a layer knows which characters of the original
+text it came from, so each finding is reported as a span there.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _PARTS = re.compile(r"[A-Za-z0-9]{16,}={0,2}")
+#: Line ends inside base64, real ones or written as escapes, with the blanks around them.
+_LINE_END = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+_BROKEN = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}(?:{_LINE_END.pattern}[A-Za-z0-9+/_-]+)+={{0,2}}")
+_LINE_DONE = re.compile(r"""[ \t]*(?:[\r\n"'<>\\,;)}\]]|\Z)""")
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
@@ -114,41 +119,92 @@ def _unescaped(layer: Layer) -> Layer | None:
     return Layer("".join(parts), runs, layer.depth + 1)
 
 
-def _readable(raw: bytes) -> str | None:
-    """The text that bytes hold, compressed or not; None if they hold none."""
-    for bits in (31, 15) if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" else ():
+def _decompressed(raw: bytes) -> bytes | None:
+    """What gzip or zlib data holds, all members of it; None for other bytes."""
+    parts = []
+    while raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and not parts:
+        stream = zlib.decompressobj(31 if raw[:1] == b"\x1f" else 15)
         try:
-            return zlib.decompressobj(bits).decompress(raw).decode()
-        except (zlib.error, UnicodeDecodeError):
-            continue
+            inner = stream.decompress(raw)
+        except zlib.error:
+            break
+        if not stream.eof and raw.isascii():  # text that starts like compressed data
+            break
+        parts.append(inner)
+        raw = stream.unused_data
+    return b"".join(parts) or None
+
+
+def _readable(raw: bytes) -> str | None:
+    """The text that bytes hold, however often compressed; None if they hold none."""
+    seen = set()
+    while (inner := _decompressed(raw)) is not None and inner not in seen:  # data can unpack to itself
+        seen.add(inner)
+        raw = inner
     try:
-        text = raw.decode()
+        return raw.decode(errors="replace" if seen else "strict") or None
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+
+
+def _broken_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Lines of base64 runs that go over several lines: as long as each other, but for the first and last."""
+    for m in _BROKEN.finditer(text):
+        lines, at = [], m.start()
+        for end in _LINE_END.finditer(text, m.start(), m.end()):
+            lines.append((at, end.start()))
+            at = end.end()
+        if _LINE_DONE.match(text, m.end()):  # else the last line is other text
+            lines.append((at, m.end()))
+        size, i = [end - start for start, end in lines], 0
+        while i + 1 < len(lines):
+            j = i + 1
+            while j + 1 < len(lines) and size[j] == max(size[i], size[i + 1]) and size[j + 1] <= size[j]:
+                j += 1
+            yield lines[i : j + 1]
+            i = j + 1
+
+
+def _decoded(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
+    """The text that a base64 run holds, given by its lines."""
+    run = "".join(layer.text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    if len(run) % 4 == 1:
+        return None
+    raw = base64.b64decode(run + "=" * (-len(run) % 4))
+    text = _readable(raw)
+    if text is None:
+        return None
+    if text.isascii() and text.encode() == raw:
+        at = [i for start, end in lines for i in range(start, end)]
+        runs = [(i, *layer.origin(at[i * 4 // 3], at[min(len(at), -(-(i + 1) * 4 // 3)) - 1] + 1), False)
+                for i in range(len(text))]
+    else:
+        runs = [(0, *layer.origin(lines[0][0], lines[-1][1]), False)]
+    return Layer(text, runs, layer.depth + 1)
 
 
 def _enclosed(layer: Layer) -> Iterator[Layer]:
     """Texts that base64 runs of the layer hold."""
+    taken: set[int] = set()
+    for lines in _broken_runs(layer.text):
+        for part in (lines, lines[:-1]):  # a word on the next line may look like the last one
+            new = _decoded(layer, part) if len(part) > 1 else None
+            if new:
+                taken.update(start for start, _ in part)
+                yield new
+                break
     for m in _BASE64.finditer(layer.text):
+        if m.start() in taken:
+            continue
         spans = [m.span()]
         if re.search(r"[/+_-]", m[0]):  # a path or name may stand before the run proper
             spans += [(m.start() + p.start(), m.start() + p.end()) for p in _PARTS.finditer(m[0])]
-        for start, end in spans:
-            run = layer.text[start:end].rstrip("=").replace("-", "+").replace("_", "/")
-            if len(run) % 4 == 1:
-                continue
-            raw = base64.b64decode(run + "=" * (-len(run) % 4))
-            text = _readable(raw)
-            if text is None:
-                continue
-            if text.isascii() and len(text) == len(raw):
-                runs = [(i, *layer.origin(start + i * 4 // 3, min(end, start + -(-(i + 1) * 4 // 3))), False)
-                        for i in range(len(text))]
-            else:
-                runs = [(0, *layer.origin(start, end), False)]
-            yield Layer(text, runs, layer.depth + 1)
-            break
+        for span in spans:
+            new = _decoded(layer, [span])
+            if new:
+                yield new
+                if all(c.isprintable() or c in "\t\n\r" for c in new.text):
+                    break
 
 
 def scan(text: str | None) -> list[tuple[str, int, int, int]]:

@@ -42,6 +42,27 @@ def test_secret_under_layers_maps_to_its_place(wrap):
     assert 6 <= start < end <= 6 + len(hidden) and depth >= 1
 
 
+@pytest.mark.parametrize("wrap", [
+    lambda s: base64.encodebytes(s).decode(),
+    lambda s: base64.encodebytes(s).decode().replace("\n", "\r\n  "),
+    lambda s: base64.encodebytes(s).decode().replace("\n", "\\n"),
+    lambda s: base64.encodebytes(gzip.compress(s)).decode(),
+    lambda s: base64.b64encode(zlib.compress(gzip.compress(s))).decode(),
+    lambda s: base64.b64encode(gzip.compress(b"first") + gzip.compress(s)).decode(),
+    lambda s: base64.b64encode("\u00a0\x00".encode() + s).decode(),
+])
+def test_secret_in_broken_lines_nested_compression_or_odd_characters(wrap):
+    words = " ".join(str(i * i) for i in range(7, 60))  # made up, as is the secret; it crosses the first line end
+    hidden = wrap(f"{words[:48]} password={'x1' * 6} {words}".encode())
+    found = scan(f"begin:\n{hidden}\nend of it")
+    assert [f[0] for f in found] == ["assign"] and 7 <= found[0][1] < found[0][2] <= 7 + len(hidden)
+
+
+def test_secret_in_broken_lines_maps_to_its_characters():
+    hidden = base64.encodebytes(b"-" * 51 + b" token=abcdefgh " + b"-" * 80).decode()  # made up
+    assert [f[:3] for f in scan(hidden)] == [("assign", 69, 89)] and hidden[76] == "\n"
+
+
 def test_plain_secrets_and_odd_texts():
     text = f"token: ab token=abcdef {ACCESS} {'0a' * 12} {'0a' * 11}"
     assert [(k, text[s:e]) for k, s, e, _ in scan(text)] == [
