@@ -14,23 +14,40 @@ from dqgate.llm.words import blocks, text_buffer
 
 UNDETERMINED = "und"
 
-#: Lengths of the n-grams in bytes, and the bits of their hash.
+#: Lengths of the n-grams in characters, and the bits of their hash.
 SIZES, BITS = (2, 3, 4), 16
 
-_LOWER = np.arange(256, dtype=np.uint32)
+_LOWER = np.arange(128, dtype=np.uint32)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 #: Blanks, digits and ASCII punctuation all read as one space.
 _LOWER[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
 
-def ngrams(data: np.ndarray) -> Iterator[np.ndarray]:
-    """Buckets of the n-grams of each length that start at each byte; the last ones wrap to spaces."""
-    byte = np.concatenate([_LOWER[data], np.full(max(SIZES) - 1, 32, dtype=np.uint32)])
+def characters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of UTF-8 texts, and where each text starts among them."""
+    first = (data & 0xC0) != 0x80
+    start = np.flatnonzero(first)
+    size = np.diff(np.append(start, len(data)))
+    code = data[start].astype(np.uint32)
+    plain = code < 128
+    code[plain] = _LOWER[code[plain]]
+    for i in range(1, 4):
+        longer = np.flatnonzero(size > i)
+        code[longer] |= data[start[longer] + i].astype(np.uint32) << np.uint32(8 * i)
+    return code, np.searchsorted(start, at)
+
+
+def ngrams(code: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
+    """Buckets of the n-grams of each length that start at each character; a text's last ones end in spaces."""
+    gap = max(SIZES) - 1
+    place = np.arange(len(code)) + gap * np.repeat(np.arange(len(at) - 1), np.diff(at))
+    spaced = np.full(len(code) + gap * (len(at) - 1), 32, dtype=np.uint32)
+    spaced[place] = code
     for size in SIZES:
-        code = np.full(len(data), size, dtype=np.uint32)
+        gram = np.full(len(spaced) - gap, size, dtype=np.uint32) if len(code) else code
         for i in range(size):
-            code = (code * np.uint32(0x01000193)) ^ byte[i : i + len(data)]
-        yield (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
+            gram = (gram * np.uint32(0x01000193)) ^ spaced[i : i + len(gram)]
+        yield ((gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS))[place]
 
 
 def learn(documents: DataFrame, most: int = 4000, text_column: str = "text",
@@ -47,7 +64,7 @@ def learn(documents: DataFrame, most: int = 4000, text_column: str = "text",
             data, at = text_buffer(batch.column(1))
             for i, language in enumerate(batch.column(0).to_pylist()):
                 total = totals.setdefault(language, np.zeros(1 << BITS, dtype=np.int64))
-                for grams in ngrams(data[at[i] : at[i + 1]]):
+                for grams in ngrams(*characters(data[at[i] : at[i + 1]], at[i : i + 2] - at[i])):
                     total += np.bincount(grams, minlength=1 << BITS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(totals), pa.string()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
@@ -80,14 +97,14 @@ def identify(documents: DataFrame, languages: list[str], weights: np.ndarray, te
             data, at = text_buffer(batch.column(batch.schema.get_field_index(text_column)))
             best, sure = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows)
             for i, j in blocks(at) if len(languages) else ():
-                part, starts = data[at[i] : at[j]], at[i:j] - at[i]
-                full = np.flatnonzero(np.diff(at[i : j + 1]))
+                code, first = characters(data[at[i] : at[j]], at[i : j + 1] - at[i])
+                full = np.flatnonzero(np.diff(first))
                 if not len(full):
                     continue
                 total = np.zeros((len(languages), len(full)))
-                for grams in ngrams(part):
+                for grams in ngrams(code, first):
                     for k, row in enumerate(table):
-                        total[k] += np.add.reduceat(row[grams], starts[full], dtype=np.float64)
+                        total[k] += np.add.reduceat(row[grams], first[full], dtype=np.float64)
                 total -= total.max(axis=0)
                 best[i + full] = total.argmax(axis=0)
                 sure[i + full] = 1 / np.exp(total).sum(axis=0)

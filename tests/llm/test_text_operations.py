@@ -12,10 +12,11 @@ import random
 import urllib.parse
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dqgate.llm.language import document_languages, identify, learn
+from dqgate.llm.language import characters, document_languages, identify, learn, ngrams
 from dqgate.llm.licenses import licensed
 from dqgate.llm.packing import encoder, pack, with_checksums
 from dqgate.llm.secrets import find_secrets, scan
@@ -136,6 +137,22 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang_pred"] for r in identify(rows, *learn(rows.limit(0))).collect()} == {"und"}
 
 
+def test_language_scores_do_not_depend_on_the_next_text(spark):
+    rows = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr"), (3, "это кот и собака", "ru")],
+                                 "doc_id long, text string, lang string")
+    model = learn(rows)
+    texts = ["th", "le", "кот", "é", "dog"]  # made up
+    together = identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), *model).collect()
+    for i, text in enumerate(texts):
+        alone = identify(spark.createDataFrame([(i, text)], "doc_id long, text string"), *model).first()
+        assert alone in together
+
+
+def test_language_ngrams_are_of_characters():
+    data = np.frombuffer("añA".encode() + "é漢".encode(), dtype=np.uint8)
+    assert [len(g) for g in ngrams(*characters(data, np.array([0, 4, 9])))] == [5, 5, 5]
+
+
 def test_toxicity_of_held_out_documents(spark):
     folder = scale_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
