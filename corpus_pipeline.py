@@ -17,13 +17,13 @@ from dqgate.llm.mixing import mixed
 from dqgate.llm.packing import pack, with_checksums
 from dqgate.llm.similar import similar_documents
 from dqgate.llm.tables import read_table, stored
-from dqgate.llm.toxicity import toxicity, trained_on
+from dqgate.llm.toxicity import TOXIC_FROM, toxicity, trained_on
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose probability of being toxic is below one half."""
+    """Documents whose probability of being toxic is too low to call them so."""
     score = toxicity(trained_on(spark, sf_dir, docs), F.col("text"))
-    return docs.withColumn("_toxicity", score).where(F.col("_toxicity") < 0.5).drop("_toxicity")
+    return docs.withColumn("_toxicity", score).where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ from dqgate.llm.tables import bounded_sample, held_out, read_table
 #: Savings are counted from 1 byte to this many.
 MOST_SAVED = 8
 
+#: Probability from which a text is toxic.
+TOXIC_FROM = 0.3
+
 #: Compression level; lower ones overlook matches as short as a word.
 LEVEL = 12
 
@@ -166,4 +169,4 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     score = toxicity(trained_on(spark, folder, documents), F.col("text"))
     return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.3).cast("int"))
+        "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -152,3 +152,10 @@ def test_pipeline_stages_keep_columns(spark):
         assert after.columns == docs.columns
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0 and packed.where("length > 1024").count() == 0
+
+
+def test_pipeline_drops_what_counts_as_toxic(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "trained_on", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "toxicity", lambda _, text: text.cast("double"))
+    rows = spark.createDataFrame([(1, "0.29"), (2, "0.3"), (3, "0.45"), (4, "0.9")], "doc_id long, text string")  # made-up scores
+    assert [r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, rows, "").collect()] == [1]
