@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dqgate.llm.language import characters, document_languages, identify, learn, ngrams
-from dqgate.llm.licenses import licensed
+from dqgate.llm.licenses import TEXTS, licensed
 from dqgate.llm.packing import encoder, pack, with_checksums
 from dqgate.llm.secrets import find_secrets, scan
 from dqgate.llm.toxicity import toxic_documents, toxicity
@@ -176,3 +176,15 @@ def test_licences_come_from_notices_and_directories(spark):
     assert found[1] == ("MIT", None) and found[2] == ("Apache-2.0", "h.example/a/b/") and found[3] == ("Apache-2.0", None)
     assert found[4] == (None, None) and found[5] == ("MIT", None) and found[6] == ("MIT", "h.example/a/")
     assert found[7] == (None, None) and found[100] == (None, None)
+
+
+def test_whole_licence_texts_and_notices_beside_other_text(spark):
+    texts = {f.stem: f.read_text() for f in TEXTS.glob("*.txt")}
+    rows = [(name, f"<pre>Copyright (c) 2024 Jane Doe\n\n{text}</pre>") for name, text in texts.items()]  # a made-up holder
+    rows += [(name, "<p>" + text.replace("\n\n", "</p><p>") + "</p>") for name, text in texts.items()]
+    rows += [("CC-BY-4.0", "<p>Copyright 2024 Jane Doe. Licensed under CC BY 4.0.</p>")]
+    rows += [(None, f"<p>The {i}th word of the text is in the list of words, and the rest of it is not.</p>" * 20) for i in range(60)]
+    pages = spark.createDataFrame([(i, f"http://h{i}.example/LICENSE", html) for i, (_, html) in enumerate(rows)],
+                                  "page_id long, url string, html string")
+    found = {r["page_id"]: r["license"] for r in licensed(pages).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
