@@ -18,6 +18,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,9 @@ from dqgate.llm.tables import read_table, stored
 #: Token ends merged in one piece.
 PIECE = 1 << 16
 #: Distinct words, and bytes of distinct words, from which on a block of documents closes.
-BLOCK_WORDS, BLOCK_BYTES = 300_000, 16 << 20
-#: Links of documents that are counted at a time.
-SLICE = 2_000_000
+BLOCK_WORDS, BLOCK_BYTES = 250_000, 16 << 20
+#: Words of documents whose links are counted at a time.
+SLICE = 300_000
 
 #: Split pattern of the byte-level tokenizer.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,25 +89,32 @@ class Tokenizers:
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         ranks = {bytes(byte[c] for c in token): i for token, i in ids.items() if i < 256 + len(merged)}
         self._a = tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.bytes_a = {i: token for token, i in ranks.items()}
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        self.bytes_b = {}
-        for i in range(self._b.get_piece_size()):
-            piece = self._b.id_to_piece(i)
-            if "▁" in piece.lstrip("▁"):
-                raise ValueError(f"{piece_file}: token {i} runs from a word into a space")
-            self.bytes_b[i] = bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
+        pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        if any("▁" in piece.lstrip("▁") for piece in pieces):
+            raise ValueError(f"{piece_file}: a token runs from a word into a space")
+        self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
+                         for i, piece in enumerate(pieces)]
+        self.size_a = np.zeros(len(ranks), dtype=np.int64)
+        self.size_a[list(ranks.values())] = list(map(len, ranks))
+        self.size_b = np.array(list(map(len, self._bytes_b)))
+        # Tokens as they stand in a list of groups: not last in their part of a group, and last.
+        self.texts = [f"{i}{mark}".encode() for n, marks in ((len(ranks), ",|"), (len(pieces), ",;")) for mark in marks for i in range(n)]
+        self.text_sizes = np.array(list(map(len, self.texts)))
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Tokens of words, each with a space before it, where they give back the words' bytes; else none."""
-        found_a, found_b = [], self._b.encode(words, num_threads=1)
+        found_a, found_b = [self._a.encode_ordinary(" " + word) for word in words], self._b.encode(words, num_threads=1)
         if "" in words:  # the piece model puts no space before nothing
             found_b[words.index("")] = [self._b.piece_to_id("▁")]
-        for at, word in enumerate(words):
-            a, b, whole = self._a.encode_ordinary(" " + word), found_b[at], b" " + word.encode()
-            if b"".join(map(self.bytes_b.__getitem__, b)) != whole or b"".join(map(self.bytes_a.__getitem__, a)) != whole:
-                a = found_b[at] = []
-            found_a.append(a)
+        # The byte-level tokenizer loses nothing. Words are looked at one by one only if some word of theirs differs.
+        whole = [b" " + word.encode() for word in words]
+        flat, first = _flat(found_b)
+        ends = np.append(0, np.cumsum(self.size_b[flat]))[first[1:]]
+        if (ends != np.cumsum(list(map(len, whole)))).any() or b"".join(map(self._bytes_b.__getitem__, flat.tolist())) != b"".join(whole):
+            for at, word in enumerate(whole):
+                if b"".join(map(self._bytes_b.__getitem__, found_b[at])) != word:
+                    found_a[at] = found_b[at] = []
         return found_a, found_b
 
 
@@ -128,9 +136,8 @@ class _Numbers(dict):
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All numbers in a row, and where each list starts."""
-    first = np.zeros(len(lists) + 1, dtype=np.int64)
-    np.cumsum(np.fromiter(map(len, lists), dtype=np.int64, count=len(lists)), out=first[1:])
-    return np.fromiter((x for part in lists for x in part), dtype=np.int64, count=int(first[-1])), first
+    first = np.append(0, np.cumsum(np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))))
+    return np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=int(first[-1])), first
 
 
 def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -138,50 +145,72 @@ def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(int(count.sum())) + np.repeat(start - np.cumsum(count) + count, count)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs."""
+    values = np.sort(values)
+    head = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, dtype=np.int64)
+    return values[head], np.diff(np.append(head, len(values)))
+
+
+def _word_links(tokenizers: Tokenizers, words: list[str]) -> tuple:
+    """For each word: tokens of either kind, groups, links, and its groups as text; then its links, and how often each occurs."""
+    (a, first_a), (b, first_b) = map(_flat, tokenizers.encode(words))
+    end_a, end_b = shared_ends(np.cumsum(tokenizers.size_a[a]), np.cumsum(tokenizers.size_b[b]))
+    cut_a, cut_b = np.append(0, end_a + 1), np.append(0, end_b + 1)
+    size_a, size_b = np.diff(cut_a), np.diff(cut_b)
+    groups = np.searchsorted(cut_a, first_a)  # words end where groups do
+    links = np.append(0, np.cumsum(size_a * size_b))
+    # Tokens of a group as text, those of a before those of b.
+    text = np.empty(len(a) + len(b), dtype=np.int64)
+    at_a, at_b = np.arange(len(a)) + np.repeat(cut_b[:-1], size_a), np.arange(len(b)) + np.repeat(cut_a[1:], size_b)
+    text[at_a], text[at_b] = a, b + 2 * len(tokenizers.size_a)
+    text[at_a[end_a]] += len(tokenizers.size_a)
+    text[at_b[end_b]] += len(tokenizers.size_b)
+    until = np.append(0, np.cumsum(tokenizers.text_sizes[text]))[first_a + first_b].tolist()
+    joined = b"".join(map(tokenizers.texts.__getitem__, text.tolist()))
+    texts = [joined[i:j] for i, j in zip(until, until[1:])]
+    # Equal tokens of a group count once, with their number, so a long group of repeated tokens stays small.
+    number = np.arange(len(size_a))
+    held_a, times_a = _distinct(np.repeat(number, size_a) << 32 | a)
+    held_b, times_b = _distinct(np.repeat(number, size_b) << 32 | b)
+    start_b = np.searchsorted(held_b >> 32, np.arange(len(size_a) + 1))
+    count = np.diff(start_b)[held_a >> 32]
+    other = _spread(start_b[held_a >> 32], count)
+    held_a = np.repeat(held_a, count)
+    pairs = (held_a & 0xFFFFFFFF) << 32 | held_b[other] & 0xFFFFFFFF
+    own = np.diff(np.searchsorted(held_a >> 32, groups))
+    counts = np.stack([np.diff(first_a), np.diff(first_b), np.diff(groups), np.diff(links[groups])])
+    return counts, texts, own, pairs, np.repeat(times_a, count) * times_b[other]
+
+
 class WordLinks:
-    """Groups and links of distinct words."""
-
-    def __init__(self, tokenizers: Tokenizers, words: list[str]):
-        lists = tokenizers.encode(words)
-        (a, first_a), (b, first_b) = map(_flat, lists)
-        sizes = [np.array([len(table.get(i, b"")) for i in range(max(table) + 1)]) for table in (tokenizers.bytes_a, tokenizers.bytes_b)]
-        end_a, end_b = shared_ends(np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b]))
-        cut_a, cut_b = np.append(0, end_a + 1), np.append(0, end_b + 1)
-        self.unreadable = np.diff(first_a) == 0
-        self.n_a, self.n_b = np.diff(first_a), np.diff(first_b)
-        groups = np.searchsorted(cut_a, first_a)  # words end where groups do
-        self.n_groups = np.diff(groups)
-        links = np.append(0, np.cumsum(np.diff(cut_a) * np.diff(cut_b)))
-        self.n_links = links[groups[1:]] - links[groups[:-1]]
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        texts = [f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}" for i, j, k, m in zip(
-            *(x.tolist() for x in (cut_a[:-1], cut_a[1:], cut_b[:-1], cut_b[1:])))]
-        self.texts = [";".join(texts[i:j]).encode() for i, j in zip(groups[:-1].tolist(), groups[1:].tolist())]
-        # Equal tokens of a group count once, with their number, so a long group of repeated tokens stays small.
-        number = np.arange(len(cut_a) - 1)
-        (held_a, times_a), (held_b, times_b) = (np.unique(np.repeat(number, np.diff(cut)) << 32 | token, return_counts=True)
-                                                for cut, token in ((cut_a, a), (cut_b, b)))
-        start_b = np.searchsorted(held_b >> 32, np.append(number, len(number)))
-        count = np.diff(start_b)[held_a >> 32]
-        other = _spread(start_b[held_a >> 32], count)
-        token_a = np.repeat(held_a, count)
-        self.times = np.repeat(times_a, count) * times_b[other]
-        self.pairs, self.link = np.unique((token_a & 0xFFFFFFFF) << 32 | held_b[other] & 0xFFFFFFFF, return_inverse=True)
-        self.first = np.searchsorted(token_a >> 32, groups)
+    """Groups and links of the distinct words of a block: those of word i are first[i] to first[i + 1]."""
+
+    def __init__(self, tokenizers: Tokenizers, words: list[str], part: int = 50_000):
+        parts = [_word_links(tokenizers, words[i : i + part]) for i in range(0, max(len(words), 1), part)]
+        self.counts = np.concatenate([p[0] for p in parts], axis=1)
+        self.texts = list(chain.from_iterable(p[1] for p in parts))
+        self.first = np.append(0, np.cumsum(np.concatenate([p[2] for p in parts])))
+        self.times = np.concatenate([p[4] for p in parts])
+        pairs = np.concatenate([p[3] for p in parts])
+        del parts
+        self.pairs = _distinct(pairs)[0]
+        self.link = np.searchsorted(self.pairs, pairs).astype(np.uint32)
 
 
 def _documents_with(links: WordLinks, words: list[np.ndarray]) -> np.ndarray:
     """How many of the documents, given by their words, hold each link."""
-    found = np.zeros(len(links.pairs), dtype=np.int64)
-    at, size = 0, np.diff(links.first)
+    found, size = np.zeros(len(links.pairs), dtype=np.int64), np.diff(links.first)
+    ends = np.cumsum([0, *map(len, words)])
+    at = 0
     while at < len(words):
-        keys, total, start = [], 0, at
-        while at < len(words) and (total == 0 or total < SLICE):
-            own = np.unique(words[at])
-            link = links.link[_spread(links.first[own], size[own])]
-            keys.append((at - start) * len(links.pairs) + link)
-            total, at = total + len(link), at + 1
-        found += np.bincount(np.unique(np.concatenate(keys)) % max(len(links.pairs), 1), minlength=len(links.pairs))
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE, "right")) - 1)
+        document = np.repeat(np.arange(to - at), np.diff(ends[at : to + 1]))
+        own = _distinct(document << 32 | np.concatenate(words[at:to]))[0]
+        word = own & 0xFFFFFFFF
+        held = _distinct(np.repeat(own >> 32 << 32, size[word]) | links.link[_spread(links.first[word], size[word])])[0]
+        found += np.bincount(held & 0xFFFFFFFF, minlength=len(found))
+        at = to
     return found
 
 
@@ -191,15 +220,14 @@ def _block(tokenizers: Tokenizers, block: int, numbers: _Numbers, rows: list[tup
     out, readable = [], []
     for doc_id, words in rows:
         words = np.frombuffer(words, dtype=np.uint32)
-        if not len(words) or links.unreadable[words].any():
+        if not len(words) or not links.counts[0, words].all():  # a word without tokens can't be read back
             out.append((block, doc_id, 0, 0, 0, 0, "", b"") + (None,) * 5)
             continue
         readable.append(words)
-        digest = hashlib.sha256(b";".join(map(links.texts.__getitem__, words.tolist()))).hexdigest()
-        counts = (int(x[words].sum()) for x in (links.n_a, links.n_b, links.n_groups, links.n_links))
-        out.append((block, doc_id, *counts, digest, words.tobytes()) + (None,) * 5)
+        digest = hashlib.sha256(b"".join(map(links.texts.__getitem__, words.tolist()))[:-1]).hexdigest()
+        out.append((block, doc_id, *links.counts[:, words].sum(axis=1).tolist(), digest, words.tobytes()) + (None,) * 5)
     out.append((block, None, None, None, None, None, None, None, links.first.astype(np.int64).tobytes(),
-                links.link.astype(np.uint32).tobytes(), links.times.astype(np.int64).tobytes(),
+                links.link.tobytes(), links.times.astype(np.int64).tobytes(),
                 links.pairs, _documents_with(links, readable)))
     kinds = [pa.int64()] * 6 + [pa.string()] + [pa.binary()] * 4 + [pa.list_(pa.int64())] * 2
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
