@@ -5,7 +5,8 @@ dump of one in files). :func:`decode` turns each payload into the typed record
 of a fixed schema with ``from_json``: unknown members are dropped, absent
 members and JSON nulls become NULL, a member of the wrong JSON type becomes NULL
 while its siblings survive, and a payload that is not a JSON object gives an
-all-NULL record. Text after a complete object is ignored.
+all-NULL record. Text after a complete object is ignored. Numbers in text
+fields keep the text they were sent as, which Spark's JSON functions rewrite.
 
 Decoding is strict JSON: single-quoted strings and the bare tokens ``NaN`` or
 ``Infinity`` make a payload unreadable. Everything runs as Spark expressions.
@@ -45,8 +46,41 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decoded_struct(value: Column, schema: T.StructType) -> Column:
-    return F.from_json(payload_text(value), schema, JSON_OPTIONS)
+# Marks a number sent in a place for text; no character of any text has this code point.
+_MARK = "\ufdd0"
+# The next number that is no part of a string, after everything before it.
+_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# What the parser may have written for a number, or for an object or array that holds one.
+_REWRITTEN = r'(?s)^(?:"?-?Infinity|-?[0-9]+(?:[.E].*)?$|[\[{].*(?:[0-9]|Infinity))'
+
+
+def with_record(df: DataFrame, value_col: str, schema: T.StructType, name: str = "_data") -> DataFrame:
+    """``df`` with the struct column ``name``, the record decoded from ``value_col``.
+
+    Only payloads with a number in a text field, alone or inside an object or array, are parsed again with their
+    numbers turned into marked strings. One that itself holds the marking character (U+FDD0) keeps the rewritten
+    numbers.
+    """
+    text = payload_text(F.col(value_col))
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    plain, sent = f"{name}_plain", f"{name}_sent"
+    df = df.withColumn(plain, F.from_json(text, schema, JSON_OPTIONS))
+    if not texts:
+        return df.withColumnRenamed(plain, name)
+    numbers = F.greatest(F.lit(False), *(F.coalesce(F.col(plain)[f].rlike(_REWRITTEN), F.lit(False)) for f in texts))
+    marked = F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
+    unmarked = ~text.contains(_MARK) & ~F.lower(text).contains("\\ufdd0")
+    df = df.withColumn(sent, F.when(numbers & unmarked, F.from_json(
+        marked, T.StructType([T.StructField(f, T.StringType()) for f in texts]), JSON_OPTIONS)))
+
+    def literal(field: str) -> Column:
+        value = F.col(sent)[field]
+        return F.when(value.startswith(_MARK), F.substring(value, 2, 1 << 30)).otherwise(
+            F.regexp_replace(value, f'"{_MARK}([^"]*+)"', "$1"))
+
+    fields = [F.when(F.col(sent).isNotNull(), literal(f.name)).otherwise(F.col(plain)[f.name]).alias(f.name)
+              if f.name in texts else F.col(plain)[f.name].alias(f.name) for f in schema.fields]
+    return df.withColumn(name, F.struct(*fields)).drop(plain, sent)
 
 
 def decode(
@@ -56,9 +90,8 @@ def decode(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """``keep`` columns followed by the fields of ``schema`` decoded from ``value_col``; one row per input row."""
-    data = decoded_struct(F.col(value_col), schema).alias("_data")
-    return df.select(*[F.col(c) for c in keep], data).select(*keep, *[F.col("_data").getField(f.name).alias(f.name)
-                                                                         for f in schema.fields])
+    rows = with_record(df.select(*keep, F.col(value_col).alias("_value")), "_value", schema)
+    return rows.select(*keep, *[F.col("_data").getField(f.name).alias(f.name) for f in schema.fields])
 
 
 def _raw_schema(schema: T.StructType) -> T.StructType:

@@ -30,7 +30,7 @@ from dqgate.operators.annotate import process_date_expr
 from dqgate.plans.gate import run_gate
 from dqgate.rules import Suite
 from dqgate.sources.layers import write_reports
-from dqgate.sources.messages import USER_PROFILE_SCHEMA, decoded_struct
+from dqgate.sources.messages import USER_PROFILE_SCHEMA, with_record
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +40,9 @@ BATCH_KEYS = ("process_date", "stream_id", "batch_id")
 def decode_stream(messages: DataFrame, schema: T.StructType = USER_PROFILE_SCHEMA, value_col: str = "value",
                   keep: Sequence[str] = ()) -> DataFrame:
     """Streaming rows: ``keep`` columns, the raw payload text, the record fields and ``process_date``."""
-    data = decoded_struct(F.col(value_col), schema).alias("_data")
-    staged = messages.select(*keep, F.make_valid_utf8(F.col(value_col).cast("string")).alias("raw_value"), data)
-    return staged.select(*keep, "raw_value", *[F.col("_data").getField(f.name).alias(f.name) for f in schema.fields],
+    raw = F.make_valid_utf8(F.col(value_col).cast("string")).alias("raw_value")
+    staged = messages.select(*keep, raw, F.col(value_col).alias("_value"))
+    return with_record(staged, "_value", schema).select(*keep, "raw_value", *[F.col("_data").getField(f.name).alias(f.name) for f in schema.fields],
                          process_date_expr().alias("process_date"))
 
 

@@ -93,6 +93,23 @@ def test_decode_keeps_text_members_and_drops_wrong_types(spark):
     assert rows[4]["age"] is None and rows[5]["id"] is None
 
 
+def test_decode_keeps_numbers_in_text_fields_as_sent(spark):
+    # Payloads made up for the test: numbers where text belongs, alone, nested, beside strings that look like them.
+    payloads = {
+        '{"name": 1.50, "role": 1e5, "id": -0, "age": 3, "salary": 1.5}': {"name": "1.50", "role": "1e5", "id": "-0", "age": 3, "salary": 1.5},
+        '{"extra_metadata": {"a": 1.50, "b": [1e400, -0.0, "x\\"1.5"]}, "name": "2.50"}':
+            {"extra_metadata": '{"a":1.50,"b":[1e400,-0.0,"x\\"1.5"]}', "name": "2.50"},
+        '{"extra_metadata": "{\\"a\\": 1.50}", "role": 123456789012345678901234567890} 1.5':
+            {"extra_metadata": '{"a": 1.50}', "role": "123456789012345678901234567890"},
+        '{"name": 1.5.5}': {}, '{"name": 1.50, "role"': {}, "[1.50]": {}, "1.50": {},
+        '{"name": "\\ufdd0", "role": 2.50}': {"name": "\ufdd0", "role": "2.5"},
+        '{"extra_metadata": [' + '"s 1.5", ' * 50_000 + "1.50]}": {"extra_metadata": "[" + '"s 1.5",' * 50_000 + "1.50]"},
+    }
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "k int, value string")
+    rows = {r["k"]: {k: v for k, v in r.asDict().items() if v is not None and k != "k"} for r in decode(df, keep=("k",)).collect()}
+    assert [rows[i] for i in range(len(payloads))] == list(payloads.values())
+
+
 def test_reports_replace_on_replay(spark, scratch):
     report = spark.createDataFrame([(1, "x")], "n int, s string")
     write_reports({"r": report}, scratch, batch_id=3)
