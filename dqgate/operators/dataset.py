@@ -5,8 +5,9 @@ result row per rule. The work is planned to scan as little as possible:
 
 * rules on the schema (column count, column names) read no data;
 * every scalar statistic of every rule (counts, min, max, mean, sum, standard
-  deviation, distinct counts, approximate quantiles, set presence) is one
-  expression of a single fused aggregate, so they cost one scan together;
+  deviation, approximate quantiles, set presence) is one expression of a single
+  fused aggregate, so they cost one scan together;
+* the distinct counts of all rules are one more aggregate over their columns;
 * rules that need their own grouping (offending values, the most common value,
   uniqueness, divergence, exact quantiles, order checks) each run one small
   distributed job, pre-aggregating by value so a hot value is one row.
@@ -55,18 +56,16 @@ QUANTILE_SCHEMA = T.StructType([
     T.StructField("in_range", T.BooleanType()),
 ])
 
-# Longer value lists are looked up among the distinct values instead of by one aggregate for each.
-LONG_LIST = 1000
 # Offending values reported per rule.
 REPORTED_VALUES = 5
 # Dataset rules whose own jobs may run at the same time.
 PARALLEL_RULE_JOBS = 4
 
 _STAT_FUNCS = {
-    "expect_column_min_to_be_between": lambda df, name: F.min(col(name)),
-    "expect_column_max_to_be_between": lambda df, name: F.max(col(name)),
-    "expect_column_mean_to_be_between": mean_of,
-    "expect_column_sum_to_be_between": lambda df, name: F.try_sum(col(name)),
+    "expect_column_min_to_be_between": lambda df, name, _: F.min(col(name)),
+    "expect_column_max_to_be_between": lambda df, name, _: F.max(col(name)),
+    "expect_column_mean_to_be_between": lambda df, name, _: mean_of(df, name),
+    "expect_column_sum_to_be_between": lambda df, name, _: F.try_sum(col(name)),
     "expect_column_stdev_to_be_between": stddev_of,
 }
 
@@ -105,50 +104,51 @@ def _text(v: Any) -> str | None:
     return str(v)
 
 
-def _value_set(values: Sequence[Any], dtype: T.DataType) -> tuple[list[Column], bool, int]:
-    """(distinct non-NULL literals coerced to ``dtype``, whether NULL is listed, listed values no value can equal)."""
-    lits, seen, has_null, unmatchable = [], set(), False, set()
-    for v in values:
-        if v is None:
-            has_null = True
-            continue
-        if dt.is_string(dtype):
-            key = ("s", v if isinstance(v, str) else json.dumps(v))
-        elif isinstance(v, (int, float)) and not isinstance(v, bool):
-            key = ("n", float(v))
-        else:
-            key = (type(v).__name__, str(v))
-        if key in seen or key in unmatchable:
-            continue
-        lit = literal_for(v, dtype)
-        if lit is _SKIP:
-            unmatchable.add(key)
-            continue
-        seen.add(key)
-        lits.append(lit)
-    return lits, has_null, len(unmatchable)
+class _ValueSet:
+    """The values a set rule lists, compared after conversion to the column's type.
 
+    ``count`` is the number of different values listed: NULL is one, and so is each text that no value of the type can equal.
+    """
 
-def _member(v: Column, lits: list[Column], has_null: bool) -> Column:
-    """Null-safe membership: NULL is a member only when NULL is listed."""
-    inside = F.coalesce(v.isin(*lits), F.lit(False)) if lits else F.lit(False)
-    return F.when(v.isNull(), F.lit(has_null)).otherwise(inside)
+    def __init__(self, values: Sequence[Any], dtype: T.DataType):
+        self.dtype, self.has_null = dtype, None in values
+        listed = [(v, literal_for(v, dtype)) for v in values if v is not None]
+        self.literals = [lit for _, lit in listed if lit is not _SKIP]
+        pairs = [F.struct(F.lit(v if isinstance(v, str) else json.dumps(v)).alias("text"),
+                          (F.lit(None).cast(dtype) if lit is _SKIP else lit).alias("value")) for v, lit in listed]
+        self.count = F.lit(int(self.has_null))
+        if pairs:
+            different = F.array_distinct(F.transform(F.array(*pairs), lambda p: F.struct(
+                F.when(p["value"].isNull(), p["text"]).alias("text"), p["value"].alias("value"))))
+            self.count = F.size(different) + self.count
+
+    def member(self, v: Column) -> Column:
+        """Null-safe membership: NULL is a member only when NULL is listed."""
+        inside = F.coalesce(v.isin(*self.literals), F.lit(False)) if self.literals else F.lit(False)
+        return F.when(v.isNull(), F.lit(self.has_null)).otherwise(inside)
+
+    def missing(self, v: Column) -> Column:
+        """Aggregate: how many of the listed values don't occur. At most the listed values are held."""
+        zero = F.when(v == 0, F.lit(0).cast(self.dtype)).otherwise(v) if dt.is_fractional_float(self.dtype) else v
+        present = F.size(F.collect_set(F.when(self.member(v), zero)))
+        null = F.coalesce(F.bool_or(v.isNull()), F.lit(False)).cast("int") if self.has_null else F.lit(0)
+        return self.count - present - null
 
 
 class _Plan:
     """Scalar aggregate expressions collected from all rules, evaluated in one pass."""
 
-    def __init__(self) -> None:
+    def __init__(self, deviations: Sequence[str]) -> None:
+        self.deviations = deviations  # numeric columns whose deviation some rule takes
         self.exprs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-        self._n = 0
-        self.distinct = False
+        self.distinct: list[Column] = []  # kept apart: Spark copies every row for each distinct count beside other aggregates
+        self.observable = True
 
     def add(self, expr: Column, distinct: bool = False, observable: bool = True) -> str:
-        """Register a scalar aggregate; ``distinct`` and subquery-based ones cannot be observed on a write."""
-        name = f"__m{self._n}"
-        self._n += 1
-        self.exprs.append(expr.alias(name))
-        self.distinct = self.distinct or distinct or not observable
+        """Register a scalar aggregate; subquery-based ones cannot be observed on a write."""
+        name = f"__m{len(self.exprs) + len(self.distinct)}"
+        (self.distinct if distinct else self.exprs).append(expr.alias(name))
+        self.observable = self.observable and observable
         return name
 
 
@@ -172,7 +172,8 @@ class DatasetPlan:
     def __init__(self, df: DataFrame, rules: Sequence[Rule]):
         self.df = df
         self.rules = [r for r in rules if r.kind == DATASET]
-        self._plan = _Plan()
+        self._plan = _Plan([r.column for r in self.rules if r.rule_type == "expect_column_stdev_to_be_between"
+                            and r.column in df.columns and dt.is_numeric(df.schema[r.column].dataType)])
         self._finishers: list[Any] = []
         columns = df.columns
         for rule in self.rules:
@@ -195,8 +196,8 @@ class DatasetPlan:
 
     @property
     def observable(self) -> bool:
-        """Whether the metrics can ride on a write as observed metrics (no distinct aggregates)."""
-        return not self._plan.distinct
+        """Whether the metrics can ride on a write as observed metrics."""
+        return self._plan.observable
 
     def metrics(self) -> dict[str, Any]:
         """The scalar metrics, computed in one aggregate pass over the planned frame."""
@@ -205,6 +206,8 @@ class DatasetPlan:
     def results(self, stats: dict[str, Any] | None = None) -> DataFrame:
         """Result frame; rules that need their own job run concurrently (Spark schedules them side by side)."""
         stats = self.metrics() if stats is None else stats
+        if self._plan.distinct:
+            stats = stats | self.df.agg(*self._plan.distinct).first().asDict()
 
         def finish(fin) -> Result:
             if not callable(fin):
@@ -250,7 +253,7 @@ def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
     if kind in _STAT_FUNCS:
         f = _numeric_field(df, rule)
         shifted = kind == "expect_column_stdev_to_be_between" and dt.is_integral(f.dataType)
-        name = plan.add(_STAT_FUNCS[kind](df, f.name).cast("double"), observable=not shifted)
+        name = plan.add(_STAT_FUNCS[kind](df, f.name, plan.deviations).cast("double"), observable=not shifted)
         return lambda s: Result(_within(s[name], lo, hi), _num(s[name]))
 
     if kind == "expect_column_unique_value_count_to_be_between":
@@ -279,23 +282,8 @@ def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
         return lambda s: Result(s[name] == s["__rows"], float(s[name]))
 
     if kind == "expect_column_distinct_values_to_contain_set":
-        dtype = df.schema[rule.column].dataType
-        lits, has_null, unmatchable = _value_set(kw["value_set"], dtype)
-        listed = len(lits) + int(has_null)
-        c = col(rule.column)
-        if len(lits) <= LONG_LIST:
-            names = [plan.add(F.bool_or(c.eqNullSafe(lit))) for lit in lits]
-            null_name = plan.add(F.bool_or(c.isNull())) if has_null else None
-
-            def contain(s):
-                present = sum(1 for n in names if s[n])
-                if null_name and s[null_name]:
-                    present += 1
-                missing = listed - present + unmatchable
-                return Result(missing == 0, float(missing))
-
-            return contain
-        return lambda s: _distinct_set_result(df, rule, "contain")
+        name = plan.add(_ValueSet(kw["value_set"], df.schema[rule.column].dataType).missing(col(rule.column)))
+        return lambda s: Result(s[name] == 0, float(s[name]))
 
     if kind == "expect_column_quantile_values_to_be_between":
         f = _numeric_field(df, rule)
@@ -329,8 +317,7 @@ def _prepare(df: DataFrame, rule: Rule, plan: _Plan):
         return median
 
     if kind in ("expect_column_distinct_values_to_be_in_set", "expect_column_distinct_values_to_equal_set"):
-        mode = "in" if kind.endswith("be_in_set") else "equal"
-        return lambda s: _distinct_set_result(df, rule, mode)
+        return lambda s: _distinct_set_result(df, rule, kind.endswith("equal_set"))
     if kind == "expect_column_most_common_value_to_be_in_set":
         return lambda s: _most_common(df, rule)
     if kind in ("expect_column_values_to_be_increasing", "expect_column_values_to_be_decreasing"):
@@ -382,37 +369,27 @@ def quantile_table(
     return df.sparkSession.createDataFrame(rows, QUANTILE_SCHEMA)
 
 
-def _distinct_set_result(df: DataFrame, rule: Rule, mode: str) -> Result:
-    """Subset, equality or containment of the column's distinct values and the listed set.
+def _distinct_set_result(df: DataFrame, rule: Rule, equal: bool) -> Result:
+    """Whether the column's distinct values all are in the listed set, or with ``equal`` are just that set.
 
     Members and offenders are counted among the distinct values; only a column
     with offenders needs a second query, which takes the first of them.
     """
-    dtype = df.schema[rule.column].dataType
-    values = rule.kwargs["value_set"]
-    lits, has_null, unmatchable = _value_set(values, dtype)
-    distinct = df.select(col(rule.column).alias("v")).distinct()
-    distinct = distinct.select("v", _member(F.col("v"), lits, has_null).alias("member"))
-    n_listed = len(lits) + int(has_null)
-    offenders, present = distinct.agg(F.count_if(~F.col("member")), F.count_if("member")).first()
-    missing = n_listed - present + unmatchable
-    if mode == "contain":
-        return Result(missing == 0, float(missing))
+    listed = _ValueSet(rule.kwargs["value_set"], df.schema[rule.column].dataType)
+    distinct = df.select(col(rule.column).alias("v")).distinct().select("v", listed.member(F.col("v")).alias("member"))
+    offenders, missing = distinct.agg(F.count_if(~F.col("member")), listed.count - F.count_if("member")).first()
     first = distinct.where(~F.col("member")).orderBy(
         F.col("v").asc_nulls_last()).limit(REPORTED_VALUES).collect() if offenders else []
     shown = [None if r["v"] is None else _text(r["v"]) for r in first]
-    if mode == "in":
-        return Result(offenders == 0, float(offenders), observed_values=shown)
-    return Result(offenders == 0 and missing == 0, float(offenders + missing), observed_values=shown)
+    wrong = offenders + missing if equal else offenders
+    return Result(wrong == 0, float(wrong), observed_values=shown)
 
 
 def _most_common(df: DataFrame, rule: Rule) -> Result:
-    dtype = df.schema[rule.column].dataType
-    lits, has_null, _ = _value_set(rule.kwargs["value_set"], dtype)
+    listed = _ValueSet(rule.kwargs["value_set"], df.schema[rule.column].dataType)
     counts = df.groupBy(col(rule.column).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
     top = counts.orderBy(F.col("cnt").desc(), F.col("v").asc_nulls_last()).limit(1).select(
-        "v", "cnt", F.when(F.col("v").isNull(), F.lit(False)).otherwise(_member(F.col("v"), lits, has_null)).alias("ok")
-    ).collect()
+        "v", "cnt", (F.col("v").isNotNull() & listed.member(F.col("v"))).alias("ok")).collect()
     if not top:
         return Result(False, None)
     row = top[0]

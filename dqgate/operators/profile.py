@@ -52,6 +52,7 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, approx: bool =
     """
     wanted = set(columns) if columns is not None else None
     fields = [f for f in df.schema.fields if wanted is None or f.name in wanted]
+    numeric = [f.name for f in fields if dt.is_numeric(f.dataType)]
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     for i, f in enumerate(fields):
         c = col(f.name)
@@ -63,14 +64,14 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, approx: bool =
                 F.min(c).cast("double").alias(f"lo{i}"),
                 F.max(c).cast("double").alias(f"hi{i}"),
                 mean_of(df, f.name).alias(f"mu{i}"),
-                stddev_of(df, f.name).alias(f"sd{i}"),
+                stddev_of(df, f.name, numeric).alias(f"sd{i}"),
                 F.try_sum(c).cast("double").alias(f"su{i}"),
             ]
     stats = df.agg(*aggs)
     none = F.lit(None).cast("double")
     entries = []
     for i, f in enumerate(fields):
-        numeric = moments and dt.is_numeric(f.dataType)
+        has_moments = moments and f.name in numeric
         entries.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("spark_type"),
@@ -79,11 +80,11 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, approx: bool =
             F.col("n").alias("row_count"),
             F.col(f"z{i}").alias("null_count"),
             F.col(f"d{i}").cast("long").alias("distinct_count"),
-            (F.col(f"lo{i}") if numeric else none).alias("min_value"),
-            (F.col(f"hi{i}") if numeric else none).alias("max_value"),
-            (F.col(f"mu{i}") if numeric else none).alias("mean"),
-            (F.col(f"sd{i}") if numeric else none).alias("stddev"),
-            (F.col(f"su{i}") if numeric else none).alias("sum_value"),
+            (F.col(f"lo{i}") if has_moments else none).alias("min_value"),
+            (F.col(f"hi{i}") if has_moments else none).alias("max_value"),
+            (F.col(f"mu{i}") if has_moments else none).alias("mean"),
+            (F.col(f"sd{i}") if has_moments else none).alias("stddev"),
+            (F.col(f"su{i}") if has_moments else none).alias("sum_value"),
         ))
     if not entries:
         return df.sparkSession.createDataFrame([], PROFILE_SCHEMA)

@@ -83,6 +83,7 @@ def column_stats(df: DataFrame, thresholds: Thresholds = Thresholds(),
     need = set(heuristics)
     aggs = [F.count(F.lit(1)).alias("n")]
     fields = df.schema.fields
+    numeric = [f.name for f in fields if dt.is_numeric(f.dataType)]
     for i, f in enumerate(fields):
         c = col(f.name)
         if need & {"not_null", "email", "unique"}:
@@ -90,7 +91,7 @@ def column_stats(df: DataFrame, thresholds: Thresholds = Thresholds(),
         if need & {"unique", "value_set"}:
             aggs.append(F.approx_count_distinct(_comparable(f), _SCREEN_RSD).alias(f"d{i}"))
         if "range" in need and dt.is_numeric(f.dataType):
-            aggs += [mean_of(df, f.name).alias(f"mu{i}"), stddev_of(df, f.name).alias(f"sd{i}"),
+            aggs += [mean_of(df, f.name).alias(f"mu{i}"), stddev_of(df, f.name, numeric).alias(f"sd{i}"),
                      F.min(c).cast("double").alias(f"lo{i}")]
         if "email" in need and dt.is_string(f.dataType):
             aggs.append(F.count_if(c.rlike(thresholds.email_regex)).alias(f"em{i}"))
@@ -134,7 +135,7 @@ def _suggestions_for(s: dict[str, Any], values: list[str] | None, t: Thresholds,
             out.append((name, NOT_NULL, None, None, 1.0, None))
         elif n and nulls / n < t.null_ratio:
             out.append((name, NOT_NULL, None, None, t.mostly_with_nulls, None))
-    if "unique" in only and distinct == n and n > 1:
+    if "unique" in only and nulls == 0 and distinct == n and n > 1:
         out.append((name, UNIQUE, None, None, 1.0, None))
     if "value_set" in only and values:
         out.append((name, IN_SET, None, None, None, values))

@@ -121,9 +121,9 @@ def run_gate(
 ) -> GateResult:
     """Validate ``df``, write silver and quarantine, and return the reports.
 
-    The row-rule counts, and the scalar statistics of the dataset rules when
-    none of them counts distinct values, are observed on the silver write, so
-    they cost no pass of their own. ``silver_drop`` names extra columns kept
+    The row-rule counts and the scalar statistics of the dataset rules are
+    observed on the silver write, so they cost no pass of their own; distinct
+    counts and deviations of integer columns do. ``silver_drop`` names extra columns kept
     out of silver (such as the raw payload, which quarantine keeps). With
     ``stamp=False`` the input already carries ``process_date``.
     ``replace_partitions`` makes the writes replace the partitions they touch

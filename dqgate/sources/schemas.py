@@ -9,15 +9,17 @@ VARIANT inside Spark, so any number of documents is handled in parallel.
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqgate.functions import types as dt
+from dqgate.sources.layers import shared_folder
 
-# Distinct type texts that may be resolved on the driver in one go. Type texts
-# of a schema registry are few; a larger set is refused rather than collected.
-MAX_TYPE_TEXTS = 100_000
+# Distinct type texts that are resolved at a time, since only the driver can call Spark's type parser.
+TYPE_BATCH = 10_000
 
 
 def parse_type_text(text: str | None) -> T.DataType | None:
@@ -34,29 +36,31 @@ def parse_type_text(text: str | None) -> T.DataType | None:
     return None if listed else parsed
 
 
-def type_table(spark, texts: list[str]) -> DataFrame:
-    """type_text, spark_type, category for each text (NULL type and category when unreadable)."""
-    rows = []
-    for text in texts:
-        parsed = parse_type_text(text)
-        rows.append((text, parsed.simpleString().lower() if parsed is not None else None, dt.category(parsed) if parsed is not None else None))
-    schema = T.StructType([T.StructField("type_text", T.StringType()), T.StructField("spark_type", T.StringType()),
-                           T.StructField("category", T.StringType())])
-    return spark.createDataFrame(rows, schema)
+def type_table(texts: DataFrame) -> DataFrame:
+    """``type_text``, ``spark_type`` and ``category`` for each row of ``type_text`` (NULL type and category when unreadable).
 
+    The driver holds one batch of texts at a time; all but the first go to a table in the shared folder.
+    """
+    spark = texts.sparkSession
+    schema = "type_text string, spark_type string, category string"
+    found, path, table = texts.toLocalIterator(), "", None
+    while batch := [(r["type_text"], parse_type_text(r["type_text"])) for r in islice(found, TYPE_BATCH)]:
+        resolved = spark.createDataFrame([(text, None, None) if kind is None else (
+            text, kind.simpleString().lower(), dt.category(kind)) for text, kind in batch], schema)
+        if table is None:
+            table = resolved
+        else:
+            path = path or shared_folder(spark, "type-texts")
+            resolved.write.mode("append").parquet(path)
+    if table is None:
+        return spark.createDataFrame([], schema)
+    return table.unionByName(spark.read.schema(schema).parquet(path)) if path else table
 
-def classify_fields(fields: DataFrame, type_col: str = "type_text") -> DataFrame:
-    """``fields`` plus ``spark_type`` (canonical short name) and ``category``.
 
-    The distinct type texts are resolved once with Spark's own type parser and
-    joined back as a broadcast table, whose size is checked first.
-    """
-    texts = fields.select(F.col(type_col).alias("type_text")).where(F.col("type_text").isNotNull()).distinct()
-    found = texts.limit(MAX_TYPE_TEXTS + 1).collect()
-    if len(found) > MAX_TYPE_TEXTS:
-        raise ValueError(f"more than {MAX_TYPE_TEXTS} distinct type texts; resolve them in batches")
-    table = type_table(fields.sparkSession, [r["type_text"] for r in found])
-    return fields.join(F.broadcast(table), fields[type_col] == table["type_text"], "left").drop(table["type_text"])
+def classify_fields(fields: DataFrame, type_col: str = "type_text") -> DataFrame:
+    """``fields`` plus ``spark_type`` (canonical short name) and ``category``; each distinct type text is parsed once."""
+    table = type_table(fields.select(F.col(type_col).alias("type_text")).where(F.col("type_text").isNotNull()).distinct())
+    return fields.join(table, fields[type_col] == table["type_text"], "left").drop(table["type_text"])
 
 
 def json_schema_properties(docs: DataFrame, id_col: str = "schema_id", json_col: str = "schema_json") -> DataFrame:

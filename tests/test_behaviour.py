@@ -13,6 +13,7 @@ from dqgate.operators.annotate import check_rows
 from dqgate.operators.contract import Property, check_contract
 from dqgate.plans.gate import validate
 from dqgate.rules import RuleError, Suite, check_rule, make_suite, rule_from_dict
+from dqgate.sources import schemas
 from dqgate.sources.schemas import classify_fields, json_schema_properties, parse_type_text
 from dqgate.sources.suites import shipped_suite
 from dqgate.streaming.gate import start_gate
@@ -131,6 +132,14 @@ def test_type_texts_name_one_type(spark):
         "YearMonthIntervalType()": "interval year to month", "a int, b int": None, "bigint": "bigint"}
 
 
+def test_type_texts_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(schemas, "TYPE_BATCH", 3)
+    texts = [f"decimal({n}, 2)" for n in range(3, 13)] + [None, "jsonb"]
+    rows = classify_fields(spark.createDataFrame([(t,) for t in texts * 2], "type_text string")).collect()
+    assert sorted((r["type_text"] or "", r["spark_type"]) for r in rows if r["spark_type"]) == sorted(
+        (t, t.replace(" ", "")) for t in texts[:10] * 2) and len(rows) == 24
+
+
 def test_stream_gate_needs_a_checkpoint(spark):
     stream = spark.readStream.format("rate").load()
     with pytest.raises(ValueError):

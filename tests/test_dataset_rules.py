@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from dqgate.operators.dataset import check_dataset, quantile_table
 from dqgate.operators.monotonic import count_order_violations
+from dqgate.operators.profile import profile
 from dqgate.operators.quantiles import exact_median, quantile_rank, values_at_ranks
 from dqgate.rules import rule_from_dict
 
@@ -277,3 +279,25 @@ def test_distinct_set_with_every_value_listed(spark):
         r = check_dataset(spark.range(5), [rule_from_dict({
             "type": f"expect_column_distinct_values_to_{kind}", "column": "id", "kwargs": {"value_set": [0, 1, 2, 3, 4]}})]).first()
         assert r["success"], kind
+
+
+def test_listed_values_compare_after_conversion(spark):
+    rows = [(5,), (6,), (None,)]
+    for more in (0, 1100):
+        listed = [5, "5", 6, 5.0, None, *range(100, 100 + more)]
+        for kind, missing in (("equal_set", more), ("contain_set", more)):
+            r = one(spark, rows, "x int", {"type": f"expect_column_distinct_values_to_{kind}", "column": "x",
+                                           "kwargs": {"value_set": listed}})
+            assert (r["success"], r["observed_num"]) == (not missing, missing)
+    zero = {"type": "expect_column_distinct_values_to_contain_set", "column": "x", "kwargs": {"value_set": [0, "0.0", 1e300, 3000000000]}}
+    assert one(spark, [(0.0,), (-0.0,)], "x double", zero)["observed_num"] == 2
+    assert one(spark, [(0,), (None,)], "x int", zero)["observed_num"] == 2
+
+
+def test_deviations_share_one_subquery(spark):
+    df = spark.range(1000).selectExpr("id + 1000000000000 AS a", "id % 7 AS b", "CAST(id AS double) AS c", "id AS d").repartition(3)
+    stats = profile(df, approx=True)
+    found = {r["column_name"]: r["stddev"] for r in stats.collect()}
+    assert found["a"] == pytest.approx(288.8194360957494, rel=1e-12) == found["d"]
+    plan = stats._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(set(re.findall(r"Subquery subquery#(\d+)", plan)) - set(re.findall(r"ReusedSubquery Subquery subquery#(\d+)", plan))) <= 1

@@ -37,6 +37,11 @@ def test_value_set_suggestions_use_the_full_distinct_set(spark):
     assert not suggest(five, heuristics=("value_set",)).collect()
 
 
+def test_column_with_a_null_is_never_suggested_as_unique(spark):
+    df = spark.range(400).selectExpr(*(f"nullif(xxhash64(id, {i}), xxhash64({i}L, {i})) AS c{i}" for i in range(80)), "id AS whole")
+    assert [r["column_name"] for r in suggest(df, heuristics=("unique",)).collect()] == ["whole"]
+
+
 def test_range_suggestion_clamps_at_zero(spark):
     base = [10.0 + 5 * s for s in (-1, 1)] * 50
     df = rows_for(spark, [1.0] + base[1:], "x double")
