@@ -1,12 +1,16 @@
 """Documents whose sets of word shingles overlap, joined exactly at scale.
 
 Two sets can only reach the threshold if they share a token within a short prefix,
-whatever order the tokens are in, as long as it is the same for all sets. So several
-orders each propose groups of sets that share prefix tokens, and only sets that meet
-under every order are compared. All orders put tokens first that a count-min sketch
-shows to occur once; since those can't be shared, a set with many of them is done
-at once. Equal sets are compared as one. Groups are compared in tiles of bounded
-size, and each tile returns no more links than connect its members.
+whatever order the tokens are in, as long as it is the same for all sets. Tokens are
+ordered by the number of sets that hold them, the rarest first, and ties differently
+in each of several orders; only pairs that share a prefix token under every order are
+compared. Counts come from sketches of fixed size, which can only make a token look
+more frequent: any order is valid, and a token that looks unshared is. A set whose
+prefix holds unshared tokens alone is done at once.
+
+Equal sets are compared as one. Large families of near copies would still make pairs
+by the square of their size. So each set is first compared with a few likely copies,
+and pairs are then sought only between sets that aren't in one family yet.
 """
 
 from __future__ import annotations
@@ -14,21 +18,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqgate.llm.components import components
-from dqgate.llm.sketch import may_repeat, repeated_items
+from dqgate.llm.sketch import may_repeat, occurrences, occurs, repeated_items
 from dqgate.llm.tables import read_table, stored
 from dqgate.llm.words import blocks, mix, split_words, text_buffer, window_starts, windows
 
 #: Token orders whose prefix filters must all agree, as the number that seeds each.
 ORDERS = (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0x243F6A8885A308D3)
 
-#: Sets and shingles in half a tile, about.
-TILE_SETS, TILE_SHINGLES = 1500, 1_500_000
+#: Orders whose least tokens name likely copies.
+SAMPLES = (0x452821E638D01377, 0x3BD39E10CB0EF593, 0x2F50F2A84C9DE5B1, 0x6C8E9CF570932BD5, 0x0D95748F728EB658)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -59,43 +62,41 @@ def _least_shared(n: np.ndarray, percent: int) -> np.ndarray:
     return -(-n * percent // 100)
 
 
-def _links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the similar pairs among some sets: members and the sets they hang on."""
-    n, size = len(sets), np.array([len(s) for s in sets], dtype=np.int64)
-    token, owner = np.concatenate(sets), np.repeat(np.arange(n), size)
-    order = np.argsort(token, kind="stable")
-    token, owner = token[order], owner[order]
-    head = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
-    count = np.diff(np.append(head, len(token)))
-    shared = np.zeros((n, n), dtype=np.float32)
-    common = np.flatnonzero(count > 24)
-    for k in range(0, len(common), 2048):  # frequent tokens by matrix product
-        part = common[k : k + 2048]
-        held = np.zeros((n, len(part)), dtype=np.float32)
-        held[np.concatenate([owner[head[t] : head[t] + count[t]] for t in part]), np.repeat(np.arange(len(part)), count[part])] = 1
-        shared += held @ held.T
-    rare = np.repeat((count > 1) & (count <= 24), count)
-    token, owner = token[rare], owner[rare]
-    for step in range(1, 24):  # the rest pair by pair
-        same = np.flatnonzero(token[step:] == token[:-step])
-        if not len(same):
-            break
-        pair, times = np.unique(owner[same] * n + owner[same + step], return_counts=True)
-        shared.ravel()[pair] += times
-    upper = np.triu(shared, 1)  # owners of a token are in order, so pairs count above the diagonal
-    both = size[:, None] + size[None, :]
-    a, b = np.nonzero((upper > 0) & (100 * upper.astype(np.int64) >= percent * (both - upper.astype(np.int64))))
-    label = np.arange(n)
-    while len(a):
-        low = np.minimum(label[a], label[b])
-        before = label.copy()
-        np.minimum.at(label, label[a], low)
-        np.minimum.at(label, label[b], low)
-        label = label[label]
-        if (label == before).all() and (label[a] == label[b]).all():
-            break
-    member = np.flatnonzero(label != np.arange(n))
-    return member, label[member]
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of sets that are similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
+                at = np.searchsorted(x, y)
+                both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
+                similar.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
+
+    near = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a").join(
+        sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
+    return near.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+
+
+def _near_copies(sets: DataFrame) -> DataFrame:
+    """Pairs that are likely similar: sets with the same least token in some order, each with one of them.
+
+    They only spare the search for all pairs the many pairs within large families.
+    """
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[int(mix(np.frombuffer(s.as_buffer(), dtype=np.uint64) ^ np.uint64(seed)).min()) >> 1 for seed in SAMPLES]
+                     for s in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["key", "least"])
+
+    marked = sets.select("key", "shingles").mapInArrow(least, "key long, least array<long>").select(
+        "key", F.posexplode("least").alias("turn", "token"))
+    # Another member is the one to compare with in every order.
+    chosen = marked.groupBy("turn", "token").agg(F.min_by("key", F.xxhash64("turn", "key")).alias("b"), F.count(F.lit(1)).alias("n"))
+    pairs = marked.join(chosen.where("n > 1"), ["turn", "token"]).where("key <> b")
+    return pairs.select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct()
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -131,59 +132,51 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     sets = stored(reduced.where("shingles is not null").groupBy("key").agg(
         F.first("shingles").alias("shingles"), F.first("n").alias("n"), F.min("doc_id").alias("doc_id")), "sets")
 
+    def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield from (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in batch.column(0))
+
+    bits.destroy()  # what follows reads written tables only
+    counters = spark.sparkContext.broadcast(occurrences(sets.select("shingles"), tokens))
+    families = stored(_verified(_near_copies(sets), sets, percent), "near-copies")
+    known = components(families)
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sets by prefix token; of those that share one in a batch, all but one already point to it."""
+        """Prefix tokens of sets under every order, with the order in the last two bits."""
         for batch in batches:
-            keys, out = batch.column(0).to_numpy(), []
-            for key, raw in zip(keys, batch.column(1)):
+            token, row = [], []
+            for i, raw in enumerate(batch.column(3)):
                 found = np.frombuffer(raw.as_buffer(), dtype=np.uint64)
-                repeated = may_repeat(bits.value, found, 1)
-                length = len(found) - int(_least_shared(np.int64(len(found)), percent)) + 1 - int((~repeated).sum())
+                times = occurs(counters.value, found)
+                shared = times > 1
+                length = len(found) - int(_least_shared(np.int64(len(found)), percent)) + 1 - int((~shared).sum())
+                if length <= 0:
+                    continue
+                rare = times[shared].astype(np.uint64) << np.uint64(55)
                 for turn, seed in enumerate(ORDERS):
-                    rank = np.sort(mix(found[repeated] ^ np.uint64(seed)))[:length]
-                    out.append((rank, np.full(len(rank), turn), np.full(len(rank), key)))
-            if not out:
-                continue
-            token, turn, key = map(np.concatenate, zip(*out))
-            order = np.lexsort((key, token, turn))
-            token, turn, key = token[order], turn[order], key[order]
-            head = np.ones(len(token), dtype=bool)
-            head[1:] = (token[1:] != token[:-1]) | (turn[1:] != turn[:-1])
-            pivot = key[np.maximum.accumulate(np.where(head, np.arange(len(key)), 0))]
-            pairs = np.unique(np.stack([turn[~head], key[~head], pivot[~head]]), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([token[head].view(np.int64), mix(pairs[1].astype(np.uint64)).view(np.int64)])),
-                 pa.array(np.concatenate([turn[head], pairs[0]]).astype(np.int32)),
-                 pa.array(np.concatenate([key[head], pairs[1]])), pa.array(np.concatenate([pivot[head], pairs[2]]))],
-                ["token", "turn", "key", "pivot"])
-
-    shared = sets.select("key", "shingles").mapInArrow(prefixes, "token long, turn int, key long, pivot long")
-    least = F.min("key").over(Window.partitionBy("turn", "token"))
-    seed = F.element_at(F.array(*(F.lit(s >> 1) for s in ORDERS)), F.col("turn") + 1)
-    # Nodes of different orders differ by a mask, so one search finds the groups of every order.
-    pointed = shared.withColumn("to", F.when(F.col("pivot") != F.col("key"), F.col("pivot")).otherwise(least))
-    edges = pointed.select(F.col("key").bitwiseXOR(seed).alias("a"), F.col("to").bitwiseXOR(seed).alias("b"))
-    groups = components(edges)
-    bits.destroy()  # what follows reads written tables only
-    names = F.explode(F.array(*(F.struct(F.lit(i).alias("turn"), F.col("key").bitwiseXOR(F.lit(s >> 1)).alias("node"))
-                                for i, s in enumerate(ORDERS))))
-    meeting = sets.select("key", "n", names.alias("at")).select("key", "n", "at.turn", "at.node").join(groups, "node")
-    meeting = meeting.groupBy("key", "n").agg(F.array_sort(F.collect_list(F.struct("turn", "label"))).alias("labels"))
-    meeting = meeting.where(F.size("labels") == len(ORDERS)).select("key", "n", F.xxhash64("labels").alias("group"))
-    whole = meeting.groupBy("group").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("words")).where("sets > 1").select(
-        "group", F.greatest(F.ceil(F.col("sets") / TILE_SETS), F.ceil(F.col("words") / TILE_SHINGLES)).alias("parts"))
-    part = F.pmod(F.xxhash64("key"), F.col("parts"))
-    tiles = F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda other: F.struct(
-        F.least(F.col("part"), other).alias("low"), F.greatest(F.col("part"), other).alias("high"))))
-    placed = meeting.join(whole, "group").withColumn("part", part).select("key", "group", tiles.alias("tile"))
-
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        keys = tile["key"].to_numpy()
-        member, root = _links([np.frombuffer(s, dtype=np.uint64) for s in tile["shingles"]], percent)
-        return pd.DataFrame({"a": keys[member], "b": keys[root]})
-
-    links = placed.join(sets.select("key", "shingles"), "key").groupBy("group", "tile").applyInPandas(compare, "a long, b long")
-    linked = components(links)
+                    rank = rare | mix(found[shared] ^ np.uint64(seed)) >> np.uint64(9)
+                    rank = rank if len(rank) <= length else np.partition(rank, length - 1)[:length]
+                    token.append(rank & ~np.uint64(3) | np.uint64(turn))
+                    row.append(np.full(len(rank), i))
+            if token:
+                row = pa.array(np.concatenate(row))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(token).view(np.int64)), *(
+                    batch.column(k).take(row) for k in range(3))], ["token", "key", "n", "family"])
+
+    family = F.coalesce("label", "key").alias("family")
+    placed = sets.join(known.withColumnRenamed("node", "key"), "key", "left").select("key", "n", family, "shingles").mapInArrow(
+        prefixes, "token long, key long, n long, family long")
+    same = Window.partitionBy("token")
+    # Within a family all is settled, so only tokens that several families share lead to pairs.
+    shared = stored(placed.select("*", F.min("family").over(same).alias("low"), F.max("family").over(same).alias("high")).where(
+        "low <> high").drop("low", "high"), "shared-tokens")
+    counters.destroy()
+    other = shared.select("token", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "family")))
+    fits = (F.col("key") < F.col("other_key")) & (F.col("family") != F.col("other_family")) & (
+        100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+    pairs = shared.join(other, "token").where(fits).groupBy(F.col("key").alias("a"), F.col("other_key").alias("b")).agg(
+        F.bit_or(F.expr("shiftleft(1, CAST(token & 3 AS int))")).alias("orders"))
+    pairs = pairs.where(F.col("orders") == (1 << len(ORDERS)) - 1).select("a", "b")
+    linked = components(families.unionByName(_verified(pairs, sets, percent)))
     named = linked.join(sets.select(F.col("key").alias("node"), "doc_id"), "node")
     label = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = named.join(label, "label").select(F.col("node").alias("key"), "component_id")

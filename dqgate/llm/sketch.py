@@ -20,6 +20,8 @@ BITS = 28
 _SLICE = 22
 #: Positions that a task gathers before it sends them.
 _GATHER = 6_000_000
+#: Counters of an exact count of items, and those that one task merges, as powers of two: one byte each when broadcast (32 MB).
+_COUNTERS, _PART = 25, 20
 _TURN = [np.uint64(x) for x in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -97,6 +99,55 @@ def repeated_items(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.
     return found
 
 
+def occurrences(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """Counters of hashed items, up to 255; :func:`occurs` reads them. Items that share a counter add up."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, n = [], 0
+        for batch in batches:
+            for hashes in items(batch):
+                gathered.append(_counter(hashes))
+                n += len(hashes)
+                if n > _GATHER:
+                    yield from sent(gathered)
+                    gathered, n = [], 0
+        yield from sent(gathered)
+
+    def sent(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if gathered:
+            at, times = np.unique(np.concatenate(gathered), return_counts=True)
+            cut = np.searchsorted(at, np.arange(0, (1 << _COUNTERS) + 1, 1 << _PART))
+            rows = [(i, _gaps(at[a:b], i << _PART), np.minimum(times[a:b], 255).astype(np.uint8).tobytes())
+                    for i, (a, b) in enumerate(zip(cut, cut[1:])) if a < b]
+            kinds = (pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "at", "times"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, at, times in zip(*(c.to_pylist() for c in batch.columns)):
+                counter = counters.setdefault(i, np.zeros(1 << _PART, dtype=np.uint8))
+                at = _positions(at)
+                counter[at] = np.minimum(counter[at] + np.frombuffer(times, dtype=np.uint8).astype(np.uint16), 255)
+        yield pa.RecordBatch.from_arrays([pa.array(list(counters), pa.int32()), pa.array(
+            [zlib.compress(c, 1) for c in counters.values()], pa.binary())], ["part", "counters"])
+
+    found = np.zeros(1 << _COUNTERS, dtype=np.uint8)
+    counted = df.mapInArrow(count, "part int, at binary, times binary").repartition("part")
+    for i, part in counted.mapInArrow(merge, "part int, counters binary").toLocalIterator():
+        found[i << _PART : (i + 1) << _PART] = np.frombuffer(zlib.decompress(part), dtype=np.uint8)
+    return found
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return ((hashes * _TURN[1]) >> np.uint64(64 - _COUNTERS)).astype(np.uint32)
+
+
+def occurs(counters: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How often items occur: never less than this says up to 255, which stands for any number above, too."""
+    return counters[_counter(hashes)]
+
+
 def may_repeat(bits: np.ndarray, hashes: np.ndarray, depth: int) -> np.ndarray:
     """True for items that may occur more than once, and for all that do."""
     result = np.ones(len(hashes), dtype=bool)
