@@ -218,7 +218,9 @@ def lint_suites(spark: SparkSession, base: str) -> DataFrame:
     bound or share that is no number, a set or list that is no array, a regex that does not compile).
     """
     targets = target_columns(spark, base)
-    args = F.try_parse_json("kwargs_json")
+    # Text after the object is overlooked alone, but not as the only item of an array.
+    whole = F.json_array_length(F.concat(F.lit("["), "kwargs_json", F.lit("]"))) == 1
+    args = F.when(whole, F.try_parse_json("kwargs_json"))
     kinds = F.from_json(F.to_json(F.try_variant_get(args, "$", "map<string,variant>")), "map<string,string>")
 
     def kind(name: str):

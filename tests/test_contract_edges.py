@@ -49,6 +49,7 @@ def test_lint_names_the_first_problem(spark, scratch):
     between, match = "expect_column_values_to_be_between", "expect_column_values_to_match_regex"
     rows = [  # (type, column, arguments, first problem)
         ("expect_nothing", "nowhere", "{", "unknown_type"), (between, "nowhere", "[1]", "bad_kwargs"),
+        (between, "age", '{"min_value": 1} x', "bad_kwargs"),
         (between, "Age", '{"min_value": "1"}', "missing_column"), (between, "age", '{"min_value": "1"}', "bad_argument"),
         (between, "age", '{"min_value": null, "max_value": 1.5}', None), (match, "email", '{"regex": "[a-z"}', "bad_argument"),
         (match, "email", '{"regex": "[a-z]"}', None), (match, "email", '{"regex_list": "x"}', "bad_argument"),
