@@ -10,7 +10,9 @@ prefix holds unshared tokens alone is done at once.
 
 Equal sets are compared as one. Large families of near copies would still make pairs
 by the square of their size. So each set is first compared with a few likely copies,
-and pairs are then sought only between sets that aren't in one family yet.
+and more pairs are sought only between sets that aren't in one family yet. Sets that
+common prefix tokens connect under every order form clusters, which are compared in
+tiles of bounded size; each tile returns no more links than connect its members.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dqgate.functions.row_rules import all_of
 from dqgate.llm.components import components
 from dqgate.llm.sketch import may_repeat, occurrences, occurs, repeated_items
 from dqgate.llm.tables import read_table, stored
@@ -30,6 +34,12 @@ from dqgate.llm.words import blocks, mix, split_words, text_buffer, window_start
 #: Token orders whose prefix filters must all agree, as the number that seeds each.
 ORDERS = (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0x243F6A8885A308D3)
 
+#: Sets from which on a prefix token is common: sets with such tokens are compared in clusters instead of pair by pair.
+COMMON = 16
+
+#: Sets and shingles in half a tile, about.
+TILE_SETS, TILE_SHINGLES = 1500, 1_500_000
+
 #: Orders whose least tokens name likely copies.
 SAMPLES = (0x452821E638D01377, 0x3BD39E10CB0EF593, 0x2F50F2A84C9DE5B1, 0x6C8E9CF570932BD5, 0x0D95748F728EB658)
 
@@ -62,6 +72,45 @@ def _least_shared(n: np.ndarray, percent: int) -> np.ndarray:
     return -(-n * percent // 100)
 
 
+def _links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the similar pairs among some sets: members and the sets they hang on."""
+    n, size = len(sets), np.array([len(s) for s in sets], dtype=np.int64)
+    token, owner = np.concatenate(sets), np.repeat(np.arange(n), size)
+    order = np.argsort(token, kind="stable")
+    token, owner = token[order], owner[order]
+    head = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+    count = np.diff(np.append(head, len(token)))
+    shared = np.zeros((n, n), dtype=np.float32)
+    common = np.flatnonzero(count > 24)
+    for k in range(0, len(common), 2048):  # frequent tokens by matrix product
+        part = common[k : k + 2048]
+        held = np.zeros((n, len(part)), dtype=np.float32)
+        held[np.concatenate([owner[head[t] : head[t] + count[t]] for t in part]), np.repeat(np.arange(len(part)), count[part])] = 1
+        shared += held @ held.T
+    rare = np.repeat((count > 1) & (count <= 24), count)
+    token, owner = token[rare], owner[rare]
+    for step in range(1, 24):  # the rest pair by pair
+        same = np.flatnonzero(token[step:] == token[:-step])
+        if not len(same):
+            break
+        pair, times = np.unique(owner[same] * n + owner[same + step], return_counts=True)
+        shared.ravel()[pair] += times
+    upper = np.triu(shared, 1)  # owners of a token are in order, so pairs count above the diagonal
+    both = size[:, None] + size[None, :]
+    a, b = np.nonzero((upper > 0) & (100 * upper.astype(np.int64) >= percent * (both - upper.astype(np.int64))))
+    label = np.arange(n)
+    while len(a):
+        low = np.minimum(label[a], label[b])
+        before = label.copy()
+        np.minimum.at(label, label[a], low)
+        np.minimum.at(label, label[b], low)
+        label = label[label]
+        if (label == before).all() and (label[a] == label[b]).all():
+            break
+    member = np.flatnonzero(label != np.arange(n))
+    return member, label[member]
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of sets that are similar."""
 
@@ -99,6 +148,50 @@ def _near_copies(sets: DataFrame) -> DataFrame:
     return pairs.select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct()
 
 
+def _clusters(common: DataFrame) -> DataFrame:
+    """Sets connected by common prefix tokens: ``key`` and for every order the ``clusters``, null where it has none."""
+    order = F.expr("CAST(token & 3 AS int)")
+    seed = F.element_at(F.array(*(F.lit(s >> 1) for s in ORDERS)), order + 1)
+    # Nodes of different orders differ by a mask, so one search finds the clusters of every order.
+    node = F.col("key").bitwiseXOR(seed)
+    found = components(common.select(node.alias("a"), F.col("first").bitwiseXOR(seed).alias("b")))
+    members = common.select("key", order.alias("turn"), node.alias("node")).distinct().join(found, "node")
+    return members.groupBy("key").agg(F.array(*(F.max(F.when(F.col("turn") == i, F.col("label"))) for i in range(len(ORDERS)))).alias("clusters"))
+
+
+def _pairs(rare: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that meet under every order, in a rare prefix token or a cluster, but not in clusters alone."""
+    other = rare.select("token", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "family")))
+    fits = (F.col("key") < F.col("other_key")) & (F.col("family") != F.col("other_family")) & (
+        100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+    met = rare.join(other, "token").where(fits).groupBy(F.col("key").alias("a"), F.col("other_key").alias("b")).agg(
+        *(F.bool_or(F.expr(f"token & 3 = {i}")).alias(f"met_{i}") for i in range(len(ORDERS))))
+    for side in ("a", "b"):
+        met = met.join(clusters.select(F.col("key").alias(side), F.col("clusters").alias(f"of_{side}")), side, "left")
+    together = [F.coalesce(F.col("of_a")[i] == F.col("of_b")[i], F.lit(False)) for i in range(len(ORDERS))]
+    everywhere = all_of([F.col(f"met_{i}") | t for i, t in enumerate(together)])
+    return met.where(everywhere & ~all_of(together)).select("a", "b")
+
+
+def _links_in_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that are in one cluster under every order, compared in tiles of bounded size."""
+    meeting = clusters.where(all_of([F.col("clusters")[i].isNotNull() for i in range(len(ORDERS))])).join(
+        sets.select("key", "n"), "key").select("key", "n", F.xxhash64("clusters").alias("group"))
+    whole = meeting.groupBy("group").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("words")).where("sets > 1").select(
+        "group", F.greatest(F.ceil(F.col("sets") / TILE_SETS), F.ceil(F.col("words") / TILE_SHINGLES)).alias("parts"))
+    part = F.pmod(F.xxhash64("key"), F.col("parts"))
+    tiles = F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda other: F.struct(
+        F.least(F.col("part"), other).alias("low"), F.greatest(F.col("part"), other).alias("high"))))
+    placed = meeting.join(whole, "group").withColumn("part", part).select("key", "group", tiles.alias("tile"))
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        keys = tile["key"].to_numpy()
+        member, root = _links([np.frombuffer(s, dtype=np.uint64) for s in tile["shingles"]], percent)
+        return pd.DataFrame({"a": keys[member], "b": keys[root]})
+
+    return placed.join(sets.select("key", "shingles"), "key").groupBy("group", "tile").applyInPandas(compare, "a long, b long")
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Documents with the number of their shingles and the component they belong to.
 
@@ -166,17 +259,16 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     placed = sets.join(known.withColumnRenamed("node", "key"), "key", "left").select("key", "n", family, "shingles").mapInArrow(
         prefixes, "token long, key long, n long, family long")
     same = Window.partitionBy("token")
-    # Within a family all is settled, so only tokens that several families share lead to pairs.
-    shared = stored(placed.select("*", F.min("family").over(same).alias("low"), F.max("family").over(same).alias("high")).where(
-        "low <> high").drop("low", "high"), "shared-tokens")
+    # Within a family all is settled, so only tokens that several families share lead to comparisons.
+    shared = stored(placed.select(
+        "*", F.min("family").over(same).alias("low"), F.max("family").over(same).alias("high"),
+        F.min("key").over(same).alias("first"), F.count(F.lit(1)).over(same).alias("sets")).where("low <> high").drop(
+        "low", "high"), "shared-tokens")
     counters.destroy()
-    other = shared.select("token", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "family")))
-    fits = (F.col("key") < F.col("other_key")) & (F.col("family") != F.col("other_family")) & (
-        100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
-    pairs = shared.join(other, "token").where(fits).groupBy(F.col("key").alias("a"), F.col("other_key").alias("b")).agg(
-        F.bit_or(F.expr("shiftleft(1, CAST(token & 3 AS int))")).alias("orders"))
-    pairs = pairs.where(F.col("orders") == (1 << len(ORDERS)) - 1).select("a", "b")
-    linked = components(families.unionByName(_verified(pairs, sets, percent)))
+    clusters = stored(_clusters(shared.where(F.col("sets") >= COMMON)), "clusters")
+    pairs = _pairs(shared.where(F.col("sets") < COMMON), clusters, percent)
+    linked = components(families.unionByName(_verified(pairs, sets, percent)).unionByName(
+        _links_in_clusters(clusters, sets, percent)))
     named = linked.join(sets.select(F.col("key").alias("node"), "doc_id"), "node")
     label = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = named.join(label, "label").select(F.col("node").alias("key"), "component_id")

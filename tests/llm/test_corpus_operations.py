@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dqgate.llm import similar
 from dqgate.llm.components import components
 from dqgate.llm.copies import exact_copies, without_copies
 from dqgate.llm.mixing import flow, mix, targets
@@ -68,7 +69,11 @@ def test_one_of_fully_repeated_rows_stays(spark):
     assert without_copies(rows.limit(0)).count() == 0
 
 
-def test_similar_documents_match_brute_force(spark):
+@pytest.mark.parametrize("common, tile", [(2, 7), (4, 1500), (1000, 1500)])
+def test_similar_documents_match_brute_force(spark, monkeypatch, common, tile):
+    monkeypatch.setattr(similar, "COMMON", common)
+    monkeypatch.setattr(similar, "TILE_SETS", tile)
+    monkeypatch.setattr(similar, "SAMPLES", similar.SAMPLES[:1])  # leaves more to the exact search
     rows = corpus(2, 160)
     sets = {}
     for i, text in rows:
