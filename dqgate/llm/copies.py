@@ -123,9 +123,10 @@ def exact_copies(documents: DataFrame, digest: Callable[[Column], Column] = sha2
 def without_copies(documents: DataFrame) -> DataFrame:
     """The documents that stay, one for each text, with their columns."""
     documents = on_files(documents)
-    dropped = exact_copies(documents).where("not kept").select(F.col("at.file").alias("_file"), F.col("at.row").alias("_row"))
-    here = documents.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return here.join(dropped, ["_file", "_row"], "left_anti").select(documents.columns)
+    dropped = exact_copies(documents).where("not kept").select("at")
+    here = documents.select(F.struct("*").alias("document"), F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("at"))
+    return here.join(dropped, "at", "left_anti").select("document.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,7 +146,8 @@ def mix(documents: DataFrame, quota: Mapping[str | None, float], seed: int = 11,
     chosen = edge.where(F.col("slice") == F.col("last") + 1).groupBy("group").applyInPandas(fill, edge.schema)
     settled = rows.where(F.col("slice") != F.col("last") + 1).withColumn("extra", F.col("slice") <= F.col("last"))
     return chosen.unionByName(settled).withColumn(
-        "copies", F.col("whole") + F.when(F.col("extra"), 1).otherwise(0)).drop(
+        # An empty document can be in the last slice of a source that is taken in full as often as it may be.
+        "copies", F.least(F.col("whole") + F.when(F.col("extra"), 1).otherwise(0), F.lit(copies))).drop(
         "group", "whole", "rest", "slices", "draw", "slice", "last", "below", "extra")
 
 

@@ -196,17 +196,18 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     """Documents with the number of their shingles and the component they belong to.
 
     Two documents link when their sets' intersection is at least ``percent`` of the union. Returns ``doc_id``,
-    ``n_shingles`` and ``component_id``, the smallest id reachable by links. Documents without words, null texts
+    ``n_shingles``, ``component_id``, the smallest id reachable by links, and ``text_hash`` (``xxhash64`` of the text), which
+    tells rows that repeat an id apart. Documents without words, null texts
     included, link with nothing. A null id is reported as such and names a component only if the document is alone.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
 
     def shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, found, _ in shingle_sets(batch.column(1), size):
             yield found
 
-    bits = spark.sparkContext.broadcast(repeated_items(texts, shingles, 1))
+    bits = spark.sparkContext.broadcast(repeated_items(texts.drop("text_hash"), shingles, 1))
 
     def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,10 +219,10 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
                 key = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64)).view(np.int64)
                 sets = [found[first[k] : first[k + 1]].tobytes() if open_[k] else None for k in range(len(n))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, len(n)), pa.array(n, pa.int64()), pa.array(key), pa.array(sets, pa.binary())],
-                    ["doc_id", "n", "key", "shingles"])
+                    [batch.column(0).slice(i, len(n)), batch.column(2).slice(i, len(n)), pa.array(n, pa.int64()), pa.array(key),
+                     pa.array(sets, pa.binary())], ["doc_id", "text_hash", "n", "key", "shingles"])
 
-    reduced = stored(texts.mapInArrow(reduce_texts, "doc_id bigint, n bigint, key bigint, shingles binary"), "shingles")
+    reduced = stored(texts.mapInArrow(reduce_texts, "doc_id bigint, text_hash bigint, n bigint, key bigint, shingles binary"), "shingles")
     sets = stored(reduced.where("shingles is not null").groupBy("key").agg(
         F.first("shingles").alias("shingles"), F.first("n").alias("n"), F.min("doc_id").alias("doc_id")), "sets")
 
@@ -274,11 +275,11 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     named = named.join(label, "label").select(F.col("node").alias("key"), "component_id")
     alone = sets.select("key", F.col("doc_id").alias("own")).join(named, "key", "left").select(
         "key", F.coalesce("component_id", "own").alias("component_id"))
-    return reduced.select("doc_id", F.col("n").alias("n_shingles"), F.when(
+    return reduced.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), F.when(
         F.col("n") > 0, F.col("key")).otherwise(F.xxhash64("doc_id")).alias("key")).join(alone, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
 
 
 def document_families(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate families of all documents."""
-    return similar_documents(read_table(spark, folder, "documents"))
+    return similar_documents(read_table(spark, folder, "documents")).drop("text_hash")

@@ -164,3 +164,21 @@ def test_pipeline_drops_what_counts_as_toxic(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "toxicity", lambda _, text: text.cast("double"))
     rows = spark.createDataFrame([(1, "0.29"), (2, "0.3"), (3, "0.45"), (4, "0.9")], "doc_id long, text string")  # made-up scores
     assert [r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, rows, "").collect()] == [1]
+
+
+def test_stages_keep_rows_and_columns_unharmed(spark, monkeypatch):
+    """Repeated ids, empty texts, and columns named like those that the stages might use."""
+    monkeypatch.setattr(corpus_pipeline, "trained_on", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "toxicity", lambda _, text: F.lit(0.0))
+    near = " ".join(f"w{i}" for i in range(100))
+    texts = [(1, near), (2, near + " more"), (2, "a text of its own with no copy anywhere"), (3, ""), (None, "none")]
+    names = ["_toxicity", "_file", "_row", "_copies", "_id", "_copy", "id", "at", "copies", "text_hash", "document", "size", "key"]
+    docs = spark.createDataFrame([(i, text, None, *range(len(names))) for i, text in texts], ", ".join(
+        ["doc_id long", "text string", "source string", *(f"{n} int" for n in names)]))
+    expected = {"toxicity": 5, "exact copies": 5, "similar documents": 4}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, "")
+        rows = after.collect()
+        assert after.columns == docs.columns and all(tuple(r)[3:] == tuple(range(len(names))) for r in rows)
+        assert len(rows) == expected.get(name, len(rows)) and max(map(rows.count, rows)) <= 2
+        assert name != "similar documents" or near + " more" not in [r["text"] for r in rows]
