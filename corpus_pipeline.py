@@ -22,8 +22,7 @@ from dqgate.llm.toxicity import TOXIC_FROM, toxicity, trained_on
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is too low to call them so."""
-    score = toxicity(trained_on(spark, sf_dir, docs), F.col("text"))
-    return docs.withColumn("_toxicity", score).where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    return docs.where(toxicity(trained_on(spark, sf_dir, docs), F.col("text")) < TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,17 +31,20 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each family of near-duplicates, the document with the smallest id; documents without an id all stay."""
-    families = similar_documents(docs)
-    extra = families.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Of each family of near-duplicates, the document with the smallest id; documents without an id all stay.
+
+    Only the rows of a family go, not others that repeat their ids.
+    """
+    extra = similar_documents(docs).where("component_id <> doc_id").select("doc_id", "text_hash")
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"))
+    return rows.join(extra, ["doc_id", "text_hash"], "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: never, once or twice."""
-    copies = mixed(docs)[0].where("copies > 0").groupBy("doc_id").agg(F.first("copies").alias("_copies"))
-    taken = docs.join(copies.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies"))).select(docs.columns)
+    copies = mixed(docs)[0].where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.first("copies").alias("copies"))
+    taken = docs.select(F.struct("*").alias("document")).join(copies, F.col("document.doc_id").eqNullSafe(F.col("id")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
