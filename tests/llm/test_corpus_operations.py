@@ -107,6 +107,15 @@ def test_removed_passages_match_brute_force(spark):
     assert found == expected
 
 
+def test_passages_of_odd_rows(spark):
+    long, short = " ".join(f"w{i}" for i in range(25)), "too short to hold a window"
+    rows = [(None, long), (None, long), (5, long), (5, long), (5, short), (6, short), (7, "x " + long), (8, None), (9, "")]
+    found = without_repeats(frame(spark, rows).withColumn("starts", F.lit("extra")))
+    counts = sorted((r["doc_id"] or 99, r["n_words"], r["n_removed"]) for r in found.collect())
+    assert counts == [(5, 6, 0), (5, 25, 0), (5, 25, 0), (6, 6, 0), (7, 26, 25), (8, 0, 0), (9, 0, 0), (99, 25, 25), (99, 25, 25)]
+    assert without_repeats(frame(spark, rows).limit(0)).count() == 0
+
+
 def test_neighbours_reach_their_recall(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, size=(1500, 1))
