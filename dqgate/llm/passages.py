@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,17 +47,25 @@ def _representatives(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndar
     return runs, _sliding(runs, size - short + 1, np.minimum)
 
 
+def _without_suspects(batch: pa.RecordBatch, copied: np.ndarray) -> pa.RecordBatch:
+    """The batch without rows whose ``hash``, the last column, may be that of several texts; rows without a hash stay."""
+    hashes = batch.column(batch.num_columns - 1)
+    alone = ~may_repeat(copied, hashes.fill_null(0).to_numpy().view(np.uint64), 1)
+    return batch.filter(pa.array(alone | hashes.is_null().to_numpy(zero_copy_only=False)))
+
+
 def _blocks_of(column: pa.Array) -> Iterator[tuple[int, int, object]]:
     data, at = text_buffer(column)
     for i, j in blocks(at):
         yield i, j, split_words(data[at[i] : at[j]], at[i : j + 1] - at[i])
 
 
-def split_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents without later exact copies, and ``place`` and ``tag`` of those copies.
+def split_copies(documents: DataFrame) -> tuple[DataFrame, Broadcast, DataFrame]:
+    """Tells later exact copies from other documents, which have ``place``, ``tag`` and ``text``.
 
-    Reads ``place``, ``tag`` and ``text`` as :func:`repeats` does. A sketch of the texts' hashes shows which texts may
-    have copies; only these are grouped, by 128 bits of hash, and shuffled.
+    A sketch of the texts' hashes shows which texts may have copies; only these are grouped, by 128 bits of hash, and
+    shuffled. Returns all documents with their ``hash``, followed by the first of each suspected text without one; the
+    sketch, by which rows with a suspected hash are to be passed over; and ``place`` and ``tag`` of the later copies.
     """
     hashed = documents.withColumn("hash", F.xxhash64("text"))
     bits = documents.sparkSession.sparkContext.broadcast(repeated_items(
@@ -72,17 +81,19 @@ def split_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = stored(first, "first-copies")
     later = suspects.select("place", "tag").distinct().join(first, ["place", "tag"], "left_anti")
     kept = stored(suspects.join(first, ["place", "tag"], "left_semi").select("place", "tag", "text"), "copied-texts")
-    return hashed.where(~may_have_copies("hash")).select("place", "tag", "text").unionByName(kept), later
+    return hashed.unionByName(kept, allowMissingColumns=True).select("place", "tag", "text", "hash"), bits, later
 
 
-def repeats(documents: DataFrame, size: int = 20) -> DataFrame:
+def repeats(documents: DataFrame, copied: Broadcast, size: int = 20) -> DataFrame:
     """Windows whose words also start earlier: ``place``, ``tag``, ``start`` and ``n``, the number of windows from there on.
 
-    Reads ``place`` (a document's rank among all), ``tag`` (a hash of the text below 2^31) and ``text``. Earlier means a
-    smaller place, then a smaller tag, then an earlier start.
+    Reads ``place`` (a document's rank among all), ``tag`` (a hash of the text below 2^31), ``text`` and ``hash``, and
+    passes over rows whose hash is in the sketch ``copied``. Earlier means a smaller place, then a smaller tag, then an
+    earlier start.
     """
 
     def counted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        batch = _without_suspects(batch, copied.value)
         for _, _, words in _blocks_of(batch.column(2)):
             start, _ = window_starts(words.first, size)
             if not len(start):
@@ -99,6 +110,7 @@ def repeats(documents: DataFrame, size: int = 20) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = _without_suspects(batch, copied.value)
             places = batch.column(0).to_numpy()
             tags = batch.column(1).to_numpy()
             for i, j, words in _blocks_of(batch.column(2)):
@@ -152,8 +164,8 @@ def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     doc_id = F.col("doc_id").cast("bigint")
     tagged = documents.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(int(_LAST))).alias("place"),
                               F.xxhash64("text").bitwiseAND(0x7FFFFFFF).alias("tag"), "text")
-    kept, copies = split_copies(tagged.drop("doc_id"))
-    covered = repeats(kept, size).unionByName(copies.withColumns({"start": F.lit(0), "n": F.lit(int(_ALL))}))
+    texts, copied, copies = split_copies(tagged.drop("doc_id"))
+    covered = repeats(texts, copied, size).unionByName(copies.withColumns({"start": F.lit(0), "n": F.lit(int(_ALL))}))
     # Dealt out before they are gathered: most documents' windows lie in many tasks, so lists made there save nothing.
     covered = covered.repartition("place", "tag").groupBy("place", "tag").agg(
         F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
