@@ -3,7 +3,8 @@
 The text itself is scanned first. Then a worklist unwraps what it holds: percent
 escapes and ``\\uXXXX`` escapes are decoded in place, base64 runs become layers of
 their own, also when they are broken into lines, and gzip or zlib data inside them
-is decompressed for as long as it is compressed. Each new layer is scanned and
+is decompressed for as long as it is compressed, as is such data in percent escapes.
+Bytes that stand for no character don't hide what is around them. Each new layer is scanned and
 searched for further layers until nothing new appears; a layer seen before is not
 visited again. Every character of a layer knows which characters of the original
 text it came from, so each finding is reported as a span there.
@@ -17,6 +18,7 @@ import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
+from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,9 @@ KINDS = {
 }
 _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+#: Compressed data in percent escapes; bytes that are letters, digits or marks can stand for themselves, a plus for a blank.
+_PACKED = re.compile(
+    r"(?:%1[Ff]%8[Bb]|(?:x|%78)(?:%01|%5[Ee]|%9[Cc]|%[Dd][Aa]))(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~/+*!'()-])+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _PARTS = re.compile(r"[A-Za-z0-9]{16,}={0,2}")
 #: Line ends inside base64, real ones or written as escapes, with the blanks around them.
@@ -82,6 +87,16 @@ def find(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, m.start(), m.end()
 
 
+def _characters(run: str) -> Iterator[tuple[str, int]]:
+    """Characters that a run of escapes stands for and the length of each one's escapes; U+FFFD for what is none."""
+    if run[0] == "%":
+        for c in bytes.fromhex(run.replace("%", "")).decode(errors="surrogateescape"):
+            yield ("\ufffd" if "\ud800" <= c <= "\udfff" else c), 3 * len(c.encode(errors="surrogateescape"))
+    else:
+        for c in bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "surrogatepass"):
+            yield ("\ufffd" if "\ud800" <= c <= "\udfff" else c), 12 if c > "\uffff" else 6
+
+
 def _unescaped(layer: Layer) -> Layer | None:
     """The layer with its escapes decoded in place; None without any that stand for text."""
     parts, runs, here, seen = [], [], 0, 0
@@ -98,20 +113,16 @@ def _unescaped(layer: Layer) -> Layer | None:
             start = stop
 
     for m in _ESCAPES.finditer(layer.text):
-        raw = m[0]
-        width = 3 if raw[0] == "%" else 6
-        try:
-            value = (bytes.fromhex(raw.replace("%", "")).decode() if width == 3
-                     else bytes.fromhex(raw.replace("\\u", "")).decode("utf-16-be"))
-        except UnicodeDecodeError:
+        value = list(_characters(m[0]))
+        if all(c == "\ufffd" for c, _ in value):
             continue
         plain(seen, m.start())
-        even = len(value) * width == len(raw)  # one escape for each character
-        for i, c in enumerate(value):
-            span = (m.start() + i * width, m.start() + (i + 1) * width) if even else m.span()
-            runs.append((here, *layer.origin(*span), False))
+        at = m.start()
+        for c, width in value:
+            runs.append((here, *layer.origin(at, at + width), False))
             parts.append(c)
             here += 1
+            at += width
         seen = m.end()
     if not seen:
         return None
@@ -135,14 +146,17 @@ def _decompressed(raw: bytes) -> bytes | None:
     return b"".join(parts) or None
 
 
-def _readable(raw: bytes) -> str | None:
-    """The text that bytes hold, however often compressed; None if they hold none."""
+def _readable(raw: bytes, strict: bool = False) -> str | None:
+    """The text that bytes hold, however often compressed; None if they hold none.
+
+    ``strict`` takes plain text only if all of it is UTF-8; otherwise U+FFFD stands for the bytes that are not.
+    """
     seen = set()
     while (inner := _decompressed(raw)) is not None and inner not in seen:  # data can unpack to itself
         seen.add(inner)
         raw = inner
     try:
-        return raw.decode(errors="replace" if seen else "strict") or None
+        return raw.decode(errors="strict" if strict and not seen else "replace") or None
     except UnicodeDecodeError:
         return None
 
@@ -165,13 +179,13 @@ def _broken_runs(text: str) -> Iterator[list[tuple[int, int]]]:
             i = j + 1
 
 
-def _decoded(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
+def _decoded(layer: Layer, lines: list[tuple[int, int]], strict: bool = False) -> Layer | None:
     """The text that a base64 run holds, given by its lines."""
     run = "".join(layer.text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
     if len(run) % 4 == 1:
         return None
     raw = base64.b64decode(run + "=" * (-len(run) % 4))
-    text = _readable(raw)
+    text = _readable(raw, strict)
     if text is None:
         return None
     if text.isascii() and text.encode() == raw:
@@ -184,11 +198,16 @@ def _decoded(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
 
 
 def _enclosed(layer: Layer) -> Iterator[Layer]:
-    """Texts that base64 runs of the layer hold."""
+    """Texts that base64 runs and compressed data of the layer hold."""
+    for m in _PACKED.finditer(layer.text):
+        raw = unquote_to_bytes(m[0].replace("+", " "))
+        if _decompressed(raw) is not None:
+            yield Layer(_readable(raw), [(0, *layer.origin(*m.span()), False)], layer.depth + 1)
     taken: set[int] = set()
     for lines in _broken_runs(layer.text):
-        for part in (lines, lines[:-1]):  # a word on the next line may look like the last one
-            new = _decoded(layer, part) if len(part) > 1 else None
+        # A word on the next line may look like the last one, so a part that is text throughout comes first.
+        for part, strict in ((lines, True), (lines[:-1], True), (lines, False)):
+            new = _decoded(layer, part, strict) if len(part) > 1 else None
             if new:
                 taken.update(start for start, _ in part)
                 yield new

@@ -59,6 +59,29 @@ def test_secret_in_broken_lines_nested_compression_or_odd_characters(wrap):
     assert [f[0] for f in found] == ["assign"] and 7 <= found[0][1] < found[0][2] <= 7 + len(hidden)
 
 
+def escaped(data: bytes) -> str:
+    return "".join(f"%{b:02x}" for b in data)
+
+
+@pytest.mark.parametrize("wrap", [
+    lambda s: escaped(b"\xe9" + s),
+    lambda s: "\\ud83d" + "".join(f"\\u{c:04x}" for c in s) + "\\udc00",
+    lambda s: base64.b64encode("café ".encode("latin-1") + s).decode(),
+    lambda s: base64.encodebytes("café ".encode("latin-1") * 20 + s).decode(),
+    lambda s: escaped(gzip.compress(s)),
+    lambda s: urllib.parse.quote(gzip.compress(s)),
+    lambda s: urllib.parse.quote_plus(zlib.compress(s)),
+])
+def test_secret_beside_bytes_that_are_no_text(wrap):
+    hidden = wrap(b" password=" + b"x1" * 6)  # made up
+    found = scan(f"begin {hidden} end")
+    assert {f[0] for f in found} == {"assign"} and all(6 <= f[1] < f[2] <= 6 + len(hidden) for f in found)
+
+
+def test_escapes_map_to_their_own_characters():
+    assert [f[:3] for f in scan("é" + escaped("é€ token=abcdef é".encode() + b"\xff"))] == [("assign", 19, 55)]  # made up
+
+
 def test_secret_in_broken_lines_maps_to_its_characters():
     hidden = base64.encodebytes(b"-" * 51 + b" token=abcdefgh " + b"-" * 80).decode()  # made up
     assert [f[:3] for f in scan(hidden)] == [("assign", 69, 89)] and hidden[76] == "\n"
