@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -71,9 +70,9 @@ def split_copies(documents: DataFrame) -> tuple[DataFrame, Broadcast, DataFrame]
     bits = documents.sparkSession.sparkContext.broadcast(repeated_items(
         hashed.select("hash"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), 1))
 
-    @F.pandas_udf("boolean")
-    def may_have_copies(hashes: pd.Series) -> pd.Series:
-        return pd.Series(may_repeat(bits.value, hashes.to_numpy().view(np.uint64), 1))
+    @F.arrow_udf("boolean")
+    def may_have_copies(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_repeat(bits.value, hashes.to_numpy().view(np.uint64), 1))
 
     suspects = hashed.where(may_have_copies("hash"))
     first = suspects.groupBy("hash", F.xxhash64(F.lit(1), "text").alias("hash2")).agg(
