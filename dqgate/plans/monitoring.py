@@ -76,12 +76,20 @@ def utc_day(instant: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
+def _value_range(number: Column, text: Column) -> Column:
+    """A number's range, higher for higher numbers and about 1.6% wide; texts are only spread."""
+    size = F.floor(F.signum(number) * F.log1p(F.abs(number)) * 64)
+    return F.when(number.isNull(), F.pmod(F.xxhash64(text), F.lit(1024))).when(
+        F.isnan(number), F.lit((1 << 63) - 1)).otherwise(size)  # NaN comes last
+
+
 def drift_by_day(rows: DataFrame, day: Column, numbers: tuple[str, ...], texts: tuple[str, ...]) -> DataFrame:
     """Distance from 0 to 1 between each day's values and those of the latest earlier day, per column.
 
     Numbers: the largest difference between the two days' shares of values up to any x (Kolmogorov-Smirnov). Texts: half
     the sum of differences between the shares of each text. Values are counted before days meet, so a day costs as many
-    rows as it has different values. NULL when either day has no value. Rows without a day are left out.
+    rows as it has different values; running counts add up within ranges of values, so no task takes a whole day. NULL
+    when either day has no value. Rows without a day are left out.
     """
     columns = (*numbers, *texts)
     dated = rows.select(day.alias("day"), *columns).where("day IS NOT NULL")
@@ -98,10 +106,15 @@ def drift_by_day(rows: DataFrame, day: Column, numbers: tuple[str, ...], texts:
         F.struct("day", F.col("n").alias("now"), zero.alias("then")),
         F.struct(F.col("next").alias("day"), zero.alias("now"), F.col("n").alias("then"))))).where("day IS NOT NULL")
     met = met.groupBy("day", "col", "number", "text").agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
-    upto = Window.partitionBy("day", "col").orderBy("number", "text").rowsBetween(Window.unboundedPreceding, 0)
+    met = met.withColumn("range", _value_range(F.col("number"), F.col("text")))
+    lower = Window.partitionBy("day", "col").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = met.groupBy("day", "col", "range").agg(F.sum("now").alias("now"), F.sum("then").alias("then")).select(
+        "day", "col", "range", *(F.coalesce(F.sum(c).over(lower), F.lit(0)).alias(f"{c}_below") for c in ("now", "then")))
+    upto = Window.partitionBy("day", "col", "range").orderBy("number", "text").rowsBetween(Window.unboundedPreceding, 0)
     named = days.where("before IS NOT NULL").select("day", "rows", F.posexplode("present").alias("col", "n_now"), "before")
     named = named.select("day", "rows", "col", "n_now", F.col("before")[F.col("col")].alias("n_then"))
-    summed = met.select("*", F.sum("now").over(upto).alias("now_upto"), F.sum("then").over(upto).alias("then_upto"))
+    summed = met.join(ranges, ["day", "col", "range"]).select(
+        "*", *((F.col(f"{c}_below") + F.sum(c).over(upto)).alias(f"{c}_upto") for c in ("now", "then")))
     gaps = summed.join(named.select("day", "col", "n_now", "n_then"), ["day", "col"]).groupBy("day", "col").agg(
         F.max(F.abs(F.try_divide("now_upto", "n_now") - F.try_divide("then_upto", "n_then"))).alias("largest"),
         (F.sum(F.abs(F.try_divide("now", "n_now") - F.try_divide("then", "n_then"))) / 2).alias("half"))
