@@ -8,6 +8,9 @@ compared. Counts come from sketches of fixed size, which can only make a token l
 more frequent: any order is valid, and a token that looks unshared is. A set whose
 prefix holds unshared tokens alone is done at once.
 
+A text is only compared if enough of its shingles occur in other texts, which is counted
+by ranges of hashes, at any size of the data; only the sets of such texts are written.
+
 Equal sets are compared as one. Large families of near copies would still make pairs
 by the square of their size. So each set is first compared with a few likely copies,
 and more pairs are sought only between sets that aren't in one family yet. Sets that
@@ -22,11 +25,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqgate.functions.row_rules import all_of
 from dqgate.llm.components import components
+from dqgate.llm.shared import shared_items
 from dqgate.llm.sketch import may_repeat, occurrences, occurs, repeated_items
 from dqgate.llm.tables import read_table, stored
 from dqgate.llm.words import blocks, mix, split_words, text_buffer, window_starts, windows
@@ -192,6 +197,59 @@ def _links_in_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> Da
     return placed.join(sets.select("key", "shingles"), "key").groupBy("group", "tile").applyInPandas(compare, "a long, b long")
 
 
+def _set_keys(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each whole set."""
+    sums = np.zeros(len(found) + 1, dtype=np.uint64)
+    np.cumsum(mix(found), out=sums[1:])
+    return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+
+
+def _chosen(rows: DataFrame) -> Broadcast:
+    """Bits that are set for the hashed rows, and hardly for others."""
+    return rows.sparkSession.sparkContext.broadcast(
+        repeated_items(rows, lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), 4, times=1))
+
+
+def _of_chosen(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+    """The rows of a batch whose hash, in the last column, is among the chosen ones."""
+    return batch.filter(pa.array(may_repeat(bits, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64), 4)))
+
+
+def _measured(texts: DataFrame, first: DataFrame, size: int, n_bytes: int) -> DataFrame:
+    """Of each different text: ``row``, ``text_hash``, ``n`` shingles, the set's ``key``, and how many are ``shared`` with others."""
+    chosen = _chosen(first)
+
+    def items(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        batch = _of_chosen(batch, chosen.value)
+        text_hash, row = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        for i, found, at in shingle_sets(batch.column(0), size):
+            these = slice(i, i + len(at) - 1)
+            yield np.column_stack([row[these], text_hash[these], np.diff(at), _set_keys(found, at)]), found, at
+
+    measured = stored(shared_items(texts, items, ["row", "text_hash", "n", "key"], n_bytes), "measured")
+    chosen.destroy()
+    return measured
+
+
+def _sets(texts: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of some rows, one for each ``key``."""
+    chosen = _chosen(rows)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, found, at in shingle_sets(_of_chosen(batch, chosen.value).column(0), size):
+                n = np.diff(at)
+                sets = pa.array([found[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(_set_keys(found, at)), pa.array(n, pa.int64()), sets],
+                                                 ["key", "n", "shingles"]).filter(pa.array(n > 0))
+
+    sets = stored(texts.mapInArrow(read, "key long, n long, shingles binary"), "sets")
+    chosen.destroy()
+    if sets.groupBy("key").count().where("count > 1").isEmpty():
+        return sets
+    return stored(sets.dropDuplicates(["key"]), "sets")  # rows that repeat both id and text
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Documents with the number of their shingles and the component they belong to.
 
@@ -202,34 +260,19 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-
-    def shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, found, _ in shingle_sets(batch.column(1), size):
-            yield found
-
-    bits = spark.sparkContext.broadcast(repeated_items(texts.drop("text_hash"), shingles, 1))
-
-    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, found, first in shingle_sets(batch.column(1), size):
-                n = np.diff(first)
-                total = np.concatenate([[0], np.cumsum(may_repeat(bits.value, found, 1))])
-                open_ = (n > 0) & (total[first[1:]] - total[first[:-1]] >= _least_shared(n, percent))
-                sums = np.concatenate([[0], np.cumsum(mix(found), dtype=np.uint64)]).astype(np.uint64)
-                key = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64)).view(np.int64)
-                sets = [found[first[k] : first[k + 1]].tobytes() if open_[k] else None for k in range(len(n))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, len(n)), batch.column(2).slice(i, len(n)), pa.array(n, pa.int64()), pa.array(key),
-                     pa.array(sets, pa.binary())], ["doc_id", "text_hash", "n", "key", "shingles"])
-
-    reduced = stored(texts.mapInArrow(reduce_texts, "doc_id bigint, text_hash bigint, n bigint, key bigint, shingles binary"), "shingles")
-    sets = stored(reduced.where("shingles is not null").groupBy("key").agg(
-        F.first("shingles").alias("shingles"), F.first("n").alias("n"), F.min("doc_id").alias("doc_id")), "sets")
+    ids = stored(texts.select("doc_id", "text_hash", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")), "ids")
+    row = F.xxhash64("doc_id", "text_hash").alias("row")
+    # Of equal texts one is read, and of equal sets one is compared.
+    first = ids.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes"))
+    measured = _measured(texts.select("text", "text_hash", row), first.select(row), size, first.agg(F.sum("bytes")).first()[0] or 0)
+    open_ = measured.where((F.col("n") > 0) & (100 * F.col("shared") >= percent * F.col("n")))
+    sets = _sets(texts.select("text", row), open_.groupBy("key").agg(F.min("row").alias("row")).select("row"), size)
+    by_text = measured.groupBy("text_hash").agg(F.first("n").alias("n"), F.first("key").alias("key"))
+    reduced = stored(ids.join(by_text, "text_hash").select("doc_id", "text_hash", "n", "key"), "reduced")
 
     def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield from (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in batch.column(0))
 
-    bits.destroy()  # what follows reads written tables only
     counters = spark.sparkContext.broadcast(occurrences(sets.select("shingles"), tokens))
     families = stored(_verified(_near_copies(sets), sets, percent), "near-copies")
     known = components(families)
@@ -270,11 +313,11 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     pairs = _pairs(shared.where(F.col("sets") < COMMON), clusters, percent)
     linked = components(families.unionByName(_verified(pairs, sets, percent)).unionByName(
         _links_in_clusters(clusters, sets, percent)))
-    named = linked.join(sets.select(F.col("key").alias("node"), "doc_id"), "node")
-    label = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    own = reduced.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("own"))
+    named = linked.join(own.withColumnRenamed("key", "node"), "node")
+    label = named.groupBy("label").agg(F.min("own").alias("component_id"))
     named = named.join(label, "label").select(F.col("node").alias("key"), "component_id")
-    alone = sets.select("key", F.col("doc_id").alias("own")).join(named, "key", "left").select(
-        "key", F.coalesce("component_id", "own").alias("component_id"))
+    alone = own.join(named, "key", "left").select("key", F.coalesce("component_id", "own").alias("component_id"))
     return reduced.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), F.when(
         F.col("n") > 0, F.col("key")).otherwise(F.xxhash64("doc_id")).alias("key")).join(alone, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")

@@ -31,18 +31,19 @@ def positions(hashes: np.ndarray, row: int, depth: int) -> np.ndarray:
     return (((hashes * _TURN[row]) >> np.uint64(32)) * width >> np.uint64(32)).astype(np.uint32) + np.uint32(row * int(width))
 
 
-def _gaps(sorted_positions: np.ndarray, start: int) -> bytes:
-    """Distances between positions, one byte each; 255 adds up with what follows."""
+def gaps(sorted_positions: np.ndarray, start: int, kind: type = np.uint8) -> bytes:
+    """Distances between positions, one number of a kind each; its largest value adds up with what follows."""
+    most = np.iinfo(kind).max
     gap = np.diff(sorted_positions.astype(np.int64), prepend=start - 1)
-    out = np.full(int((gap // 255).sum()) + len(gap), 255, dtype=np.uint8)
-    out[np.cumsum(gap // 255 + 1) - 1] = gap % 255
+    out = np.full(int((gap // most).sum()) + len(gap), most, dtype=kind)
+    out[np.cumsum(gap // most + 1) - 1] = gap % most
     return out.tobytes()
 
 
-def _positions(gaps: bytes) -> np.ndarray:
+def places(distances: bytes, kind: type = np.uint8) -> np.ndarray:
     """Positions from the start of a slice on."""
-    gap = np.frombuffer(gaps, dtype=np.uint8)
-    return (np.cumsum(gap, dtype=np.int64) - 1)[gap != 255]
+    gap = np.frombuffer(distances, dtype=kind)
+    return (np.cumsum(gap, dtype=np.int64) - 1)[gap != np.iinfo(kind).max]
 
 
 def _sent(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +57,7 @@ def _sent(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     once = at[new]
     starts = np.arange(0, (1 << BITS) + 1, 1 << _SLICE, dtype=np.int64)
     cut, cut2 = np.searchsorted(once, starts), np.searchsorted(again, starts)
-    rows = [(i, _gaps(once[cut[i] : cut[i + 1]], int(starts[i])), _gaps(again[cut2[i] : cut2[i + 1]], int(starts[i])))
+    rows = [(i, gaps(once[cut[i] : cut[i + 1]], int(starts[i])), gaps(again[cut2[i] : cut2[i + 1]], int(starts[i])))
             for i in range(len(starts) - 1) if cut[i] < cut[i + 1]]
     if rows:
         a, b, c = zip(*rows)
@@ -64,8 +65,8 @@ def _sent(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
                                          ["slice", "once", "again"])
 
 
-def repeated_items(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]], depth: int) -> np.ndarray:
-    """Bits of the merged sketch: set where a counter reached two. ``items`` yields 64-bit hashes of a batch."""
+def repeated_items(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]], depth: int, times: int = 2) -> np.ndarray:
+    """Bits of the merged sketch: set where a counter reached ``times``, one or two. ``items`` yields 64-bit hashes of a batch."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, n = [], 0
@@ -84,12 +85,12 @@ def repeated_items(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.
         for batch in batches:
             for i, once, again in zip(*(c.to_pylist() for c in batch.columns)):
                 counter = counters.setdefault(i, np.zeros(1 << _SLICE, dtype=np.uint8))
-                at = _positions(once)
+                at = places(once)
                 counter[at] = np.minimum(counter[at] + 1, 2)
-                counter[_positions(again)] = 2
+                counter[places(again)] = 2
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counters), pa.int32()), pa.array(
-                [zlib.compress(np.packbits(c > 1), 1) for c in counters.values()], pa.binary())], ["slice", "bits"])
+                [zlib.compress(np.packbits(c >= times), 1) for c in counters.values()], pa.binary())], ["slice", "bits"])
 
     found = np.zeros(1 << (BITS - 3), dtype=np.uint8)
     size = 1 << (_SLICE - 3)
@@ -117,7 +118,7 @@ def occurrences(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.nda
         if gathered:
             at, times = np.unique(np.concatenate(gathered), return_counts=True)
             cut = np.searchsorted(at, np.arange(0, (1 << _COUNTERS) + 1, 1 << _PART))
-            rows = [(i, _gaps(at[a:b], i << _PART), np.minimum(times[a:b], 255).astype(np.uint8).tobytes())
+            rows = [(i, gaps(at[a:b], i << _PART), np.minimum(times[a:b], 255).astype(np.uint8).tobytes())
                     for i, (a, b) in enumerate(zip(cut, cut[1:])) if a < b]
             kinds = (pa.int32(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "at", "times"])
@@ -127,7 +128,7 @@ def occurrences(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.nda
         for batch in batches:
             for i, at, times in zip(*(c.to_pylist() for c in batch.columns)):
                 counter = counters.setdefault(i, np.zeros(1 << _PART, dtype=np.uint8))
-                at = _positions(at)
+                at = places(at)
                 counter[at] = np.minimum(counter[at] + np.frombuffer(times, dtype=np.uint8).astype(np.uint16), 255)
         yield pa.RecordBatch.from_arrays([pa.array(list(counters), pa.int32()), pa.array(
             [zlib.compress(c, 1) for c in counters.values()], pa.binary())], ["part", "counters"])

@@ -7,18 +7,20 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dqgate.llm import similar
+from dqgate.llm import similar, words
 from dqgate.llm.components import components
 from dqgate.llm.copies import exact_copies, without_copies
 from dqgate.llm.mixing import flow, mix, targets
 from dqgate.llm.neighbours import nearest
 from dqgate.llm.passages import without_repeats
+from dqgate.llm.shared import shared_items
 from dqgate.llm.similar import similar_documents
 from tests.conftest import scale_dir
 
@@ -92,6 +94,38 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, common, tile):
     assert similar_documents(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_sets_are_written_only_for_texts_that_others_resemble(spark, monkeypatch):
+    written, store = [], similar.stored
+
+    def watched(df, name):
+        table = store(df, name)
+        if "shingles" in table.columns:
+            written.append(table.where("shingles is not null").count())
+        return table
+
+    monkeypatch.setattr(similar, "stored", watched)
+    texts = [" ".join(f"t{i}w{k}" for k in range(40)) for i in range(30)]
+    rows = [(100 * copy + i, text) for copy in range(12) for i, text in enumerate(texts)]
+    rows += [(5000, texts[3] + " more"), (5001, texts[3].upper())]
+    found = {r["doc_id"]: r["component_id"] for r in similar_documents(frame(spark, rows)).collect()}
+    assert found == {i: i % 100 if i < 5000 else 3 for i, _ in rows}
+    assert sum(written) == 2  # the text with an edited copy, and that copy
+
+
+def test_shared_items_are_counted_across_tasks(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [int(x) for x in set(rng.integers(0, 4000, rng.integers(0, 90)))]) for i in range(300)]
+    times = Counter(x for _, held in rows for x in held)
+
+    def items(batch):
+        held = [np.array(x, dtype=np.uint64) for x in batch.column(1).to_pylist()]
+        yield batch.column(0).to_numpy().reshape(-1, 1), words.mix(np.concatenate(held)), np.cumsum([0, *map(len, held)])
+
+    df = spark.createDataFrame(rows, "id long, held array<long>").repartition(5)
+    found = {r["id"]: r["shared"] for r in shared_items(df, items, ["id"], 1 << 40).collect()}
+    assert found == {i: sum(times[x] > 1 for x in held) for i, held in rows}
+
+
 def test_removed_passages_match_brute_force(spark):
     rows, first, expected = corpus(3), set(), {}
     for i, text in rows:
