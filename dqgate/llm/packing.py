@@ -33,6 +33,15 @@ _CUT = re.compile(r" (?=\S)")
 #: holds a contraction, a special token, other letters or numerals, or several blanks that end in another than a space.
 _LETTERS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)")
 _OTHER = re.compile("['\u00aa\u00b2\u00b3\u00b5\u00b9\u00ba\u00bc-\u00be]|[^\x00-\u024f\u2010-\u2027]|<\\||\\s[^\\S ]")
+#: Without any of these, only "<|" and a line feed after a blank can match the above; one set of characters is searched much faster.
+_RARE = re.compile("['\t\x0b-\r\x1c-\x1f\x85\xa0\u00aa\u00b2\u00b3\u00b5\u00b9\u00ba\u00bc-\u00be\u0250-\u200f\u2028-\U0010ffff]")
+
+
+def _in_letters(text: str) -> bool:
+    """Whether runs of letters can be encoded on their own."""
+    if "<|" in text or "\n\n" in text or " \n" in text:
+        return False
+    return not _RARE.search(text) or not _OTHER.search(text)
 
 
 class _Tokens(dict):
@@ -55,7 +64,7 @@ def encoder(tokenizer):
     bare, spaced = _Tokens(tokenizer, ""), _Tokens(tokenizer, " ")
 
     def encode(text: str) -> bytes:
-        if not _OTHER.search(text):
+        if _in_letters(text):
             return b"".join(map(bare.__getitem__, _LETTERS.split(text)))
         chunks = _CUT.split(text)
         return b"".join((bare[chunks[0]], *map(spaced.__getitem__, chunks[1:])))

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dqgate.llm import packing
 from dqgate.llm.language import characters, document_languages, identify, learn, ngrams
 from dqgate.llm.licenses import TEXTS, licensed
 from dqgate.llm.packing import encoder, pack, with_checksums
@@ -117,6 +118,13 @@ def test_encoding_in_parts_equals_encoding_at_once():
         assert encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), repr(text)
 
 
+def test_texts_encoded_by_runs_of_letters_are_told_at_once():
+    pieces, rng = "ab  \n\t\r\x0b\x1c\x85\xa0'<|é²ªµ¾ɏɐ‏‐‧\u2028\u3000中0.", random.Random(6)
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces[: rng.randrange(1, len(pieces) + 1)], k=rng.randrange(6)))
+        assert packing._in_letters(text) == (not packing._OTHER.search(text)), repr(text)
+
+
 def test_packing_is_a_round_trip(spark):
     from tokenizers import Tokenizer
 
