@@ -40,10 +40,8 @@ def components(edges: DataFrame) -> DataFrame:
     node around them, first the larger ones, then the smaller, until only stars are left; the number of steps grows
     with the logarithm of the graph. Steps are written tables, so a lost executor costs no earlier step.
     """
-    edges = stored(edges.where("a <> b").select("a", "b").distinct(), "edges")
-    while True:
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not _only_stars(edges):
         edges = stored(_to_least(_to_least(edges, True), False).distinct(), "edges")
-        if _only_stars(edges):
-            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())

@@ -274,8 +274,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
         yield from (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in batch.column(0))
 
     counters = spark.sparkContext.broadcast(occurrences(sets.select("shingles"), tokens))
-    families = stored(_verified(_near_copies(sets), sets, percent), "near-copies")
-    known = components(families)
+    known = components(_verified(_near_copies(sets), sets, percent))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Prefix tokens of sets under every order, with the order in the last two bits."""
@@ -311,7 +310,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
     counters.destroy()
     clusters = stored(_clusters(shared.where(F.col("sets") >= COMMON)), "clusters")
     pairs = _pairs(shared.where(F.col("sets") < COMMON), clusters, percent)
-    linked = components(families.unionByName(_verified(pairs, sets, percent)).unionByName(
+    linked = components(known.toDF("a", "b").unionByName(_verified(pairs, sets, percent)).unionByName(
         _links_in_clusters(clusters, sets, percent)))
     own = reduced.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("own"))
     named = linked.join(own.withColumnRenamed("key", "node"), "node")

@@ -65,6 +65,12 @@ def _sent(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
                                          ["slice", "once", "again"])
 
 
+def _gathered(parts: DataFrame) -> Iterator[tuple[int, bytes]]:
+    """The parts of a merged sketch, 32 MB together at most, by one job for all partitions."""
+    for batch in parts.toArrow().to_batches():
+        yield from zip(*(c.to_pylist() for c in batch.columns))
+
+
 def repeated_items(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.ndarray]], depth: int, times: int = 2) -> np.ndarray:
     """Bits of the merged sketch: set where a counter reached ``times``, one or two. ``items`` yields 64-bit hashes of a batch."""
 
@@ -95,7 +101,7 @@ def repeated_items(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.
     found = np.zeros(1 << (BITS - 3), dtype=np.uint8)
     size = 1 << (_SLICE - 3)
     counted = df.mapInArrow(count, "slice int, once binary, again binary").repartition("slice")
-    for i, bits in counted.mapInArrow(merge, "slice int, bits binary").toLocalIterator():
+    for i, bits in _gathered(counted.mapInArrow(merge, "slice int, bits binary")):
         found[i * size : (i + 1) * size] = np.frombuffer(zlib.decompress(bits), dtype=np.uint8)
     return found
 
@@ -135,7 +141,7 @@ def occurrences(df: DataFrame, items: Callable[[pa.RecordBatch], Iterator[np.nda
 
     found = np.zeros(1 << _COUNTERS, dtype=np.uint8)
     counted = df.mapInArrow(count, "part int, at binary, times binary").repartition("part")
-    for i, part in counted.mapInArrow(merge, "part int, counters binary").toLocalIterator():
+    for i, part in _gathered(counted.mapInArrow(merge, "part int, counters binary")):
         found[i << _PART : (i + 1) << _PART] = np.frombuffer(zlib.decompress(part), dtype=np.uint8)
     return found
 

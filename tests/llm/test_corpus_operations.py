@@ -22,6 +22,7 @@ from dqgate.llm.neighbours import nearest
 from dqgate.llm.passages import without_repeats
 from dqgate.llm.shared import shared_items
 from dqgate.llm.similar import similar_documents
+from dqgate.llm.sketch import may_repeat, occurrences, occurs, repeated_items
 from tests.conftest import scale_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -126,6 +127,31 @@ def test_shared_items_are_counted_across_tasks(spark):
     assert found == {i: sum(times[x] > 1 for x in held) for i, held in rows}
 
 
+def test_sketches_are_gathered_by_few_jobs(spark):
+    """Their number doesn't grow with the number of partitions."""
+    rows = spark.range(200).selectExpr("id % 150 AS id").repartition(3)
+    context, before = spark.sparkContext, {k: spark.conf.get(k) for k in (
+        "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    ids = np.arange(200, dtype=np.uint64)
+
+    def items(batch):
+        yield words.mix(batch.column(0).to_numpy().view(np.uint64))
+
+    try:
+        for key, value in zip(before, ("40", "false")):
+            spark.conf.set(key, value)
+        context.setJobGroup("sketches", "sketches")
+        bits, counters = repeated_items(rows, items, 4), occurrences(rows, items)
+        jobs = context.statusTracker().getJobIdsForGroup("sketches")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert may_repeat(bits, words.mix(ids), 4).tolist() == [i < 50 for i in range(200)]
+    assert occurs(counters, words.mix(ids)).tolist() == [2] * 50 + [1] * 100 + [0] * 50
+    assert 0 < len(jobs) < 10
+
+
 def test_removed_passages_match_brute_force(spark):
     rows, first, expected = corpus(3), set(), {}
     for i, text in rows:
